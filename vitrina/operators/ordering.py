@@ -45,19 +45,59 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return out.drop(_PID, _POS, "_cnt", "_first", "_offset", "_all")
 
 
-def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over this row and all rows before it in ``order``."""
-    ordered = _ordered(df, order)
-    parts = ordered.groupBy(_PID).agg(F.sum(value).alias("_psum"))
-    parts = parts.withColumn(
-        "_offset",
-        F.sum("_psum").over(Window.partitionBy().orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)),
+def running_aggregates(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    specs: dict[str, tuple[str, str, bool]],
+) -> DataFrame:
+    """Running sums or maxima per group of ``by`` in ``order``, without one task per group.
+
+    ``specs`` maps an output name to ``(kind, column, inclusive)`` with kind
+    ``"sum"`` or ``"max"``; an exclusive aggregate covers the rows strictly
+    before the current one (NULL for the first row of a group).  Rows are
+    range-partitioned by ``(by, order)``, so a hot group is spread over many
+    partitions.  Each partition scans its own rows, and a summary with one
+    row per (partition, group) supplies the carry from earlier partitions.
+    ``order`` must be a total order within a group.
+    """
+    by = list(by)
+    ordered = _ordered(df, [*[F.col(b) for b in by], *order])
+    combine = {"sum": F.sum, "max": F.max}
+
+    summary = ordered.groupBy(_PID, *by).agg(
+        *[combine[kind](F.col(c)).alias(f"_part_{name}") for name, (kind, c, _) in specs.items()]
     )
-    local = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
-    out = ordered.withColumn("_local", F.sum(value).over(local)).join(F.broadcast(parts.select(_PID, "_offset")), _PID)
-    return out.withColumn(name, F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).drop(
-        _PID, _POS, "_local", "_offset"
+    earlier = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    carries = summary.select(
+        _PID, *by, *[combine[kind](F.col(f"_part_{name}")).over(earlier).alias(f"_carry_{name}")
+                     for name, (kind, _, _) in specs.items()]
     )
+    local = Window.partitionBy(_PID, *by).orderBy(_POS)
+    scanned = ordered
+    for name, (kind, c, inclusive) in specs.items():
+        frame = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+        scanned = scanned.withColumn(f"_local_{name}", combine[kind](F.col(c)).over(frame))
+    # NULL group keys form their own group, so match them null-safely.
+    c = carries.select(*[F.col(x).alias(f"_c{x}") for x in [_PID, *by]], *[f"_carry_{n}" for n in specs])
+    cond = F.lit(True)
+    for x in [_PID, *by]:
+        cond = cond & scanned[x].eqNullSafe(c[f"_c{x}"])
+    joined = scanned.join(c, cond, "left").drop(*[f"_c{x}" for x in [_PID, *by]])
+    for name, (kind, _, _) in specs.items():
+        carry, part = F.col(f"_carry_{name}"), F.col(f"_local_{name}")
+        if kind == "sum":
+            value = F.when(carry.isNull(), part).when(part.isNull(), carry).otherwise(carry + part)
+        else:
+            value = F.greatest(carry, part)
+        joined = joined.withColumn(name, value)
+    helpers = [_PID, _POS] + [f"_carry_{n}" for n in specs] + [f"_local_{n}" for n in specs]
+    return joined.drop(*helpers)
+
+
+def with_running_sum(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` over this row and all rows before it in ``order``."""
+    return running_aggregates(df, [], order, {name: ("sum", value, True)})
 
 
 def position_score(position: str | Column, total: str | Column, buckets: int) -> Column:
