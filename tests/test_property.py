@@ -1,0 +1,89 @@
+"""Property jobs: reference SQL, parsing cases, approximation bounds, duplicates, price model."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from tests.support import assert_same_rows, duck
+from vitrina.plans import property as prop
+
+CASES = [
+    (prop.listings_parse, prop.SNAPSHOTS_SQL),
+    (prop.listings_latest, prop.LATEST_SQL),
+    (prop.unit_price_by_district, prop.DISTRICT_PRICES_SQL),
+    (prop.city_vs_oblast_premium, prop.CITY_PREMIUM_SQL),
+    (prop.price_index_monthly, prop.PRICE_INDEX_SQL),
+    (prop.listing_price_history, prop.PRICE_HISTORY_SQL),
+    (prop.days_on_market, prop.DAYS_ON_MARKET_SQL),
+    (prop.unit_price_outliers, prop.OUTLIERS_SQL),
+    (prop.rooms_price_matrix, prop.ROOMS_MATRIX_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_matches_reference_sql(spark, request, folder, job, sql):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_price_and_area_texts(spark):
+    texts = [
+        ("5 200 000", "45,3", 5200000, 45.3),
+        ("5200000 руб.", "45.3 м²", 5200000, 45.3),
+        ("5 200 000 ₽", "45.3 кв.м", 5200000, 45.3),
+        ("5,20 млн", "45.3", 5200000, 45.3),
+        ("договорная", "н/д", None, None),
+        ("", "-", None, None),
+        (None, None, None, None),
+        ("0", "0", 0, 0.0),
+    ]
+    df = spark.createDataFrame([t[:2] for t in texts], "p string, a string")
+    got = df.select(prop.parse_price("p"), prop.parse_area("a")).collect()
+    assert [tuple(r) for r in got] == [t[2:] for t in texts]
+
+
+def test_district_spelling_merges(spark):
+    df = spark.createDataFrame([("  Кировский",), ("КИРОВСКИЙ",), ("Кировский р-н",), (None,)], "d string")
+    got = [r[0] for r in df.select(prop.normalize_district("d")).collect()]
+    assert got == ["кировский", "кировский", "кировский", None]
+
+
+def test_approx_deciles_within_rank_bound(spark, sf001):
+    approx = prop.unit_price_quantiles_approx(spark, sf001).collect()
+    values = {}
+    for r in prop.latest(spark, sf001).select("region", "unit_price").collect():
+        values.setdefault(r[0], []).append(r[1])
+    assert len(approx) == 9 * len(values)
+    for region, q, v in approx:
+        sorted_values = sorted(values[region])
+        n = len(sorted_values)
+        ranks = [i + 1 for i, x in enumerate(sorted_values) if x == v]
+        assert ranks, "value must be one of the region's unit prices"
+        target = math.ceil(q * n)
+        assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_cross_source_groups_are_consistent(spark, sf001):
+    dups = prop.cross_source_duplicates(spark, sf001).toPandas()
+    for _, g in dups.groupby("duplicate_group"):
+        assert g["source"].nunique() >= 2
+        assert g[["region", "district", "rooms", "floor"]].nunique().max() == 1
+        assert (g["area"].round(0).nunique()) == 1
+    assert dups["listing_id"].is_unique or dups.groupby(["listing_id", "source"]).size().max() == 1
+
+
+def test_price_model_accuracy(spark):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    pred = prop.listing_price_model(spark, data_dir)
+    truth = prop.latest(spark, data_dir).select("listing_id", "price")
+    held = truth.where(F.col("listing_id") % 5 == 0)
+    assert pred.count() == held.count()
+    joined = pred.join(truth, "listing_id")
+    assert joined.where(F.col("predicted_price") <= 0).count() == 0
+    err = joined.select(F.median(F.abs(F.col("predicted_price") / F.col("price") - 1))).first()[0]
+    assert err <= 0.20

@@ -54,8 +54,9 @@ def running_aggregates(
     """Running sums or maxima per group of ``by`` in ``order``, without one task per group.
 
     ``specs`` maps an output name to ``(kind, column, inclusive)`` with kind
-    ``"sum"`` or ``"max"``; an exclusive aggregate covers the rows strictly
-    before the current one (NULL for the first row of a group).  Rows are
+    ``"sum"``, ``"max"`` or ``"last"`` (the latest non-null value); an
+    exclusive aggregate covers the rows strictly before the current one (NULL
+    for the first row of a group), so an exclusive ``"last"`` is a lag.  Rows are
     range-partitioned by ``(by, order)``, so a hot group is spread over many
     partitions.  Each partition scans its own rows, and a summary with one
     row per (partition, group) supplies the carry from earlier partitions.
@@ -63,10 +64,15 @@ def running_aggregates(
     """
     by = list(by)
     ordered = _ordered(df, [*[F.col(b) for b in by], *order])
-    combine = {"sum": F.sum, "max": F.max}
+    combine = {"sum": F.sum, "max": F.max, "last": lambda c: F.last(c, ignorenulls=True)}
+
+    def part_of(kind, c):
+        if kind == "last":
+            return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(_POS)))
+        return combine[kind](F.col(c))
 
     summary = ordered.groupBy(_PID, *by).agg(
-        *[combine[kind](F.col(c)).alias(f"_part_{name}") for name, (kind, c, _) in specs.items()]
+        *[part_of(kind, c).alias(f"_part_{name}") for name, (kind, c, _) in specs.items()]
     )
     earlier = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     carries = summary.select(
@@ -88,6 +94,8 @@ def running_aggregates(
         carry, part = F.col(f"_carry_{name}"), F.col(f"_local_{name}")
         if kind == "sum":
             value = F.when(carry.isNull(), part).when(part.isNull(), carry).otherwise(carry + part)
+        elif kind == "last":
+            value = F.coalesce(part, carry)
         else:
             value = F.greatest(carry, part)
         joined = joined.withColumn(name, value)

@@ -1,0 +1,441 @@
+"""Property market: parsing scraped listings, current listings and price tables.
+
+Scrapes give a listing's asking price and area as free text.  ``parse_listings``
+turns them into numbers with built-in string functions (no Python per row)
+and quarantines what does not parse.  ``latest_listings`` keeps one row per
+listing: its latest parsed snapshot with first and last sighting.  Medians and
+quartiles use the exact, range-partitioned quantile operator, so a region
+holding most listings is never one task.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from vitrina.functions.columns import WHITESPACE_CLASS, month_start, norm_text
+from vitrina.operators.ordering import running_aggregates
+from vitrina.operators.prepare import latest_by_key
+from vitrina.operators.quantiles import approx_quantiles, exact_quantiles, melted_quantile_columns, quantile_columns
+from vitrina.sources.tables import load_table, save_table, write_and_reload
+from vitrina.sources.versioned import VersionedTable
+from vitrina.sources.workspace import join_path, run_folder
+
+CITY, OBLAST = "Санкт-Петербург", "Ленинградская область"
+SNAPSHOT_KEY = ("listing_id", "scraped_at")
+SNAPSHOT_COLUMNS = (
+    "listing_id", "scraped_at", "source", "region", "district", "market", "rooms", "floor", "floors_total",
+    "build_year", "area", "price", "unit_price",
+)
+LATEST_COLUMNS = (
+    "listing_id", "first_seen", "last_seen", "scrapes", "first_price", "price", "area", "unit_price", "district",
+    "region", "market", "rooms", "floor", "floors_total", "build_year", "price_change",
+)
+LATEST_SCHEMA = (
+    "listing_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, scrapes bigint, first_price bigint, "
+    "price bigint, area double, unit_price double, district string, region string, market string, rooms int, "
+    "floor int, floors_total int, build_year int, price_change double"
+)
+# Listings last seen before this date count as removed from the market.
+MARKET_CUTOFF = "2024-12-01"
+PLAIN_DECIMAL = "^[0-9]+([.][0-9]+)?$"
+PLAIN_INTEGER = "^[0-9]+$"
+
+
+@dataclass
+class ParsedListings:
+    snapshots: DataFrame
+    quarantine: DataFrame
+
+
+def parse_price(text: str | Column) -> Column:
+    """Rubles from asking-price text: '5 200 000', '5200000 руб.', '5 200 000 ₽', '5,20 млн'."""
+    t = F.col(text) if isinstance(text, str) else text
+    bare = F.regexp_replace(t, f"{WHITESPACE_CLASS}|₽|руб\\.", "")
+    millions = F.regexp_replace(F.regexp_extract(bare, "^(.*)млн$", 1), ",", ".")
+    return (
+        F.when(bare.endswith("млн") & millions.rlike(PLAIN_DECIMAL), F.round(millions.try_cast("double") * 1_000_000).try_cast("long"))
+        .when(bare.rlike(PLAIN_INTEGER), bare.try_cast("long"))
+    )
+
+
+def parse_area(text: str | Column) -> Column:
+    """Square metres from area text: '45,3', '45.3', '45.3 м²', '45.3 кв.м'."""
+    t = F.col(text) if isinstance(text, str) else text
+    bare = F.regexp_replace(F.regexp_replace(t, WHITESPACE_CLASS, ""), "(м²|кв\\.м)$", "")
+    number = F.regexp_replace(bare, ",", ".")
+    return F.when(number.rlike(PLAIN_DECIMAL), number.try_cast("double"))
+
+
+def normalize_district(c: str | Column) -> Column:
+    d = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.regexp_replace(F.trim(d), " р-н$", ""))
+
+
+def parse_listings(raw: DataFrame) -> ParsedListings:
+    """Deduplicated, parsed snapshots and a quarantine of unparseable ones with a reason."""
+    rows = raw.dropDuplicates(list(SNAPSHOT_KEY)).select(
+        "listing_id", "scraped_at", "source", "region", normalize_district("district").alias("district"),
+        "market", "rooms", "floor", "floors_total", "build_year", "price_text", "area_text",
+        parse_price("price_text").alias("price"), parse_area("area_text").alias("area"),
+    )
+    reason = (
+        F.when(F.coalesce(F.col("price") <= 0, F.lit(True)), "bad_price")
+        .when(F.coalesce(F.col("area") <= 0, F.lit(True)), "bad_area")
+    )
+    checked = rows.withColumn("_reason", reason)
+    snapshots = checked.where(F.col("_reason").isNull()).withColumn(
+        "unit_price", F.col("price") / F.col("area")
+    ).select(*SNAPSHOT_COLUMNS)
+    quarantine = checked.where(F.col("_reason").isNotNull()).select(
+        "listing_id", "scraped_at", "price_text", "area_text", F.col("_reason").alias("reason")
+    )
+    return ParsedListings(snapshots, quarantine)
+
+
+def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_listings(load_table(spark, data_dir, "property_listings")).snapshots
+
+
+def latest_listings(snaps: DataFrame) -> DataFrame:
+    """One row per listing: latest parsed snapshot, first and last sighting, price change."""
+    attrs = ["price", "area", "unit_price", "district", "region", "market", "rooms", "floor", "floors_total", "build_year"]
+    per_listing = snaps.groupBy("listing_id").agg(
+        F.min("scraped_at").alias("first_seen"),
+        F.max("scraped_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("scrapes"),
+        F.min_by("price", "scraped_at").alias("first_price"),
+        F.max_by(F.struct(*attrs), "scraped_at").alias("_last"),
+    )
+    return per_listing.select(
+        "listing_id", "first_seen", "last_seen", "scrapes", "first_price",
+        *[F.col(f"_last.{a}").alias(a) for a in attrs],
+        (F.col("_last.price") / F.col("first_price") - 1).alias("price_change"),
+    ).select(*LATEST_COLUMNS)
+
+
+def latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return latest_listings(snapshots(spark, data_dir))
+
+
+def upsert_latest(table: VersionedTable, changed: DataFrame, batch_id: str) -> None:
+    """Replace the rows of ``changed`` listings in the current-listings table."""
+    current = table.current()
+    kept = changed if current is None else current.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
+    table.commit(kept, [batch_id])
+
+
+# ---------------------------------------------------------------- jobs
+
+
+def listings_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse scraped snapshots; quarantine the unparseable; write snapshots by scrape month."""
+    out_dir = out_dir or run_folder(spark, "listings_parse")
+    parsed = parse_listings(load_table(spark, data_dir, "property_listings"))
+    save_table(parsed.quarantine, join_path(out_dir, "quarantine"))
+    table = parsed.snapshots.withColumn("scrape_month", month_start("scraped_at"))
+    table = table.repartitionByRange("scrape_month", "listing_id")
+    return write_and_reload(table, join_path(out_dir, "snapshots"), ["scrape_month"]).select(*SNAPSHOT_COLUMNS)
+
+
+def listings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the current state of every listing into the current-listings table."""
+    table = VersionedTable(spark, out_dir or run_folder(spark, "listings_latest"), LATEST_SCHEMA)
+    upsert_latest(table, latest(spark, data_dir), "full")
+    return table.current().select(*LATEST_COLUMNS)
+
+
+def unit_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings, median price and unit price quartiles per region and district."""
+    rows = latest(spark, data_dir)
+    counts = rows.groupBy("region", "district").agg(F.count(F.lit(1)).alias("listings"))
+    q = melted_quantile_columns(rows, ["region", "district"], ["price", "unit_price"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    wide = q.groupBy("region", "district").agg(
+        F.max(F.when(F.col("measure") == "price", F.col("median"))).alias("median_price"),
+        F.max(F.when(F.col("measure") == "unit_price", F.col("q1"))).alias("q1"),
+        F.max(F.when(F.col("measure") == "unit_price", F.col("median"))).alias("median_unit_price"),
+        F.max(F.when(F.col("measure") == "unit_price", F.col("q3"))).alias("q3"),
+    )
+    return _null_safe_join(counts, wide, ["region", "district"]).select(
+        "region", "district", "listings", "median_price", "q1", "median_unit_price", "q3"
+    )
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(r[f"_r_{k}"])
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def city_vs_oblast_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median unit price in the city and the oblast per year and market, and the city premium."""
+    rows = latest(spark, data_dir).withColumn("year", F.year("last_seen").cast("int"))
+    medians = exact_quantiles(rows, ["year", "market", "region"], "unit_price", [0.5])
+    cells = rows.select("year", "market").distinct()
+    wide = medians.groupBy("year", "market").agg(
+        F.max(F.when(F.col("region") == CITY, F.col("value"))).alias("city_median"),
+        F.max(F.when(F.col("region") == OBLAST, F.col("value"))).alias("oblast_median"),
+    )
+    out = _null_safe_join(cells, wide, ["year", "market"])
+    return out.select(
+        "year", "market", "city_median", "oblast_median",
+        (F.try_divide(F.col("city_median"), F.col("oblast_median")) - 1).alias("premium"),
+    )
+
+
+def price_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median unit price per region, indexed to the region's first month (= 100)."""
+    snaps = snapshots(spark, data_dir).withColumn("month", month_start("scraped_at"))
+    monthly = latest_by_key(snaps, ["listing_id", "month"], [F.col("scraped_at").desc()])
+    counts = monthly.groupBy("region", "month").agg(F.count(F.lit(1)).alias("listings"))
+    medians = quantile_columns(monthly, ["region", "month"], "unit_price", {"median_unit_price": 0.5})
+    cells = _null_safe_join(counts, medians, ["region", "month"])
+    first = F.first("median_unit_price").over(Window.partitionBy("region").orderBy("month"))
+    return cells.select(
+        "region", "month", "listings", "median_unit_price",
+        (F.lit(100.0) * F.try_divide(F.col("median_unit_price"), first)).alias("price_index"),
+    )
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of asking price between consecutive snapshots of a listing."""
+    snaps = snapshots(spark, data_dir).select("listing_id", "scraped_at", "price")
+    with_prev = running_aggregates(snaps, ["listing_id"], [F.col("scraped_at")], {"old_price": ("last", "price", False)})
+    changed = with_prev.where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("price")))
+    return changed.select(
+        "listing_id", "scraped_at", "old_price", F.col("price").alias("new_price"),
+        (F.col("price") / F.col("old_price") - 1).alias("change"),
+    )
+
+
+def days_on_market(spark: SparkSession, data_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Removed and active listings per region and market, and the median days to removal."""
+    rows = latest(spark, data_dir).withColumn(
+        "removed", F.col("last_seen") < F.lit(cutoff).cast("timestamp_ntz")
+    ).withColumn("days", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")))
+    counts = rows.groupBy("region", "market").agg(
+        F.count_if("removed").alias("removed"), F.count_if(~F.col("removed")).alias("active")
+    )
+    medians = quantile_columns(rows.where("removed"), ["region", "market"], "days", {"median_days": 0.5})
+    return _null_safe_join(counts, medians, ["region", "market"])
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings outside the interquartile fences of unit price for their region and rooms."""
+    rows = latest(spark, data_dir)
+    fences = quantile_columns(rows, ["region", "rooms"], "unit_price", {"q1": 0.25, "q3": 0.75})
+    joined = _null_safe_join(rows.select("listing_id", "region", "rooms", "unit_price"), fences, ["region", "rooms"], "inner")
+    iqr = F.col("q3") - F.col("q1")
+    side = F.when(F.col("unit_price") < F.col("q1") - 1.5 * iqr, "low").when(F.col("unit_price") > F.col("q3") + 1.5 * iqr, "high")
+    return joined.withColumn("side", side).where(F.col("side").isNotNull()).select(
+        "listing_id", "region", "rooms", "unit_price", "q1", "q3", "side"
+    )
+
+
+def rooms_group(rooms: str) -> Column:
+    r = F.col(rooms)
+    return F.when(r.isNull(), "unknown").when(r >= 4, "4+").otherwise(r.cast("string"))
+
+
+def rooms_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median price, area and unit price by region, market and rooms."""
+    rows = latest(spark, data_dir).withColumn("rooms_group", rooms_group("rooms"))
+    keys = ["region", "market", "rooms_group"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
+    medians = melted_quantile_columns(rows, keys, ["price", "area", "unit_price"], {"median": 0.5})
+    wide = medians.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in ("price", "area", "unit_price")]
+    )
+    return _null_safe_join(counts, wide, keys).select(
+        *keys, "listings", "median_price", "median_area", "median_unit_price"
+    )
+
+
+def unit_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate deciles of unit price per region from a bounded-memory sketch."""
+    deciles = [round(0.1 * i, 1) for i in range(1, 10)]
+    return approx_quantiles(latest(spark, data_dir), ["region"], "unit_price", deciles, accuracy).select(
+        "region", "quantile", "value"
+    )
+
+
+def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flats advertised by several sources under different listing ids.
+
+    Two current listings are taken for the same flat when they agree on
+    region, district, market, rooms, floor, building height and build year and
+    their areas round to the same square metre.  Each such group with at least
+    two sources gets an id (its smallest listing id); the job returns one row
+    per listing in those groups, never the pairs, so a large group stays linear.
+    """
+    rows = latest(spark, data_dir)
+    sources = snapshots(spark, data_dir).select("listing_id", "source").distinct()
+    keyed = rows.join(sources, "listing_id").withColumn("area_m2", F.round("area", 0).cast("long"))
+    key = ["region", "district", "market", "rooms", "floor", "floors_total", "build_year", "area_m2"]
+    complete = F.lit(True)
+    for k in key:
+        complete = complete & F.col(k).isNotNull()
+    keyed = keyed.where(complete)
+    groups = keyed.groupBy(*key).agg(
+        F.min("listing_id").alias("duplicate_group"),
+        F.count_distinct("source").alias("sources"),
+        F.count_distinct("listing_id").alias("listings"),
+    ).where((F.col("sources") >= 2) & (F.col("listings") >= 2))
+    return keyed.join(groups, key).select(
+        "duplicate_group", "listing_id", "source", "region", "district", "rooms", "floor", "area", "price",
+        "sources", "listings",
+    )
+
+
+# ---------------------------------------------------------------- model
+
+
+def listing_price_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5) -> DataFrame:
+    """Gradient-boosted model of log price, trained on listings with ``listing_id % 5 != 0``.
+
+    Missing numbers are imputed and flagged, missing categories are a level of
+    their own, so no listing is dropped for a gap.  Predictions are rubles.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+
+    numeric = ["area", "rooms", "floor", "floors_total", "build_year", "_seen_days"]
+    categorical = ["region", "district", "market"]
+    rows = latest(spark, data_dir).withColumn(
+        "_seen_days", F.datediff(F.to_date("last_seen"), F.lit("2000-01-01").cast("date")).cast("double")
+    )
+    data = rows.select(
+        "listing_id", "price",
+        *[F.col(c).cast("double").alias(c) for c in numeric],
+        *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric],
+        *[F.coalesce(F.col(c), F.lit("unknown")).alias(f"{c}_str") for c in categorical],
+    )
+    stages = [
+        Imputer(inputCols=numeric, outputCols=[f"{c}_imp" for c in numeric], strategy="median"),
+        StringIndexer(inputCols=[f"{c}_str" for c in categorical], outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"),
+        VectorAssembler(
+            inputCols=[f"{c}_imp" for c in numeric] + [f"{c}_missing" for c in numeric] + [f"{c}_idx" for c in categorical],
+            outputCol="features",
+        ),
+        GBTRegressor(labelCol="label", maxIter=120, maxDepth=5, stepSize=0.1, maxBins=128, seed=11),
+    ]
+    held_out = F.col("listing_id") % holdout_mod == 0
+    train = data.where(~held_out).withColumn("label", F.log(F.col("price").cast("double")))
+    model = Pipeline(stages=stages).fit(train)
+    scored = model.transform(data.where(held_out))
+    return scored.select("listing_id", F.exp("prediction").alias("predicted_price"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+PARSED_SQL = """
+WITH dedup AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id, scraped_at) AS rn FROM property_listings)
+    WHERE rn = 1),
+cleaned AS (
+    SELECT *,
+           regexp_replace(price_text, '[\\s\\x{00a0}\\x{2007}\\x{2009}\\x{202f}]|₽|руб\\.', '', 'g') AS p,
+           replace(regexp_replace(regexp_replace(area_text, '[\\s\\x{00a0}\\x{2007}\\x{2009}\\x{202f}]', '', 'g'),
+                                  '(м²|кв\\.м)$', ''), ',', '.') AS a
+    FROM dedup),
+parsed AS (
+    SELECT listing_id, scraped_at, source, region,
+           lower(regexp_replace(trim(district), ' р-н$', '')) AS district,
+           market, rooms, floor, floors_total, build_year,
+           CASE WHEN regexp_full_match(a, '[0-9]+([.][0-9]+)?') THEN a::DOUBLE END AS area,
+           CASE WHEN p LIKE '%млн'
+                     AND regexp_full_match(replace(regexp_extract(p, '^(.*)млн$', 1), ',', '.'), '[0-9]+([.][0-9]+)?')
+                    THEN round(replace(regexp_extract(p, '^(.*)млн$', 1), ',', '.')::DOUBLE * 1000000)::BIGINT
+                WHEN regexp_full_match(p, '[0-9]+') THEN p::BIGINT END AS price
+    FROM cleaned),
+snapshots AS (
+    SELECT listing_id, scraped_at, source, region, district, market, rooms, floor, floors_total, build_year,
+           area, price, price / area AS unit_price
+    FROM parsed WHERE price > 0 AND area > 0),
+latest_struct AS (
+    SELECT listing_id, min(scraped_at) AS first_seen, max(scraped_at) AS last_seen, count(*) AS scrapes,
+           arg_min(price, scraped_at) AS first_price,
+           arg_max({'price': price, 'area': area, 'unit_price': unit_price, 'district': district,
+                    'region': region, 'market': market, 'rooms': rooms, 'floor': floor,
+                    'floors_total': floors_total, 'build_year': build_year}, scraped_at) AS l
+    FROM snapshots GROUP BY listing_id),
+latest AS (
+    SELECT listing_id, first_seen, last_seen, scrapes, first_price, l.price AS price, l.area AS area,
+           l.unit_price AS unit_price, l.district AS district, l.region AS region, l.market AS market,
+           l.rooms AS rooms, l.floor AS floor, l.floors_total AS floors_total, l.build_year AS build_year,
+           l.price::DOUBLE / first_price - 1 AS price_change
+    FROM latest_struct)
+"""
+
+SNAPSHOTS_SQL = PARSED_SQL + "SELECT * FROM snapshots"
+
+LATEST_SQL = PARSED_SQL + "SELECT * FROM latest"
+
+DISTRICT_PRICES_SQL = PARSED_SQL + """
+SELECT region, district, count(*) AS listings, quantile_cont(price::DOUBLE, 0.5) AS median_price,
+       quantile_cont(unit_price, 0.25) AS q1, quantile_cont(unit_price, 0.5) AS median_unit_price,
+       quantile_cont(unit_price, 0.75) AS q3
+FROM latest GROUP BY region, district
+"""
+
+CITY_PREMIUM_SQL = PARSED_SQL + """,
+m AS (SELECT year(last_seen)::INT AS year, market,
+             quantile_cont(unit_price, 0.5) FILTER (WHERE region = 'Санкт-Петербург') AS city_median,
+             quantile_cont(unit_price, 0.5) FILTER (WHERE region = 'Ленинградская область') AS oblast_median
+      FROM latest GROUP BY 1, 2)
+SELECT year, market, city_median, oblast_median, city_median / oblast_median - 1 AS premium FROM m
+"""
+
+PRICE_INDEX_SQL = PARSED_SQL + """,
+monthly AS (
+    SELECT * FROM (
+        SELECT *, date_trunc('month', scraped_at)::DATE AS month,
+               row_number() OVER (PARTITION BY listing_id, date_trunc('month', scraped_at)
+                                  ORDER BY scraped_at DESC) AS rn
+        FROM snapshots)
+    WHERE rn = 1),
+cells AS (SELECT region, month, count(*) AS listings, quantile_cont(unit_price, 0.5) AS median_unit_price
+          FROM monthly GROUP BY region, month)
+SELECT region, month, listings, median_unit_price,
+       100.0 * median_unit_price / first_value(median_unit_price) OVER (PARTITION BY region ORDER BY month)
+           AS price_index
+FROM cells
+"""
+
+PRICE_HISTORY_SQL = PARSED_SQL + """,
+h AS (SELECT listing_id, scraped_at, price,
+             lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS old_price
+      FROM snapshots)
+SELECT listing_id, scraped_at, old_price, price AS new_price, price::DOUBLE / old_price - 1 AS change
+FROM h WHERE old_price IS NOT NULL AND old_price <> price
+"""
+
+DAYS_ON_MARKET_SQL = PARSED_SQL + """,
+d AS (SELECT region, market, last_seen < TIMESTAMP '2024-12-01 00:00:00' AS removed,
+             datediff('day', first_seen::DATE, last_seen::DATE) AS days FROM latest)
+SELECT region, market, count(*) FILTER (WHERE removed) AS removed, count(*) FILTER (WHERE NOT removed) AS active,
+       quantile_cont(days::DOUBLE, 0.5) FILTER (WHERE removed) AS median_days
+FROM d GROUP BY region, market
+"""
+
+OUTLIERS_SQL = PARSED_SQL + """,
+f AS (SELECT region, rooms, quantile_cont(unit_price, 0.25) AS q1, quantile_cont(unit_price, 0.75) AS q3
+      FROM latest GROUP BY region, rooms)
+SELECT l.listing_id, l.region, l.rooms, l.unit_price, f.q1, f.q3,
+       CASE WHEN l.unit_price < f.q1 - 1.5 * (f.q3 - f.q1) THEN 'low' ELSE 'high' END AS side
+FROM latest l JOIN f ON l.region IS NOT DISTINCT FROM f.region AND l.rooms IS NOT DISTINCT FROM f.rooms
+WHERE l.unit_price < f.q1 - 1.5 * (f.q3 - f.q1) OR l.unit_price > f.q3 + 1.5 * (f.q3 - f.q1)
+"""
+
+ROOMS_MATRIX_SQL = PARSED_SQL + """
+SELECT region, market,
+       CASE WHEN rooms IS NULL THEN 'unknown' WHEN rooms >= 4 THEN '4+' ELSE rooms::VARCHAR END AS rooms_group,
+       count(*) AS listings, quantile_cont(price::DOUBLE, 0.5) AS median_price,
+       quantile_cont(area, 0.5) AS median_area, quantile_cont(unit_price, 0.5) AS median_unit_price
+FROM latest GROUP BY 1, 2, 3
+"""
