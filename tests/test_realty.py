@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duck
-from vitrina.plans import property as prop
+from vitrina.plans import realty as prop
 
 CASES = [
     (prop.listings_parse, prop.SNAPSHOTS_SQL),

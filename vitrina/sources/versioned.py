@@ -55,20 +55,29 @@ class VersionedTable:
             return set()
         return {r["batch"] for r in log.select("batch").distinct().collect()}
 
-    def current(self) -> DataFrame | None:
+    def current(self, part: str | None = None, schema: str | None = None) -> DataFrame | None:
+        """The table of the latest version (or its named ``part``), or None before the first commit."""
         head = self._head()
         if head is None:
             return None
         reader = self.spark.read
-        if self.schema:
-            reader = reader.schema(self.schema)
-        return reader.parquet(head["path"])
+        if schema or (self.schema and part is None):
+            reader = reader.schema(schema or self.schema)
+        return reader.parquet(head["path"] if part is None else join_path(head["path"], part))
 
-    def commit(self, df: DataFrame, batches: Iterable[str]) -> int:
-        """Write ``df`` as the next version containing ``batches``; returns its number."""
+    def commit(self, df: DataFrame | dict[str, DataFrame], batches: Iterable[str]) -> int:
+        """Write the next version containing ``batches``; returns its number.
+
+        ``df`` may map part names to tables that must change together: they
+        are written into one version folder and committed by one log row.
+        """
         version = self.version() + 1
         path = join_path(self.root, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
-        df.write.mode("errorifexists").parquet(path)
+        if isinstance(df, dict):
+            for part, table in df.items():
+                table.write.mode("errorifexists").parquet(join_path(path, part))
+        else:
+            df.write.mode("errorifexists").parquet(path)
         rows = [(version, path, str(b)) for b in batches] or [(version, path, "")]
         self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version
