@@ -20,6 +20,7 @@ CASES = [
     (ins.holder_lifetime_value, ins.LIFETIME_VALUE_SQL),
     (ins.product_line_cross_holding, ins.CROSS_HOLDING_SQL),
     (ins.payer_lapse, ins.PAYER_LAPSE_SQL),
+    (ins.payment_method_failures, ins.PAYMENT_FAILURES_SQL),
 ]
 
 

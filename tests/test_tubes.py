@@ -26,6 +26,7 @@ CASES = [
     (tubes.region_category_share, tubes.REGION_CATEGORY_SHARE_SQL),
     (tubes.tube_sales_refresh, tubes.MONTHLY_SALES_BY_REGION_SQL),
     (tubes.tube_lines_merge, tubes.CURRENT_LINES_SQL),
+    (tubes.sales_by_channel, tubes.SALES_BY_CHANNEL_SQL),
 ]
 
 

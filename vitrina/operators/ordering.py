@@ -13,11 +13,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.sources.workspace import cut_lineage
+
 _PID, _POS = "_o_pid", "_o_pos"
 
 
 def _ordered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    return (
+    """Rows range-partitioned and sorted by ``order`` with frozen partition ids and row numbers.
+
+    The reliable checkpoint makes the per-partition summaries and the rows
+    agree even when the input is not deterministic row by row, and a lost
+    executor cannot re-create the partitions differently.
+    """
+    return cut_lineage(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())

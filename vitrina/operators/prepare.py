@@ -68,18 +68,21 @@ def apply_filters(
     ``None`` bound restrict nothing; a NULL value fails the condition it is
     tested by.
     """
-    cond = F.lit(True)
+    # Plain comparisons (a NULL result drops the row) so that Spark pushes them into the scan.
+    conditions = []
     for c, allowed in _pairs(values):
         if allowed:
             column = F.col(c) if isinstance(c, str) else c
-            cond = cond & F.coalesce(column.isin(list(allowed)), F.lit(False))
+            conditions.append(column.isin(list(allowed)))
     for c, (low, high) in _pairs(ranges):
         column = F.col(c) if isinstance(c, str) else c
         if low is not None:
-            cond = cond & F.coalesce(column >= F.lit(low), F.lit(False))
+            conditions.append(column >= F.lit(low))
         if high is not None:
-            cond = cond & F.coalesce(column < F.lit(high), F.lit(False))
-    return df.where(cond)
+            conditions.append(column < F.lit(high))
+    for cond in conditions:
+        df = df.where(cond)
+    return df
 
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

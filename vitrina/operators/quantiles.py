@@ -19,6 +19,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.sources.workspace import cut_lineage
+
 _V, _PID, _POS, _TIE = "_q_value", "_q_pid", "_q_pos", "_q_tie"
 
 
@@ -39,7 +41,9 @@ def exact_quantiles(
         F.monotonically_increasing_id().alias(_TIE),
     ).where(F.col(_V).isNotNull())
     sort_keys = [*by, _V, _TIE]
-    ordered = (
+    # Row numbers are frozen by a reliable checkpoint: both uses below must see
+    # the same partitioning, even if a task is recomputed after a lost executor.
+    ordered = cut_lineage(
         values.repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
         .select(*by, _V, F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_POS))

@@ -298,6 +298,18 @@ def payer_lapse(spark: SparkSession, data_dir: str, reference_date: str = REFERE
     )
 
 
+def payment_method_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of failed and reversed payments per payment method and month (one row per payment_id)."""
+    payments = load_table(spark, data_dir, "premium_payments").dropDuplicates(["payment_id"])
+    status = norm_text("status")
+    per_month = payments.groupBy("method", month_start("paid_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(status == "failed").alias("failed"),
+        F.count_if(status == "reversed").alias("reversed"),
+    )
+    return per_month.withColumn("failure_rate", ratio(F.col("failed") + F.col("reversed"), "payments"))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables that state what the jobs above return.
 
@@ -443,3 +455,12 @@ SELECT l.holder_id, h.segment, l.last_paid_at,
        datediff('day', l.last_paid_at::DATE, DATE '2025-01-01') > 365 AS lapsed
 FROM last_paid l LEFT JOIN holders h USING (holder_id)
 """
+
+PAYMENT_FAILURES_SQL = """
+SELECT method, date_trunc('month', paid_at)::DATE AS month, count(*) AS payments,
+       count(*) FILTER (WHERE lower(trim(status)) = 'failed') AS failed,
+       count(*) FILTER (WHERE lower(trim(status)) = 'reversed') AS reversed,
+       (count(*) FILTER (WHERE lower(trim(status)) IN ('failed', 'reversed')))::DOUBLE / count(*) AS failure_rate
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id) AS rn FROM premium_payments) WHERE rn = 1)
+GROUP BY 1, 2
+"""

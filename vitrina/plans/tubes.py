@@ -380,6 +380,12 @@ def tube_sales_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue, units and orders per sales channel of the valid current lines."""
+    lines = sold_lines(spark, data_dir, ()).withColumn("month", month_start("ordered_at"))
+    return summarize_sales(lines, ["month", "channel"]).withColumnRenamed("n_orders", "orders")
+
+
 # ---------------------------------------------------------------- batch merge
 
 
@@ -589,3 +595,9 @@ FROM (SELECT *, row_number() OVER (PARTITION BY order_id, line_no ORDER BY inges
       FROM tube_order_lines)
 WHERE rn = 1
 """
+
+SALES_BY_CHANNEL_SQL = VALID_LINES_SQL + """
+SELECT date_trunc('month', ordered_at)::DATE AS month, channel, sum(amount) AS revenue, sum(qty)::BIGINT AS units,
+       count(DISTINCT order_id) AS orders, sum(amount)::DOUBLE / count(DISTINCT order_id) AS revenue_per_order
+FROM sold_lines GROUP BY 1, 2
+"""
