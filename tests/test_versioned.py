@@ -34,3 +34,40 @@ def test_versions_and_batches(spark):
     assert table.version() == 1
     assert table.committed_batches() == {"a", "b", "c"}
     assert table.current().count() == 5
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from vitrina.sources.keyed import KeyedTable
+
+    def replace(current, batch):
+        if current is None:
+            return batch
+        return current.join(batch.select("k"), "k", "left_anti").unionByName(batch)
+
+    def drop_negative(current, batch):
+        both = batch if current is None else replace(current, batch)
+        return both.where(F.col("v") >= 0)
+
+    table = KeyedTable(spark, run_folder(spark, "keyed-test"), ["k"], "k long, v long", buckets=16)
+    assert table.current() is None
+    table.merge(spark.range(200).select(F.col("id").alias("k"), F.col("id").alias("v")), replace, ["all"])
+    assert len(table.bucket_paths()) == 16
+    first = dict(table.bucket_paths())
+
+    # one key changes: only its bucket gets a new folder
+    table.merge(spark.createDataFrame([(7, 70)], "k long, v long"), replace, ["one"])
+    changed = {b for b, p in table.bucket_paths().items() if p != first[b]}
+    assert len(changed) == 1
+    rows = dict((r["k"], r["v"]) for r in table.current().collect())
+    assert len(rows) == 200 and rows[7] == 70 and rows[8] == 8
+
+    # a merge that empties a bucket leaves no dangling folder behind
+    bucket = table.current().where("k = 7").select(table.bucket_of()).first()[0]
+    keys = [r["k"] for r in table.current().where(table.bucket_of() == bucket).collect()]
+    gone = spark.createDataFrame([(k, -1) for k in keys], "k long, v long")
+    table.merge(gone, drop_negative, ["empty"])
+    assert bucket not in table.bucket_paths()
+    assert table.current().count() == 200 - len(keys)
+    assert table.committed_batches() == {"all", "one", "empty"}

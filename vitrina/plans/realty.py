@@ -20,7 +20,7 @@ from vitrina.operators.ordering import running_aggregates
 from vitrina.operators.prepare import latest_by_key
 from vitrina.operators.quantiles import approx_quantiles, exact_quantiles, melted_quantile_columns, quantile_columns
 from vitrina.sources.tables import load_table, save_table, write_and_reload
-from vitrina.sources.versioned import VersionedTable
+from vitrina.sources.keyed import KeyedTable
 from vitrina.sources.workspace import join_path, run_folder
 
 CITY, OBLAST = "Санкт-Петербург", "Ленинградская область"
@@ -120,11 +120,15 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_listings(snapshots(spark, data_dir))
 
 
-def upsert_latest(table: VersionedTable, changed: DataFrame, batch_id: str) -> None:
-    """Replace the rows of ``changed`` listings in the current-listings table."""
-    current = table.current()
-    kept = changed if current is None else current.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
-    table.commit(kept, [batch_id])
+def replace_listings(current: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """``current`` with the rows of ``changed`` listings replaced (the current-listings upsert)."""
+    if current is None:
+        return changed
+    return current.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
+
+
+def current_listings_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, root, ["listing_id"], LATEST_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs
@@ -142,8 +146,8 @@ def listings_parse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def listings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the current state of every listing into the current-listings table."""
-    table = VersionedTable(spark, out_dir or run_folder(spark, "listings_latest"), LATEST_SCHEMA)
-    upsert_latest(table, latest(spark, data_dir), "full")
+    table = current_listings_table(spark, out_dir or run_folder(spark, "listings_latest"))
+    table.merge(latest(spark, data_dir), replace_listings, ["full"])
     return table.current().select(*LATEST_COLUMNS)
 
 

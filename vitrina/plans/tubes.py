@@ -405,24 +405,27 @@ def tube_lines_merge(
     """Merge raw lines, arriving in daily load batches, into the current-lines table.
 
     Daily batches are merged oldest first, ``batches_per_merge`` load days per
-    table version; already merged days are skipped, so a re-run changes nothing.
+    table version.  The table is hash-bucketed by line key, so a merge
+    rewrites only the buckets its lines fall into.  Load days already merged
+    are skipped, so a re-run changes nothing.
     """
-    from vitrina.sources.versioned import VersionedTable
+    from vitrina.sources.keyed import KeyedTable
+    from vitrina.sources.tables import RAW_SCHEMAS
 
-    out_dir = out_dir or run_folder(spark, "tube_lines_merge")
-    raw = load_table(spark, data_dir, "tube_order_lines").withColumn("_load_day", F.to_date("ingested_at"))
-    table = VersionedTable(spark, out_dir)
+    raw = load_table(spark, data_dir, "tube_order_lines")
+    table = KeyedTable(spark, out_dir or run_folder(spark, "tube_lines_merge"), LINE_KEY, RAW_SCHEMAS["tube_order_lines"])
     done = table.committed_batches()
-    days = [r[0] for r in raw.select("_load_day").distinct().orderBy("_load_day").collect()]
+    # One row per calendar day of loading: small, collected to plan the merges.
+    days = [r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
     pending = [d for d in days if str(d) not in done]
     for start in range(0, len(pending), batches_per_merge):
         group = pending[start:start + batches_per_merge]
-        batch = raw.where(F.col("_load_day").isin(group)).drop("_load_day")
-        table.commit(merge_current_lines(table.current(), batch), [str(d) for d in group])
+        batch = raw.where(F.to_date("ingested_at").isin(group))
+        table.merge(batch, merge_current_lines, [str(d) for d in group])
     result = table.current()
     if result is None:
-        return raw.drop("_load_day").limit(0)
-    return result.select(*raw.drop("_load_day").columns)
+        return raw.limit(0)
+    return result.select(*raw.columns)
 
 
 # ---------------------------------------------------------------- reference SQL

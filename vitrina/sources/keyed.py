@@ -1,0 +1,106 @@
+"""A keyed table stored in hash buckets, where a merge rewrites only the buckets it touches.
+
+Rows live in ``buckets`` hash buckets of the key.  A commit log (a small
+Parquet table) records, per version, the folder that now holds each
+rewritten bucket and the ids of the batches merged.  Merging a batch reads
+only the buckets its keys fall into, combines them with the batch, writes
+those buckets as a new version and appends the log rows, which is the commit
+point.  Untouched buckets keep pointing at their older folders, so a small
+batch costs in proportion to the buckets it touches, not to the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from vitrina.sources.workspace import join_path
+
+_LOG_SCHEMA = "version long, bucket int, path string, batch string"
+_BUCKET = "_bucket"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str, buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self) -> "F.Column":
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(join_path(self.root, "_log"))
+        except AnalysisException:
+            return None
+
+    def bucket_paths(self) -> dict[int, str]:
+        """Folder of the latest version of every bucket (at most ``buckets`` small rows)."""
+        log = self._log()
+        if log is None:
+            return {}
+        latest = log.where(F.col("bucket") >= 0).groupBy("bucket").agg(F.max_by("path", "version").alias("path"))
+        # A NULL path marks a bucket that a merge left empty.
+        return {r["bucket"]: r["path"] for r in latest.collect() if r["path"] is not None}
+
+    def version(self) -> int:
+        log = self._log()
+        if log is None:
+            return -1
+        v = log.agg(F.max("version")).first()[0]
+        return -1 if v is None else v
+
+    def committed_batches(self) -> set[str]:
+        log = self._log()
+        if log is None:
+            return set()
+        return {r[0] for r in log.where(F.col("batch").isNotNull()).select("batch").distinct().collect()}
+
+    def _read(self, paths: Iterable[str]) -> DataFrame | None:
+        paths = list(paths)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else None
+
+    def current(self) -> DataFrame | None:
+        return self._read(self.bucket_paths().values())
+
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame | None, DataFrame], DataFrame],
+        batch_ids: Iterable[str],
+    ) -> int:
+        """Merge ``batch`` with ``combine(current rows of its buckets, batch)``; returns the new version.
+
+        ``combine`` must return every row of the touched buckets, e.g. the
+        latest version per key of both inputs.
+        """
+        staged = batch.withColumn(_BUCKET, self.bucket_of())
+        touched = sorted(r[0] for r in staged.select(_BUCKET).distinct().collect())
+        paths = self.bucket_paths()
+        current = self._read(paths[b] for b in touched if b in paths)
+        merged = combine(current, staged.drop(_BUCKET)).withColumn(_BUCKET, self.bucket_of())
+        version = self.version() + 1
+        folder = join_path(self.root, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+        # Range partitioning keeps a bucket in few tasks and splits large buckets by key.
+        merged.repartitionByRange(_BUCKET, *self.keys).write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
+        written = self._written_buckets(folder)
+        rows = [(version, b, join_path(folder, f"{_BUCKET}={b}") if b in written else None, None) for b in touched]
+        rows += [(version, -1, None, str(b)) for b in batch_ids]
+        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(join_path(self.root, "_log"))
+        return version
+
+    def _written_buckets(self, folder: str) -> set[int]:
+        """Buckets that hold at least one file in ``folder`` (from the file listing, no data read)."""
+        try:
+            files = self.spark.read.parquet(folder).inputFiles()
+        except AnalysisException:
+            return set()
+        marker = f"/{_BUCKET}="
+        return {int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f}

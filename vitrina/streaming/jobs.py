@@ -3,9 +3,10 @@
 Every job reads files as they land in a source folder (Structured Streaming
 file source, ``maxFilesPerTrigger`` files per micro-batch) and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
-Results go to a :class:`VersionedTable`: each micro-batch commits a new
-version tagged with the batch id, and a batch replayed after a failure finds
-its id already committed and is skipped.  Readers call the matching
+Keyed results go to a :class:`KeyedTable` (hash buckets; a micro-batch
+rewrites only the buckets it touches), small complete results to a
+:class:`VersionedTable`.  Both record the ids of committed micro-batches, so a
+batch replayed after a failure is skipped.  Readers call the matching
 ``*_result`` function to get the current table.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrina.functions.columns import month_start, ratio
 from vitrina.plans import game, realty, talks, tubes
 from vitrina.sources.tables import RAW_SCHEMAS
+from vitrina.sources.keyed import KeyedTable
 from vitrina.sources.versioned import VersionedTable
 from vitrina.sources.workspace import join_path
 
@@ -63,6 +65,27 @@ def _committing(table: VersionedTable, build):
     return handle
 
 
+def replace_rows(keys):
+    """Combine for keyed upserts: batch rows replace stored rows with the same key."""
+
+    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        return current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+
+    return combine
+
+
+def _upserting(table: KeyedTable):
+    """foreachBatch handler for update-mode aggregates: upsert changed rows, skip replayed batches."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) not in table.committed_batches():
+            table.merge(batch, replace_rows(table.keys), [str(batch_id)])
+
+    return handle
+
+
 # ---------------------------------------------------------------- hero statistics
 
 
@@ -126,21 +149,13 @@ def income_stream_daily(
     daily = payments.groupBy(F.to_date("paid_at").alias("paid_day"), "product_line").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(24,2)").alias("income")
     )
-    table = VersionedTable(spark, table_dir, INCOME_DAILY_SCHEMA)
-
-    def upsert(batch: DataFrame, tbl: VersionedTable) -> DataFrame:
-        current = tbl.current()
-        if current is None:
-            return batch
-        keys = ["paid_day", "product_line"]
-        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-    writer = daily.writeStream.outputMode("update").foreachBatch(_committing(table, upsert))
+    table = KeyedTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA)
+    writer = daily.writeStream.outputMode("update").foreachBatch(_upserting(table))
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def income_daily_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return VersionedTable(spark, table_dir, INCOME_DAILY_SCHEMA).current()
+    return KeyedTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA).current()
 
 
 # ---------------------------------------------------------------- current listings
@@ -159,7 +174,7 @@ def listings_stream_latest(
     their stored snapshots (reading only their buckets) and upserted, so
     repeated and out-of-order snapshots change nothing.
     """
-    table = VersionedTable(spark, join_path(table_dir, "current"), realty.LATEST_SCHEMA)
+    table = realty.current_listings_table(spark, join_path(table_dir, "current"))
     store = join_path(table_dir, "snapshots")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -178,18 +193,14 @@ def listings_stream_latest(
             list(realty.SNAPSHOT_KEY)
         )
         changed = realty.latest_listings(snaps.select(*realty.SNAPSHOT_COLUMNS))
-        current = table.current()
-        merged = changed if current is None else current.join(
-            changed.select("listing_id"), "listing_id", "left_anti"
-        ).unionByName(changed)
-        table.commit(merged, [tag])
+        table.merge(changed, realty.replace_listings, [tag])
 
     writer = read_stream(spark, source_dir, "property_listings").writeStream.foreachBatch(handle)
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def listings_latest_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return VersionedTable(spark, join_path(table_dir, "current"), realty.LATEST_SCHEMA).current()
+    return realty.current_listings_table(spark, join_path(table_dir, "current")).current()
 
 
 # ---------------------------------------------------------------- current order lines
@@ -200,18 +211,23 @@ LINES_SCHEMA = RAW_SCHEMAS["tube_order_lines"]
 def tube_lines_stream_upsert(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, run_until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Upsert streamed order lines into the current-lines table keyed by (order_id, line_no)."""
-    table = VersionedTable(spark, table_dir, LINES_SCHEMA)
+    """Upsert streamed order lines into the current-lines table keyed by (order_id, line_no).
 
-    def build(batch: DataFrame, tbl: VersionedTable) -> DataFrame:
-        return tubes.merge_current_lines(tbl.current(), batch)
+    The table is hash-bucketed by line key: a micro-batch rewrites only the
+    buckets its lines fall into.
+    """
+    table = KeyedTable(spark, table_dir, tubes.LINE_KEY, LINES_SCHEMA)
 
-    writer = read_stream(spark, source_dir, "tube_order_lines").writeStream.foreachBatch(_committing(table, build))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if str(batch_id) not in table.committed_batches():
+            table.merge(batch, tubes.merge_current_lines, [str(batch_id)])
+
+    writer = read_stream(spark, source_dir, "tube_order_lines").writeStream.foreachBatch(handle)
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def current_lines_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return VersionedTable(spark, table_dir, LINES_SCHEMA).current()
+    return KeyedTable(spark, table_dir, tubes.LINE_KEY, LINES_SCHEMA).current()
 
 
 # ---------------------------------------------------------------- tag trend
@@ -230,21 +246,13 @@ def tag_trend_stream(
     counts = tagged.groupBy("tag", "month").agg(
         F.count(F.lit(1)).alias("talks"), F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views")
     )
-    table = VersionedTable(spark, table_dir, TAG_TREND_SCHEMA)
-
-    def upsert(batch: DataFrame, tbl: VersionedTable) -> DataFrame:
-        current = tbl.current()
-        if current is None:
-            return batch
-        keys = ["tag", "month"]
-        return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(_committing(table, upsert))
+    table = KeyedTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA)
+    writer = counts.writeStream.outputMode("update").foreachBatch(_upserting(table))
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def tag_trend_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return VersionedTable(spark, table_dir, TAG_TREND_SCHEMA).current()
+    return KeyedTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA).current()
 
 
 # ---------------------------------------------------------------- reference SQL
