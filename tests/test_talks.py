@@ -30,3 +30,18 @@ def test_tag_spelling_variants_merge(spark):
     df = spark.createDataFrame([("AI, ai,,Art",), (None,), ("",), (" Z ,a,z",)], "tags string")
     got = [r[0] for r in df.select(talks.tag_list("tags")).collect()]
     assert got == [["ai", "art"], [], [], ["z", "a"]]
+
+
+@pytest.mark.parametrize("hot_tag_sets", [0, 3, 20])
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_related_talks_through_hot_tag_classes(spark, request, folder, hot_tag_sets):
+    # 0 sends every tag through the class path, 3 and 20 split tags between both paths.
+    data_dir = request.getfixturevalue(folder)
+    got = talks.related_talks(spark, data_dir, hot_tag_sets=hot_tag_sets)
+    assert_same_rows(got, duck(data_dir), talks.RELATED_TALKS_SQL)
+
+
+def test_tag_pairs_lists_each_unordered_pair_once(spark):
+    df = spark.createDataFrame([(["b", "a", "c"],), (["x"],), ([],)], "tags array<string>")
+    got = [[tuple(p) for p in r[0]] for r in df.select(talks.tag_pairs("tags")).collect()]
+    assert got == [[("a", "b"), ("a", "c"), ("b", "c")], [], []]

@@ -6,10 +6,11 @@ into a list of distinct, trimmed, lower-cased tags in their first order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.ordering import top_k_per_group
+from vitrina.operators.prepare import bounded_broadcast
 from vitrina.operators.quantiles import quantile_columns
 from vitrina.sources.tables import load_table, write_and_reload
 from vitrina.sources.workspace import join_path, run_folder
@@ -91,18 +92,38 @@ def speaker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tag_pairs(tags: str | Column) -> Column:
+    """Every unordered pair of a list's distinct tags as ``struct(tag_a, tag_b)``, with ``tag_a < tag_b``.
+
+    The pairs are built inside the row, so counting them needs no self-join.
+    """
+    t = F.array_sort(F.col(tags) if isinstance(tags, str) else tags)
+    return F.flatten(
+        F.transform(
+            t,
+            lambda x, i: F.transform(
+                F.slice(t, i + 2, F.greatest(F.size(t) - i - 1, F.lit(0))),
+                lambda y: F.struct(x.alias("tag_a"), y.alias("tag_b")),
+            ),
+        )
+    )
+
+
 def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Talks carrying both tags of every co-occurring pair, and the pair's Jaccard index."""
-    tags = talk_tags(spark, data_dir).select("talk_id", "tag")
-    per_tag = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
-    a, b = tags.alias("a"), tags.alias("b")
+    """Talks carrying both tags of every co-occurring pair, and the pair's Jaccard index.
+
+    Pairs are formed within each talk and counted with a map-side partial
+    aggregation, so a pair carried by most talks costs one row per partition.
+    """
+    tagged = talks(spark, data_dir).select(tag_list("tags").alias("tags"))
+    per_tag = tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("_n"))
     pairs = (
-        a.join(b, (F.col("a.talk_id") == F.col("b.talk_id")) & (F.col("a.tag") < F.col("b.tag")))
-        .groupBy(F.col("a.tag").alias("tag_a"), F.col("b.tag").alias("tag_b"))
+        tagged.select(F.explode(tag_pairs("tags")).alias("p"))
+        .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("together"))
     )
-    na = per_tag.select(F.col("tag").alias("tag_a"), F.col("_n").alias("_na"))
-    nb = per_tag.select(F.col("tag").alias("tag_b"), F.col("_n").alias("_nb"))
+    na = bounded_broadcast(per_tag.select(F.col("tag").alias("tag_a"), F.col("_n").alias("_na")))
+    nb = bounded_broadcast(per_tag.select(F.col("tag").alias("tag_b"), F.col("_n").alias("_nb")))
     joined = pairs.join(na, "tag_a").join(nb, "tag_b")
     return joined.select(
         "tag_a", "tag_b", "together",
@@ -110,35 +131,96 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def related_talks(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def jaccard(a: str | Column, b: str | Column) -> Column:
+    """Jaccard index of two arrays of distinct values."""
+    a = F.col(a) if isinstance(a, str) else a
+    b = F.col(b) if isinstance(b, str) else b
+    return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
+
+
+# A tag carried by more than this many distinct tag sets is matched through
+# classes of sets rather than set by set (see ``related_talks``).
+HOT_TAG_SETS = 1_000
+
+
+def related_talks(spark: SparkSession, data_dir: str, k: int = 5, hot_tag_sets: int = HOT_TAG_SETS) -> DataFrame:
     """For every tagged talk, the k other talks with the most similar tag sets (Jaccard).
 
-    Talks with the same tag set are interchangeable as candidates, so the
-    similarity is computed between distinct tag sets, and each set offers only
-    its k + 1 best talks (most views, then lowest id).  A talk's answer is the
-    best k + 1 candidates of its set minus itself, so no step enumerates
-    pairs of talks.
+    Talks with the same tag set are interchangeable, so the work is done
+    between distinct tag sets, and each set offers only its k + 1 best talks
+    (most views, then lowest id).  Candidates come from two exact paths:
+
+    * Sets that share a rare tag (one on at most ``hot_tag_sets`` sets) are
+      paired through that tag, so a tag contributes at most
+      ``hot_tag_sets`` squared pairs.  Their similarity is computed from the
+      full sets.
+    * For a set B that shares only hot tags with A, the similarity depends
+      only on B's hot tags and B's size.  Sets are grouped into classes by
+      (hot tags, size); each class offers its k + 1 best talks, and classes
+      are paired with classes.  The number of classes depends on the
+      combinations of hot tags and set sizes, not on the number of talks.
+
+    A talk found on both paths keeps the larger (the exact) similarity.  A
+    talk that a class or set did not offer is behind at least k + 1 offered
+    talks, so it cannot reach the top k of any other talk.
     """
     rows = talks(spark, data_dir).select("talk_id", "views", F.array_sort(tag_list("tags")).alias("tag_set"))
     rows = rows.where(F.size("tag_set") > 0)
     by_views = [F.desc_nulls_last("views"), F.asc("talk_id")]
+    by_match = [F.desc("similarity"), F.desc_nulls_last("_views"), F.asc("related_id")]
     set_tags = rows.select("tag_set").distinct().select("tag_set", F.explode("tag_set").alias("tag"))
-    a, b = set_tags.alias("a"), set_tags.alias("b")
-    shared = (
+    spread = set_tags.groupBy("tag").agg((F.count(F.lit(1)) > hot_tag_sets).alias("_hot"))
+    set_tags = set_tags.join(bounded_broadcast(spread), "tag")
+
+    rare = set_tags.where(~F.col("_hot")).select("tag_set", "tag")
+    a, b = rare.alias("a"), rare.alias("b")
+    near = (
         a.join(b, F.col("a.tag") == F.col("b.tag"))
-        .groupBy(F.col("a.tag_set").alias("tag_set"), F.col("b.tag_set").alias("other_set"))
-        .agg(F.count(F.lit(1)).alias("_shared"))
-    )
-    similar = shared.withColumn(
-        "similarity", F.col("_shared") / (F.size("tag_set") + F.size("other_set") - F.col("_shared"))
+        .select(F.col("a.tag_set").alias("tag_set"), F.col("b.tag_set").alias("other_set"))
+        .distinct()
+        .withColumn("similarity", jaccard("tag_set", "other_set"))
     )
     offered = top_k_per_group(rows, ["tag_set"], by_views, k + 1, "_offer").select(
         F.col("tag_set").alias("other_set"), F.col("talk_id").alias("related_id"), F.col("views").alias("_views")
     )
-    candidates = similar.join(offered, "other_set")
-    best = top_k_per_group(
-        candidates, ["tag_set"], [F.desc("similarity"), F.desc_nulls_last("_views"), F.asc("related_id")], k + 1, "_pick"
+    by_set = near.join(offered, "other_set").select("tag_set", "related_id", "_views", "similarity")
+
+    signature = (
+        set_tags.groupBy("tag_set")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("_hot"), F.col("tag")))).alias("hot_tags"))
+        .where(F.size("hot_tags") > 0)
+        .withColumn("_size", F.size("tag_set"))
+    )
+    members = rows.join(signature, "tag_set")
+    class_offer = top_k_per_group(members, ["hot_tags", "_size"], by_views, k + 1, "_offer").select(
+        F.col("hot_tags").alias("other_hot"), F.col("_size").alias("other_size"),
+        F.col("talk_id").alias("related_id"), F.col("views").alias("_views"),
+    )
+    class_tags = signature.select("hot_tags", "_size").distinct().select(
+        "hot_tags", "_size", F.explode("hot_tags").alias("tag")
+    )
+    ca, cb = class_tags.alias("ca"), class_tags.alias("cb")
+    shared = F.size(F.array_intersect("hot_tags", "other_hot"))
+    class_pairs = (
+        ca.join(cb, F.col("ca.tag") == F.col("cb.tag"))
+        .select(
+            F.col("ca.hot_tags").alias("hot_tags"), F.col("ca._size").alias("_size"),
+            F.col("cb.hot_tags").alias("other_hot"), F.col("cb._size").alias("other_size"),
+        )
+        .distinct()
+        .withColumn("similarity", (shared / (F.col("_size") + F.col("other_size") - shared)).cast("double"))
+    )
+    far = top_k_per_group(
+        class_pairs.join(class_offer, ["other_hot", "other_size"]), ["hot_tags", "_size"], by_match, k + 1, "_far"
+    )
+    by_class = signature.join(far, ["hot_tags", "_size"]).select("tag_set", "related_id", "_views", "similarity")
+
+    candidates = (
+        by_set.unionByName(by_class)
+        .groupBy("tag_set", "related_id")
+        .agg(F.max("similarity").alias("similarity"), F.max("_views").alias("_views"))
     )
+    best = top_k_per_group(candidates, ["tag_set"], by_match, k + 1, "_pick")
     answers = rows.select("talk_id", "tag_set").join(best, "tag_set").where(F.col("related_id") != F.col("talk_id"))
     ranked = top_k_per_group(answers, ["talk_id"], [F.asc("_pick")], k)
     return ranked.select("talk_id", "rank", "related_id", "similarity")
