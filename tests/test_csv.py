@@ -21,3 +21,16 @@ def test_semicolon_csv_with_decimal_comma(spark):
         ("x", None, True),
         ("y", None, False),
     ]
+
+
+def test_write_and_load_keep_microseconds_and_nulls(spark):
+    import datetime as dt
+
+    from vitrina.sources.csv import write_csv
+
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "export")
+    stamps = [dt.datetime(2021, 9, 14, 3, 37, 2, 495072), dt.datetime(2021, 1, 1), None]
+    df = spark.createDataFrame([(i, s, "Приморский;") for i, s in enumerate(stamps)], "id bigint, at timestamp_ntz, d string")
+    write_csv(df, path, sep=";")
+    back = load_csv(spark, path, "id bigint, at timestamp_ntz, d string", sep=";").orderBy("id").collect()
+    assert [tuple(r) for r in back] == [(i, s, "Приморский;", False) for i, s in enumerate(stamps)]

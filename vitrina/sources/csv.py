@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Options shared by writer and reader: RFC 4180 quoting, spaces kept as they are.
+# Options shared by writer and reader: RFC 4180 quoting, spaces kept as they are,
+# timestamps written with all six fractional digits (the default keeps three).
 CSV_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "header": "true",
     "quote": '"',
     "escape": '"',
