@@ -35,3 +35,10 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("min_orders", [1, 2, 3])
+def test_basket_pairs_low_thresholds(spark, sf001, min_orders):
+    # Low thresholds keep products that the frequent-product prune must not drop wrongly.
+    sql = tubes.BASKET_PAIRS_SQL.replace("HAVING count(*) >= 20", f"HAVING count(*) >= {min_orders}")
+    assert_same_rows(tubes.basket_pairs(spark, sf001, min_orders=min_orders), duck(sf001), sql)

@@ -271,12 +271,16 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 20) -> Da
     """Support, confidence and lift of product pairs bought in the same order.
 
     An order contributes its distinct products, at most the catalogue size, so
-    the pairs of one order are bounded however large the order is.
+    the pairs of one order are bounded however large the order is.  A pair
+    can reach ``min_orders`` only if both of its products do, so products in
+    fewer orders are dropped before pairing (the Apriori principle).
     """
     baskets = sold_lines(spark, data_dir, ()).select("order_id", "product_id").distinct()
     n_orders = baskets.select(F.count_distinct("order_id").cast("double")).scalar()
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    a, b = baskets.alias("a"), baskets.alias("b")
+    frequent = bounded_broadcast(item_orders.where(F.col("orders") >= min_orders).select("product_id"))
+    frequent_baskets = baskets.join(frequent, "product_id")
+    a, b = frequent_baskets.alias("a"), frequent_baskets.alias("b")
     pairs = (
         a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
         .groupBy(F.col("a.product_id").alias("product_a"), F.col("b.product_id").alias("product_b"))
