@@ -12,6 +12,8 @@ batch replayed after a failure is skipped.  Readers call the matching
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -182,10 +184,13 @@ def listings_stream_latest(
         if tag in table.committed_batches():
             return
         parsed = realty.parse_listings(batch)
-        parsed.quarantine.write.mode("overwrite").parquet(join_path(table_dir, "quarantine", f"batch={batch_id}"))
+        # Each attempt writes to a new folder; an attempt replayed after a
+        # failure adds copies of the same snapshots, which are deduplicated below.
+        attempt = f"attempt=a{uuid.uuid4().hex[:12]}"
+        parsed.quarantine.write.parquet(join_path(table_dir, "quarantine", f"batch={batch_id}", attempt))
         bucket = F.pmod(F.xxhash64("listing_id"), F.lit(SNAPSHOT_BUCKETS)).cast("int")
         fresh = parsed.snapshots.withColumn("bucket", bucket)
-        fresh.write.mode("overwrite").partitionBy("bucket").parquet(join_path(store, f"batch={batch_id}"))
+        fresh.write.partitionBy("bucket").parquet(join_path(store, f"batch={batch_id}", attempt))
         touched = fresh.select("listing_id", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
         stored = spark.read.parquet(store).where(F.col("bucket").isin(buckets))
