@@ -34,8 +34,12 @@ def player_rows(players: DataFrame) -> DataFrame:
 
 
 def ingest(players: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(joined player rows, player rows whose match is missing)."""
-    rows = player_rows(players)
+    """(joined player rows, player rows whose match is missing).
+
+    Player rows are hash-partitioned by match id once: that partitioning
+    serves both the removal of copies and the join to matches.
+    """
+    rows = player_rows(players.repartition("match_id"))
     info = matches.select("match_id", "start_time", "patch", "game_mode", "duration_s", "radiant_win")
     joined = rows.join(info, "match_id", "inner")
     is_radiant = F.col("player_slot") < RADIANT_SLOT_LIMIT
