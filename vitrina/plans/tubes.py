@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import month_start, norm_text, ratio
 from vitrina.operators.ordering import position_score, top_k, with_position, with_running_sum
 from vitrina.operators.prepare import (
+    BROADCAST_ROW_LIMIT,
     apply_filters,
     bounded_broadcast,
     check_unique,
@@ -278,8 +279,16 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 20) -> Da
     baskets = sold_lines(spark, data_dir, ()).select("order_id", "product_id").distinct()
     n_orders = baskets.select(F.count_distinct("order_id").cast("double")).scalar()
     item_orders = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
-    frequent = bounded_broadcast(item_orders.where(F.col("orders") >= min_orders).select("product_id"))
-    frequent_baskets = baskets.join(frequent, "product_id")
+    # Valid lines carry catalogue products only, so each per-product table here
+    # is bounded by the catalogue: one size check on it covers all three joins.
+    catalogue = load_table(spark, data_dir, "tube_products", ["product_id"])
+    fits = catalogue.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
+
+    def per_product(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if fits else df
+
+    frequent = per_product(item_orders.where(F.col("orders") >= min_orders).select("product_id"))
+    frequent_baskets = baskets.join(frequent, "product_id", "left_semi")
     a, b = frequent_baskets.alias("a"), frequent_baskets.alias("b")
     pairs = (
         a.join(b, (F.col("a.order_id") == F.col("b.order_id")) & (F.col("a.product_id") < F.col("b.product_id")))
@@ -287,8 +296,8 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 20) -> Da
         .agg(F.count(F.lit(1)).alias("orders_together"))
         .where(F.col("orders_together") >= min_orders)
     )
-    ia = bounded_broadcast(item_orders.select(F.col("product_id").alias("product_a"), F.col("orders").alias("_na")))
-    ib = bounded_broadcast(item_orders.select(F.col("product_id").alias("product_b"), F.col("orders").alias("_nb")))
+    ia = per_product(item_orders.select(F.col("product_id").alias("product_a"), F.col("orders").alias("_na")))
+    ib = per_product(item_orders.select(F.col("product_id").alias("product_b"), F.col("orders").alias("_nb")))
     joined = pairs.join(ia, "product_a").join(ib, "product_b")
     support = F.col("orders_together") / n_orders
     return joined.select(
