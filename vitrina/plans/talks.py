@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators.ordering import top_k_per_group
-from vitrina.operators.prepare import bounded_broadcast
 from vitrina.operators.quantiles import quantile_columns
 from vitrina.sources.tables import load_table, write_and_reload
 from vitrina.sources.workspace import join_path, run_folder
@@ -122,8 +121,8 @@ def tag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
         .agg(F.count(F.lit(1)).alias("together"))
     )
-    na = bounded_broadcast(per_tag.select(F.col("tag").alias("tag_a"), F.col("_n").alias("_na")))
-    nb = bounded_broadcast(per_tag.select(F.col("tag").alias("tag_b"), F.col("_n").alias("_nb")))
+    na = per_tag.select(F.col("tag").alias("tag_a"), F.col("_n").alias("_na"))
+    nb = per_tag.select(F.col("tag").alias("tag_b"), F.col("_n").alias("_nb"))
     joined = pairs.join(na, "tag_a").join(nb, "tag_b")
     return joined.select(
         "tag_a", "tag_b", "together",
@@ -170,7 +169,8 @@ def related_talks(spark: SparkSession, data_dir: str, k: int = 5, hot_tag_sets:
     by_match = [F.desc("similarity"), F.desc_nulls_last("_views"), F.asc("related_id")]
     set_tags = rows.select("tag_set").distinct().select("tag_set", F.explode("tag_set").alias("tag"))
     spread = set_tags.groupBy("tag").agg((F.count(F.lit(1)) > hot_tag_sets).alias("_hot"))
-    set_tags = set_tags.join(bounded_broadcast(spread), "tag")
+    # One row per tag: adaptive execution broadcasts it when small and splits a hot tag otherwise.
+    set_tags = set_tags.join(spread, "tag")
 
     rare = set_tags.where(~F.col("_hot")).select("tag_set", "tag")
     a, b = rare.alias("a"), rare.alias("b")
