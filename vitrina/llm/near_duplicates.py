@@ -7,8 +7,9 @@ that allows for registers that agree by chance turns most false ones away, and
 the rest are compared on their full sets.
 
 Documents with equal shingle sets are one class from the start.  Within a bucket
-of alike classes, each is first compared with the least one only; what that
-does not connect is then compared across the components found so far.
+of alike classes, each is first compared with the most typical one only, its
+hub.  What that does not connect is then compared across the components found
+so far, if the shingles by which two documents differ from the hub allow it.
 So a large group of copies costs a number of pairs in proportion to its size.
 """
 
@@ -138,6 +139,38 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity
     return both.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _around_hubs(alike: DataFrame) -> DataFrame:
+    """Each document with the ``hub`` of each of its buckets: the member that shares most buckets with most others."""
+    weight = alike.groupBy("id").agg(F.sum("n").alias("weight"))
+    hubs = alike.join(weight, "id").groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"))
+    return alike.join(hubs, "bucket").select("id", (-F.col("top.id")).alias("hub")).where("id <> hub").distinct()
+
+
+def _across(around: DataFrame, found: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs around one hub that no links connect yet but that may be alike.
+
+    Shingles that the hub lacks come first in a document's order, then those it
+    has.  Two documents that are alike share one of their first shingles, with
+    enough of both left after it.  So copies with different changes don't meet.
+    """
+    own = around.join(found.withColumnRenamed("node", "id"), "id", "left").select(
+        "hub", "id", F.coalesce("component", "id").alias("component"))
+    mixed = own.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    texts = own.join(mixed.select("hub"), "hub").join(sets, "id").join(
+        sets.select(F.col("id").alias("hub"), F.col("shingles").alias("common")), "hub")
+    ordered = F.concat(F.sort_array(F.array_except("shingles", "common")), F.sort_array(F.array_intersect("shingles", "common")))
+    n, percent = F.size("shingles"), round(similarity * 100)
+    first = texts.select(
+        "hub", "id", "component", n.alias("n"),
+        F.posexplode(F.slice(ordered, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)).alias("place", "shingle"),
+    ).select("hub", "shingle", "id", "component", "n", (F.col("n") - F.col("place")).alias("rest"))
+    other = first.select("hub", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "rest")])
+    return first.join(other, ["hub", "shingle"]).where(
+        (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
+        & (F.least("rest", "rest_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
+    ).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
     """Per document: ``n_shingles`` and ``component``, the least id among all documents it is linked with, directly or not.
 
@@ -157,24 +190,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     )
     bands = F.array(*[F.xxhash64(F.lit(k), F.slice("registers", k * BAND + 1, BAND)) for k in range(REGISTERS // BAND)])
     members = classes.select("id", F.explode(bands).alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most")
-    alike = staged(members.join(shared.select("bucket", "least"), "bucket"), "sketch-buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    alike = staged(members.join(shared, "bucket"), "sketch-buckets")
+    around = staged(_around_hubs(alike), "sketch-hubs")
     wanted = alike.select("id").distinct()
     sets = staged(
         docs.join(wanted, docs["doc_id"] == wanted["id"]).select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles array<long>"),
         "shingle-sets",
     )
-    first = alike.where("id <> least").select(F.col("least").alias("a"), F.col("id").alias("b")).distinct()
-    links = staged(_confirmed(first, classes, sets, similarity), "near-links")
+    links = staged(_confirmed(around.select(F.col("hub").alias("a"), F.col("id").alias("b")), classes, sets, similarity), "near-links")
     found = components(links)
-    own = alike.join(found.withColumnRenamed("node", "id"), "id", "left").select(
-        "bucket", "least", "id", F.coalesce("component", "id").alias("component"))
-    mixed = own.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = own.join(mixed.select("bucket"), "bucket").where("id <> least")
-    across = left.select("bucket", F.col("id").alias("a"), F.col("component").alias("c")).join(
-        left.select("bucket", F.col("id").alias("b"), F.col("component").alias("d")), "bucket"
-    ).where("c <> d and a < b").select("a", "b").distinct()
-    more = staged(_confirmed(across, classes, sets, similarity), "near-links")
+    more = staged(_confirmed(_across(around, found, sets, similarity), classes, sets, similarity), "near-links")
     if not more.isEmpty():
         found = components(links.union(more))
     linked = classes.join(found.withColumnRenamed("node", "id"), "id").select("key", "key2", F.col("n").alias("n_shingles"), "component")
