@@ -157,6 +157,19 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.mapInArrow(score, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that score at least 0.5, with all their columns."""
+    sent = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    text = docs.columns.index("text")
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(text)):
+                yield batch.slice(block.first, len(block.starts)).filter(pa.array(sent.value.score(*block[1:]) >= 0.5))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, and whether its label was held out from fitting."""
     scored = quality_scores(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "labels"))
