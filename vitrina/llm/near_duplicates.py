@@ -33,6 +33,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: An estimate this far below the threshold (five standard deviations) still leads to a full comparison.
 MARGIN = 0.18
+#: Size of the filter that finds texts for a full comparison: 8 MB.
+FILTER_BITS = 1 << 26
 
 _BUCKET_SHIFT = np.uint64(57)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -139,6 +141,20 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity
     return both.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
+def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ids are wanted and a few more, so that fewer texts are shuffled to find those that are.
+
+    Hashes of the wanted ids mark bits in ``FILTER_BITS / 32768`` rows of 4 KB each, however many ids there are.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
+    marks = wanted.select(slot("id").alias("slot")).groupBy(F.expr("slot div 32768").alias("part")).agg(
+        F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    place = F.col("slot") % 32768
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.withColumn("slot", slot("doc_id")).withColumn("part", F.expr("slot div 32768")).join(F.broadcast(marks), "part").where(
+        byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0).select("doc_id", "text")
+
+
 def _around_hubs(alike: DataFrame) -> DataFrame:
     """Each document with the ``hub`` of each of its buckets: the member that shares most buckets with most others."""
     weight = alike.groupBy("id").agg(F.sum("n").alias("weight"))
@@ -194,10 +210,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     alike = staged(members.join(shared, "bucket"), "sketch-buckets")
     around = staged(_around_hubs(alike), "sketch-hubs")
     wanted = alike.select("id").distinct()
-    sets = staged(
-        docs.join(wanted, docs["doc_id"] == wanted["id"]).select("id", "text").mapInArrow(_sets(shingle_words), "id long, shingles array<long>"),
-        "shingle-sets",
-    )
+    texts = _likely_among(docs, wanted).join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
+    sets = staged(texts.mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "shingle-sets")
     links = staged(_confirmed(around.select(F.col("hub").alias("a"), F.col("id").alias("b")), classes, sets, similarity), "near-links")
     found = components(links)
     more = staged(_confirmed(_across(around, found, sets, similarity), classes, sets, similarity), "near-links")
