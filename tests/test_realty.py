@@ -68,13 +68,28 @@ def test_approx_deciles_within_rank_bound(spark, sf001):
         assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
+def test_known_cross_source_duplicates(spark):
+    # Made-up adverts: one flat on three boards, one of them rounding the area; a neighbour; a flat on one board only.
+    spb = "Санкт-Петербург"
+    rows = [
+        (1, "a", spb, "Невский пр., 10", 2, 5, 45.4, 10_000_000), (2, "b", spb, " невский  ПР., 10 ", 2, 5, 45.0, 10_300_000),
+        (3, "c", spb, "Невский пр., 10", 2, 5, 45.4, 9_900_000), (4, "b", spb, "Невский пр., 10", 2, 5, 61.0, 14_000_000),
+        (5, "a", spb, "Невский пр., 10", 2, 6, 45.4, 10_000_000), (6, "a", spb, "Садовая ул., 3", 1, 2, 30.0, 5_000_000),
+        (7, "a", spb, "Садовая ул., 3", 1, 2, 30.0, 5_100_000), (8, "b", spb, None, 1, 2, 30.0, 5_000_000),
+        (9, "b", spb, "Садовая ул., 3", 1, 2, 30.0, 9_000_000),
+    ]
+    adverts = spark.createDataFrame(
+        rows, "advert_id long, source string, region string, address string, rooms int, floor int, area double, price long")
+    found = prop.same_flat_adverts(adverts).collect()
+    assert sorted((r["duplicate_group"], r["advert_id"], r["sources"]) for r in found) == [(1, 1, 3), (1, 2, 3), (1, 3, 3)]
+
+
 def test_cross_source_groups_are_consistent(spark, sf001):
     dups = prop.cross_source_duplicates(spark, sf001).toPandas()
+    assert len(dups) > 0 and dups["advert_id"].is_unique
     for _, g in dups.groupby("duplicate_group"):
         assert g["source"].nunique() >= 2
-        assert g[["region", "district", "rooms", "floor"]].nunique().max() == 1
-        assert (g["area"].round(0).nunique()) == 1
-    assert dups["listing_id"].is_unique or dups.groupby(["listing_id", "source"]).size().max() == 1
+        assert g[["region", "address", "rooms", "floor"]].nunique().max() == 1
 
 
 def test_price_model_accuracy(spark):

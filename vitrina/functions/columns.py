@@ -79,7 +79,7 @@ def whole_years_between(start: str | Column, end: Column) -> Column:
 
 def wilson_bounds(cases: str | Column, n: str | Column, z: float = 1.96) -> tuple[Column, Column]:
     """Wilson score interval of the proportion cases / n; NULL when n = 0."""
-    n_ = col(n).cast("double")
+    n_ = F.nullif(col(n).cast("double"), F.lit(0.0))
     p = ratio(cases, n)
     z2 = z * z
     centre = p + F.lit(z2) / (2 * n_)

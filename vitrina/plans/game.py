@@ -33,13 +33,16 @@ def player_rows(players: DataFrame) -> DataFrame:
     return players.dropDuplicates(list(PLAYER_KEY))
 
 
-def ingest(players: DataFrame, matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest(players: DataFrame, matches: DataFrame, freeze: bool = False) -> tuple[DataFrame, DataFrame]:
     """(joined player rows, player rows whose match is missing).
 
     Player rows are hash-partitioned by match id once: that partitioning
-    serves both the removal of copies and the join to matches.
+    serves both the removal of copies and the join to matches.  ``freeze``
+    stores the deduplicated rows, for jobs that write both outputs.
     """
     rows = player_rows(players.repartition("match_id"))
+    if freeze:
+        rows = cut_lineage(rows)
     info = matches.select("match_id", "start_time", "patch", "game_mode", "duration_s", "radiant_win")
     joined = rows.join(info, "match_id", "inner")
     is_radiant = F.col("player_slot") < RADIANT_SLOT_LIMIT
@@ -61,7 +64,7 @@ def match_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_folder(spark, "match_ingest")
     players = load_table(spark, data_dir, "match_players")
     matches = load_table(spark, data_dir, "matches")
-    joined, orphans = ingest(players, matches)
+    joined, orphans = ingest(players, matches, freeze=True)
     save_table(orphans.select(*PLAYER_KEY, "account_id", "hero_id"), join_path(out_dir, "missing_match"))
     table = joined.withColumn("match_date", F.to_date("start_time")).repartitionByRange("match_date", "match_id")
     return write_and_reload(table, join_path(out_dir, "players"), ["match_date"]).select(*INGEST_COLUMNS)

@@ -18,7 +18,7 @@ from vitrina.functions.columns import band, code_values, labelled_band, month_st
 from vitrina.operators.ordering import position_score, with_position
 from vitrina.operators.prepare import bounded_broadcast, share_of_total
 from vitrina.sources.tables import load_table, save_table, write_and_reload
-from vitrina.sources.workspace import join_path, run_folder
+from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 # Spellings of sex in the holder register, by code.
 SEX_CODES = {"M": ["m", "male", "м"], "F": ["f", "female", "ж"]}
@@ -62,15 +62,20 @@ def clean_holders(holders: DataFrame) -> DataFrame:
     )
 
 
-def clean_payments(payments: DataFrame, holders: DataFrame) -> CleanPayments:
-    """Settled payments, one per ``payment_id``; payments of unknown holders go to quarantine."""
+def clean_payments(payments: DataFrame, holders: DataFrame, freeze: bool = False) -> CleanPayments:
+    """Settled payments, one per ``payment_id``; payments of unknown holders go to quarantine.
+
+    ``freeze`` stores the checked payments, for jobs that write both outputs.
+    """
     settled = (
-        payments.dropDuplicates(["payment_id"])
-        .where((F.col("status") == "ok") & F.col("amount").isNotNull())
+        payments.where((F.col("status") == "ok") & F.col("amount").isNotNull())
+        .dropDuplicates(["payment_id"])
         .select(*PAYMENT_COLUMNS)
     )
     known = holders.select("holder_id", F.lit(True).alias("_known"))
     checked = settled.join(bounded_broadcast(known), "holder_id", "left")
+    if freeze:
+        checked = cut_lineage(checked)
     valid = checked.where(F.col("_known").isNotNull()).select(*PAYMENT_COLUMNS)
     quarantine = checked.where(F.col("_known").isNull()).select(
         *PAYMENT_COLUMNS, F.lit("unknown_holder").alias("reason")
@@ -113,7 +118,7 @@ def payments_clean(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = out_dir or run_folder(spark, "payments_clean")
     raw = load_table(spark, data_dir, "premium_payments")
     holders = load_table(spark, data_dir, "policyholders", ["holder_id"])
-    clean = clean_payments(raw, holders)
+    clean = clean_payments(raw, holders, freeze=True)
     save_table(clean.quarantine, join_path(out_dir, "quarantine"))
     table = clean.valid.withColumn("paid_month", month_start("paid_at")).repartitionByRange("paid_month", "payment_id")
     return write_and_reload(table, join_path(out_dir, "payments"), ["paid_month"]).select(*PAYMENT_COLUMNS)
@@ -124,7 +129,7 @@ def insurance_income_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     out_dir = out_dir or run_folder(spark, "insurance_income_refresh")
     raw = load_table(spark, data_dir, "premium_payments")
     holders = clean_holders(load_table(spark, data_dir, "policyholders"))
-    clean = clean_payments(raw, holders)
+    clean = clean_payments(raw, holders, freeze=True)
     save_table(clean.quarantine, join_path(out_dir, "quarantine"))
     per_holder = clean.valid.groupBy(F.year("paid_at").alias("year"), "holder_id", "product_line").agg(
         F.sum("amount").alias("income")

@@ -10,6 +10,7 @@ holding most listings is never one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from vitrina.operators.prepare import latest_by_key
 from vitrina.operators.quantiles import approx_quantiles, exact_quantiles, melted_quantile_columns, quantile_columns
 from vitrina.sources.tables import load_table, save_table, write_and_reload
 from vitrina.sources.keyed import KeyedTable
-from vitrina.sources.workspace import join_path, run_folder
+from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 CITY, OBLAST = "Санкт-Петербург", "Ленинградская область"
 SNAPSHOT_KEY = ("listing_id", "scraped_at")
@@ -74,8 +75,11 @@ def normalize_district(c: str | Column) -> Column:
     return F.lower(F.regexp_replace(F.trim(d), " р-н$", ""))
 
 
-def parse_listings(raw: DataFrame) -> ParsedListings:
-    """Deduplicated, parsed snapshots and a quarantine of unparseable ones with a reason."""
+def parse_listings(raw: DataFrame, freeze: bool = False) -> ParsedListings:
+    """Deduplicated, parsed snapshots and a quarantine of unparseable ones with a reason.
+
+    ``freeze`` stores the checked rows, for jobs that write both outputs.
+    """
     rows = raw.dropDuplicates(list(SNAPSHOT_KEY)).select(
         "listing_id", "scraped_at", "source", "region", normalize_district("district").alias("district"),
         "market", "rooms", "floor", "floors_total", "build_year", "price_text", "area_text",
@@ -86,6 +90,8 @@ def parse_listings(raw: DataFrame) -> ParsedListings:
         .when(F.coalesce(F.col("area") <= 0, F.lit(True)), "bad_area")
     )
     checked = rows.withColumn("_reason", reason)
+    if freeze:
+        checked = cut_lineage(checked)
     snapshots = checked.where(F.col("_reason").isNull()).withColumn(
         "unit_price", F.col("price") / F.col("area")
     ).select(*SNAPSHOT_COLUMNS)
@@ -137,7 +143,7 @@ def current_listings_table(spark: SparkSession, root: str) -> KeyedTable:
 def listings_parse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse scraped snapshots; quarantine the unparseable; write snapshots by scrape month."""
     out_dir = out_dir or run_folder(spark, "listings_parse")
-    parsed = parse_listings(load_table(spark, data_dir, "property_listings"))
+    parsed = parse_listings(load_table(spark, data_dir, "property_listings"), freeze=True)
     save_table(parsed.quarantine, join_path(out_dir, "quarantine"))
     table = parsed.snapshots.withColumn("scrape_month", month_start("scraped_at"))
     table = table.repartitionByRange("scrape_month", "listing_id")
@@ -267,32 +273,38 @@ def unit_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
     )
 
 
-def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flats advertised by several sources under different listing ids.
+def same_flat_adverts(adverts: DataFrame, area_gap: float = 0.5, price_gap: float = 0.15) -> DataFrame:
+    """Adverts of flats that at least two sources advertise, with the group each belongs to.
 
-    Two current listings are taken for the same flat when they agree on
-    region, district, market, rooms, floor, building height and build year and
-    their areas round to the same square metre.  Each such group with at least
-    two sources gets an id (its smallest listing id); the job returns one row
-    per listing in those groups, never the pairs, so a large group stays linear.
+    Adverts of one address, region, floor and number of rooms are ordered by
+    area, and those whose neighbours differ by at most ``area_gap`` (some boards
+    round to whole metres) stay together; these are split in the same way where
+    prices differ by more than the share ``price_gap``.  Adverts that lack one of
+    these values match nothing.
     """
-    rows = latest(spark, data_dir)
-    sources = snapshots(spark, data_dir).select("listing_id", "source").distinct()
-    keyed = rows.join(sources, "listing_id").withColumn("area_m2", F.round("area", 0).cast("long"))
-    key = ["region", "district", "market", "rooms", "floor", "floors_total", "build_year", "area_m2"]
-    complete = F.lit(True)
-    for k in key:
-        complete = complete & F.col(k).isNotNull()
-    keyed = keyed.where(complete)
-    groups = keyed.groupBy(*key).agg(
-        F.min("listing_id").alias("duplicate_group"),
-        F.count_distinct("source").alias("sources"),
-        F.count_distinct("listing_id").alias("listings"),
-    ).where((F.col("sources") >= 2) & (F.col("listings") >= 2))
-    return keyed.join(groups, key).select(
-        "duplicate_group", "listing_id", "source", "region", "district", "rooms", "floor", "area", "price",
-        "sources", "listings",
-    )
+    place = ["region", "address", "floor", "rooms"]
+    known = adverts.where("coalesce(price, 0) > 0 and area is not null").select(
+        "advert_id", "source", "region", F.lower(F.trim(F.regexp_replace("address", r"\s+", " "))).alias("address"),
+        "rooms", "floor", "area", "price").dropna(subset=place)
+
+    def split(df: DataFrame, by: list[str], value: str, apart: Callable[[Column], Column], name: str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(value, "advert_id")
+        new = df.withColumn("_new", F.coalesce(apart(F.lag(value).over(order)), F.lit(False)).cast("int"))
+        return new.withColumn(name, F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
+
+    alike = split(known, place, "area", lambda before: F.col("area") - before > area_gap, "_area_group")
+    alike = split(alike, [*place, "_area_group"], "price", lambda before: F.col("price") > before * (1 + price_gap), "_price_group")
+    key = [*place, "_area_group", "_price_group"]
+    groups = alike.groupBy(*key).agg(
+        F.min("advert_id").alias("duplicate_group"), F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("adverts"),
+    ).where("sources >= 2")
+    return alike.join(groups, key).select(
+        "duplicate_group", "advert_id", "source", "region", "address", "rooms", "floor", "area", "price", "sources", "adverts")
+
+
+def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flats that several sources advertise under different ids: one row per advert, never the pairs."""
+    return same_flat_adverts(load_table(spark, data_dir, "flat_adverts"))
 
 
 # ---------------------------------------------------------------- model
@@ -319,6 +331,8 @@ def listing_price_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5
         *[F.col(c).isNull().cast("double").alias(f"{c}_missing") for c in numeric],
         *[F.coalesce(F.col(c), F.lit("unknown")).alias(f"{c}_str") for c in categorical],
     )
+    # Every category needs a bin of its own.
+    levels = max(data.agg(*[F.count_distinct(f"{c}_str") for c in categorical]).first())
     stages = [
         Imputer(inputCols=numeric, outputCols=[f"{c}_imp" for c in numeric], strategy="median"),
         StringIndexer(inputCols=[f"{c}_str" for c in categorical], outputCols=[f"{c}_idx" for c in categorical], handleInvalid="keep"),
@@ -326,7 +340,7 @@ def listing_price_model(spark: SparkSession, data_dir: str, holdout_mod: int = 5
             inputCols=[f"{c}_imp" for c in numeric] + [f"{c}_missing" for c in numeric] + [f"{c}_idx" for c in categorical],
             outputCol="features",
         ),
-        GBTRegressor(labelCol="label", maxIter=120, maxDepth=5, stepSize=0.1, maxBins=128, seed=11),
+        GBTRegressor(labelCol="label", maxIter=120, maxDepth=5, stepSize=0.1, maxBins=max(128, levels + 2), seed=11),
     ]
     held_out = F.col("listing_id") % holdout_mod == 0
     train = data.where(~held_out).withColumn("label", F.log(F.col("price").cast("double")))

@@ -14,6 +14,7 @@ business, so facts are aggregated before they meet the buyer table.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,7 +33,7 @@ from vitrina.operators.prepare import (
     share_within,
 )
 from vitrina.sources.tables import load_table, save_table, write_and_reload
-from vitrina.sources.workspace import join_path, run_folder
+from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 # Order line statuses known to the sales system.
 LINE_STATUSES = ("placed", "shipped", "delivered", "cancelled", "returned")
@@ -57,10 +58,24 @@ def current_versions(lines: DataFrame) -> DataFrame:
     return latest.withColumn("status", norm_text("status"))
 
 
-def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=()) -> CleanLines:
+def load_days(raw: DataFrame) -> list[tuple[dt.date, str]]:
+    """Calendar days of loading, oldest first, each with an id that changes when more of its rows arrive."""
+    days = raw.groupBy(F.to_date("ingested_at").alias("d")).agg(F.count(F.lit(1)).alias("n")).orderBy("d")
+    return [(r["d"], f"{r['d']}:{r['n']}") for r in days.collect()]
+
+
+def loaded_on(raw: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The rows loaded on the given days; the range of days reaches the scan."""
+    since, until = min(days), max(days) + dt.timedelta(days=1)
+    at = F.col("ingested_at")
+    return raw.where((at >= F.lit(str(since)).cast("timestamp_ntz")) & (at < F.lit(str(until)).cast("timestamp_ntz")) & F.to_date(at).isin(days))
+
+
+def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=(), freeze: bool = False) -> CleanLines:
     """Split the current versions of raw lines into valid lines and a quarantine with a reason.
 
     ``product_columns`` names catalogue attributes to carry along on valid lines.
+    ``freeze`` stores the checked lines, for jobs that write both outputs.
     """
     catalogue = products.select("product_id", *product_columns, F.lit(True).alias("_in_catalogue"))
     current = current_versions(lines.select(*LINE_COLUMNS)).join(
@@ -75,6 +90,8 @@ def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=())
         .when(~F.col("status").isin(*LINE_STATUSES) | F.col("status").isNull(), "unknown_status")
     )
     checked = current.withColumn("_reason", reason)
+    if freeze:
+        checked = cut_lineage(checked)
     valid = checked.where(F.col("_reason").isNull()).select(*LINE_COLUMNS, *product_columns)
     quarantine = checked.where(F.col("_reason").isNotNull()).select(
         "order_id", "line_no", "ingested_at", F.col("_reason").alias("reason")
@@ -110,7 +127,7 @@ def tube_lines_clean(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     out_dir = out_dir or run_folder(spark, "tube_lines_clean")
     lines, products = _raw(spark, data_dir)
-    clean = clean_order_lines(lines, products)
+    clean = clean_order_lines(lines, products, freeze=True)
     save_table(clean.quarantine, join_path(out_dir, "quarantine"))
     table = clean.valid.withColumn("order_month", month_start("ordered_at"))
     table = table.repartitionByRange("order_month", "order_id", "line_no")
@@ -181,12 +198,11 @@ def sales_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(month_start("ordered_at").alias("month"))
         .agg(F.sum("amount").alias("revenue"))
     )
-    span = monthly.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias("month"))
-    filled = months.join(monthly, "month", "left").withColumn(
-        "revenue", F.coalesce("revenue", F.lit(0).cast("decimal(26,2)"))
-    )
     w = Window.orderBy("month")
+    last = F.coalesce(F.add_months(F.lead("month").over(w), -1), F.col("month"))
+    spans = monthly.where(F.col("month").isNotNull()).withColumn("_last", last)
+    filled = spans.select(F.posexplode(F.sequence("month", "_last", F.expr("interval 1 month"))).alias("_gap", "month"), "revenue").select(
+        "month", F.when(F.col("_gap") == 0, F.col("revenue")).otherwise(F.lit(0).cast("decimal(26,2)")).alias("revenue"))
     return filled.select(
         "month",
         "revenue",
@@ -206,7 +222,7 @@ def product_abc(spark: SparkSession, data_dir: str, cuts=(0.8, 0.95)) -> DataFra
     order = [F.desc("revenue"), F.asc("product_id")]
     ranked = with_position(revenue, order, "rank")
     ranked = with_running_sum(ranked, order, "revenue", "_through")
-    total = revenue.select(F.sum("revenue")).scalar()
+    total = ranked.select(F.sum("revenue")).scalar()
     before = F.try_divide((F.col("_through") - F.col("revenue")).cast("double"), total.cast("double"))
     cls = F.when(before < cuts[0], "A").when(before < cuts[1], "B").otherwise("C")
     return ranked.select(
@@ -383,7 +399,7 @@ def tube_sales_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines, products = _raw(spark, data_dir)
     buyers = load_table(spark, data_dir, "lab_buyers")
     check_unique(products.select("product_id"), ["product_id"])
-    clean = clean_order_lines(lines, products, ("category",))
+    clean = clean_order_lines(lines, products, ("category",), freeze=True)
     save_table(clean.quarantine, join_path(out_dir, "quarantine"))
     sold = clean.valid.where(F.col("status") != "cancelled")
     regions = buyers.select("buyer_id", F.trim("region").alias("region"))
@@ -420,7 +436,8 @@ def tube_lines_merge(
     Daily batches are merged oldest first, ``batches_per_merge`` load days per
     table version.  The table is hash-bucketed by line key, so a merge
     rewrites only the buckets its lines fall into.  Load days already merged
-    are skipped, so a re-run changes nothing.
+    are skipped, so a re-run changes nothing; a day that has got more rows since
+    is merged again.
     """
     from vitrina.sources.keyed import KeyedTable
     from vitrina.sources.tables import RAW_SCHEMAS
@@ -428,13 +445,10 @@ def tube_lines_merge(
     raw = load_table(spark, data_dir, "tube_order_lines")
     table = KeyedTable(spark, out_dir or run_folder(spark, "tube_lines_merge"), LINE_KEY, RAW_SCHEMAS["tube_order_lines"])
     done = table.committed_batches()
-    # One row per calendar day of loading: small, collected to plan the merges.
-    days = [r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in days if str(d) not in done]
+    pending = [(d, batch) for d, batch in load_days(raw) if batch not in done]
     for start in range(0, len(pending), batches_per_merge):
         group = pending[start:start + batches_per_merge]
-        batch = raw.where(F.to_date("ingested_at").isin(group))
-        table.merge(batch, merge_current_lines, [str(d) for d in group])
+        table.merge(loaded_on(raw, [d for d, _ in group]), merge_current_lines, [batch for _, batch in group])
     result = table.current()
     if result is None:
         return raw.limit(0)

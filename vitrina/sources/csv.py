@@ -23,7 +23,6 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
 }
 PLAIN_DECIMAL = "^-?[0-9]+([.][0-9]+)?$"
 
@@ -33,17 +32,21 @@ def _number(text, decimal: str):
     return value
 
 
-def load_csv(spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",", decimal: str = ".") -> DataFrame:
+def load_csv(
+    spark: SparkSession, path: str, schema: str | T.StructType, sep: str = ",", decimal: str = ".", multi_line: bool = False
+) -> DataFrame:
     """Read CSV at ``path`` into ``schema``, accepting ``decimal`` as the decimal mark.
 
     Every data row is kept.  Numeric fields must be plain decimal numbers
     (after the decimal mark is turned into a point); a non-empty field that
     does not convert to its type becomes NULL, and the row gets
-    ``malformed`` true.  Empty fields are NULL and not malformed.
+    ``malformed`` true.  Empty fields are NULL and not malformed.  Large files
+    are read by many tasks; ``multi_line`` accepts line breaks within quoted
+    fields instead, and then each file is read by one.
     """
     target = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in target.fields])
-    raw = spark.read.options(**CSV_OPTIONS).option("sep", sep).schema(text_schema).csv(path)
+    raw = spark.read.options(**CSV_OPTIONS).option("sep", sep).option("multiLine", multi_line).schema(text_schema).csv(path)
     columns, failures = [], []
     for field in target.fields:
         text = F.col(field.name)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from vitrina.sources.workspace import join_path
+from vitrina.sources.workspace import cut_lineage, join_path
 
 _LOG_SCHEMA = "version long, bucket int, path string, batch string"
 _BUCKET = "_bucket"
@@ -57,6 +57,11 @@ class KeyedTable:
         v = log.agg(F.max("version")).first()[0]
         return -1 if v is None else v
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a version contains the batch with this id."""
+        log = self._log()
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
+
     def committed_batches(self) -> set[str]:
         log = self._log()
         if log is None:
@@ -81,7 +86,7 @@ class KeyedTable:
         ``combine`` must return every row of the touched buckets, e.g. the
         latest version per key of both inputs.
         """
-        staged = batch.withColumn(_BUCKET, self.bucket_of())
+        staged = cut_lineage(batch.withColumn(_BUCKET, self.bucket_of()))
         touched = sorted(r[0] for r in staged.select(_BUCKET).distinct().collect())
         paths = self.bucket_paths()
         current = self._read(paths[b] for b in touched if b in paths)

@@ -75,18 +75,17 @@ def load_table(
     """Read table ``name`` from ``directory``, optionally only ``columns`` in that order.
 
     Known raw tables are read with their declared schema.  Asking for a column
-    the table lacks raises ``ValueError`` before any data is read.
+    that the stored files lack, or one that they should have by the declared
+    schema if no columns are named, raises ``ValueError`` before any data is read.
     """
-    reader = spark.read
+    path = table_path(directory, name)
+    df = stored = spark.read.parquet(path)
     if name in RAW_SCHEMAS:
-        reader = reader.schema(RAW_SCHEMAS[name])
-    df = reader.parquet(table_path(directory, name))
-    if columns is None:
-        return df
-    missing = [c for c in columns if c not in df.columns]
+        df = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    missing = [c for c in columns or df.columns if c not in stored.columns]
     if missing:
         raise ValueError(f"table {name} has no column(s) {', '.join(missing)}")
-    return df.select(*columns)
+    return df if columns is None else df.select(*columns)
 
 
 def save_table(

@@ -48,6 +48,11 @@ class VersionedTable:
         head = self._head()
         return -1 if head is None else head["version"]
 
+    def has_batch(self, batch: str) -> bool:
+        """Whether a version contains the batch with this id."""
+        log = self._log()
+        return log is not None and not log.where(F.col("batch") == batch).isEmpty()
+
     def committed_batches(self) -> set[str]:
         """Ids of every batch merged so far (one small row per batch)."""
         log = self._log()

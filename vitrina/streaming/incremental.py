@@ -7,11 +7,14 @@ the replaced versions and of the new ones), recomputes only those days from
 the valid current lines and replaces them in the daily table.  Current lines
 and the daily table are committed together as one version that records the
 load days it contains, so a stop at any point leaves either the old or the new
-state, and a restart continues with the first load day not yet recorded.
+state, and a restart continues with the first load day not yet recorded.  A
+load day is recorded with its number of rows: if more arrive, it is merged again.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +36,10 @@ def daily_sales(valid_lines: DataFrame) -> DataFrame:
 
 
 def advance(
-    spark: SparkSession, raw: DataFrame, products: DataFrame, table: VersionedTable, load_days: list
+    spark: SparkSession, raw: DataFrame, products: DataFrame, table: VersionedTable, load_days: list[tuple[dt.date, str]]
 ) -> None:
     """Merge the lines loaded on ``load_days`` and replace the order days they change."""
-    batch = raw.where(F.to_date("ingested_at").isin(load_days))
+    batch = tubes.loaded_on(raw, [d for d, _ in load_days])
     current = table.current("lines", RAW_SCHEMAS["tube_order_lines"])
     keys = batch.select(*tubes.LINE_KEY).distinct()
     merged = tubes.merge_current_lines(current, batch)
@@ -50,7 +53,7 @@ def advance(
     daily = table.current("daily", DAILY_SCHEMA)
     if daily is not None:
         fresh = daily.join(touched_days, "order_day", "left_anti").unionByName(fresh)
-    table.commit({"lines": merged, "daily": fresh}, [str(d) for d in load_days])
+    table.commit({"lines": merged, "daily": fresh}, [batch_id for _, batch_id in load_days])
 
 
 def run_daily_sales(
@@ -65,9 +68,7 @@ def run_daily_sales(
     products = load_table(spark, data_dir, "tube_products")
     table = VersionedTable(spark, table_dir)
     done = table.committed_batches()
-    # One row per calendar day of loading: small, collected to plan the steps.
-    days = [r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
-    pending = [d for d in days if str(d) not in done]
+    pending = [(d, batch_id) for d, batch_id in tubes.load_days(raw) if batch_id not in done]
     steps = 0
     for start in range(0, len(pending), days_per_step):
         if max_steps is not None and steps >= max_steps:

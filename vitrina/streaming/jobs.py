@@ -60,7 +60,7 @@ def _committing(table: VersionedTable, build):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
-        if tag in table.committed_batches():
+        if table.has_batch(tag):
             return
         table.commit(build(batch, table), [tag])
 
@@ -82,7 +82,7 @@ def _upserting(table: KeyedTable):
     """foreachBatch handler for update-mode aggregates: upsert changed rows, skip replayed batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) not in table.committed_batches():
+        if not table.has_batch(str(batch_id)):
             table.merge(batch, replace_rows(table.keys), [str(batch_id)])
 
     return handle
@@ -181,7 +181,7 @@ def listings_stream_latest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = str(batch_id)
-        if tag in table.committed_batches():
+        if table.has_batch(tag):
             return
         parsed = realty.parse_listings(batch)
         # Each attempt writes to a new folder; an attempt replayed after a
@@ -193,7 +193,7 @@ def listings_stream_latest(
         fresh.write.partitionBy("bucket").parquet(join_path(store, f"batch={batch_id}", attempt))
         touched = fresh.select("listing_id", "bucket").distinct()
         buckets = [r[0] for r in touched.select("bucket").distinct().collect()]
-        stored = spark.read.parquet(store).where(F.col("bucket").isin(buckets))
+        stored = spark.read.schema(fresh.schema).parquet(store).where(F.col("bucket").isin(buckets))
         snaps = stored.join(touched.select("listing_id"), "listing_id", "left_semi").dropDuplicates(
             list(realty.SNAPSHOT_KEY)
         )
@@ -224,7 +224,7 @@ def tube_lines_stream_upsert(
     table = KeyedTable(spark, table_dir, tubes.LINE_KEY, LINES_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) not in table.committed_batches():
+        if not table.has_batch(str(batch_id)):
             table.merge(batch, tubes.merge_current_lines, [str(batch_id)])
 
     writer = read_stream(spark, source_dir, "tube_order_lines").writeStream.foreachBatch(handle)
