@@ -11,6 +11,7 @@ from tests.support import assert_same_rows, duck
 from vitrina.plans import cardio, game
 
 CASES = [
+    (game.hero_item_win_rate, game.HERO_ITEMS_SQL),
     (game.match_ingest, game.MATCH_INGEST_SQL),
     (game.match_validation, game.MATCH_VALIDATION_SQL),
     (game.player_activity_daily, game.ACTIVITY_SQL),

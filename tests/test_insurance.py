@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, duck
 from vitrina.plans import insurance as ins
 
 CASES = [
+    (ins.policy_renewals, ins.RENEWALS_SQL),
     (ins.policyholders_clean, ins.HOLDERS_SQL),
     (ins.payments_clean, ins.PAYMENTS_SQL),
     (ins.insurance_income_refresh, ins.YEARLY_INCOME_SQL),

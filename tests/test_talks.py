@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, duck
 from vitrina.plans import talks
 
 CASES = [
+    (talks.talk_keywords, talks.KEYWORDS_SQL),
     (talks.talks_load, talks.LOADED_SQL),
     (talks.event_summary, talks.EVENT_SUMMARY_SQL),
     (talks.top_talks_per_event, talks.TOP_TALKS_SQL),

@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, duck
 from vitrina.plans import tubes
 
 CASES = [
+    (tubes.sales_month_close, tubes.MONTH_CLOSE_SQL),
     (tubes.tube_lines_clean, tubes.CLEAN_LINES_SQL),
     (tubes.load_table_columns, tubes.LINE_COLUMNS_SQL),
     (tubes.enrich_lines_with_products, tubes.LINES_WITH_PRODUCTS_SQL),

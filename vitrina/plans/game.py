@@ -124,6 +124,17 @@ def hero_rates(rows: DataFrame) -> DataFrame:
     return rates.select("hero_id", "picks", F.try_divide(F.col("picks").cast("double"), total).alias("pick_share"), "wins", "win_rate")
 
 
+def hero_item_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hero's win rate with and without each item it has been seen with."""
+    rows = ingested(spark, data_dir).where(F.col("won").isNotNull()).select("hero_id", "won", "items")
+    heroes = rows.groupBy("hero_id").agg(F.count(F.lit(1)).alias("_games"), F.count_if("won").alias("_wins"))
+    held = rows.select("hero_id", "won", F.explode(F.array_distinct(F.array_compact("items"))).alias("item_id"))
+    pairs = held.groupBy("hero_id", "item_id").agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
+    rates = pairs.join(heroes, "hero_id").withColumn("win_rate", ratio("wins", "games")).withColumn(
+        "win_rate_without", ratio(F.col("_wins") - F.col("wins"), F.col("_games") - F.col("games")))
+    return rates.select("hero_id", "item_id", "games", "wins", "win_rate", "win_rate_without", (F.col("win_rate") - F.col("win_rate_without")).alias("difference"))
+
+
 def hero_win_rate_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hero's picks and win rate per patch against its rate over all patches."""
     rows = ingested(spark, data_dir)
@@ -451,3 +462,13 @@ SELECT account_id, min(start_time) AS session_start, max(end_time) AS session_en
        count(*) FILTER (WHERE won) AS wins
 FROM flagged GROUP BY account_id, session
 """
+
+HERO_ITEMS_SQL = INGEST_SQL + """,
+rows AS (SELECT row_number() OVER () AS id, hero_id, won, items FROM ingested WHERE won IS NOT NULL),
+held AS (SELECT DISTINCT id, hero_id, won, unnest(items) AS item_id FROM rows),
+heroes AS (SELECT hero_id, count(*) AS g, count(*) FILTER (WHERE won) AS w FROM rows GROUP BY hero_id),
+pairs AS (SELECT hero_id, item_id, count(*) AS games, count(*) FILTER (WHERE won) AS wins FROM held WHERE item_id IS NOT NULL GROUP BY ALL)
+SELECT hero_id, item_id, games, wins, wins / games AS win_rate, (w - wins) / nullif(g - games, 0) AS win_rate_without,
+       wins / games - (w - wins) / nullif(g - games, 0) AS difference
+FROM pairs JOIN heroes USING (hero_id)
+"""

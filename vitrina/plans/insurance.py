@@ -292,6 +292,22 @@ def product_line_cross_holding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def policy_renewals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product line and year: who holds it, and who is new to it, comes back or stays for the next year."""
+    held = _payments(spark, data_dir).where(F.col("kind").isin("premium", "installment")).select(
+        "product_line", "holder_id", F.year("paid_at").alias("year")).distinct()
+    latest_year = held.select(F.max("year")).scalar()
+    years = Window.partitionBy("product_line", "holder_id").orderBy("year")
+    told = held.withColumn("_before", F.lag("year").over(years)).withColumn("_next", F.lead("year").over(years))
+    counts = told.groupBy("product_line", "year").agg(
+        F.count(F.lit(1)).alias("holders"), F.count_if(F.col("_before").isNull()).alias("new_holders"),
+        F.count_if(F.col("_before") < F.col("year") - 1).alias("returned_holders"),
+        F.count_if(F.col("_next") == F.col("year") + 1).alias("_renewed"))
+    renewed = F.when(F.col("year") < latest_year, F.col("_renewed"))
+    return counts.select(
+        "product_line", "year", "holders", "new_holders", "returned_holders", renewed.alias("renewed_holders"), ratio(renewed, "holders").alias("renewal_rate"))
+
+
 def payer_lapse(spark: SparkSession, data_dir: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
     """Days since each holder's last premium and whether they lapsed (over a year)."""
     premiums = _payments(spark, data_dir).where(F.col("kind").isin("premium", "installment"))
@@ -469,3 +485,16 @@ SELECT method, date_trunc('month', paid_at)::DATE AS month, count(*) AS payments
 FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY payment_id) AS rn FROM premium_payments) WHERE rn = 1)
 GROUP BY 1, 2
 """
+
+RENEWALS_SQL = CLEAN_HOLDERS_SQL + """,
+held AS (SELECT DISTINCT product_line, holder_id, year(paid_at)::INT AS year FROM payments WHERE kind IN ('premium', 'installment')),
+told AS (SELECT h.*, EXISTS (FROM held e WHERE e.product_line = h.product_line AND e.holder_id = h.holder_id AND e.year < h.year) AS earlier,
+                EXISTS (FROM held e WHERE e.product_line = h.product_line AND e.holder_id = h.holder_id AND e.year = h.year - 1) AS previous,
+                EXISTS (FROM held e WHERE e.product_line = h.product_line AND e.holder_id = h.holder_id AND e.year = h.year + 1) AS following
+         FROM held h)
+SELECT product_line, year, count(*) AS holders, count(*) FILTER (WHERE NOT earlier) AS new_holders,
+       count(*) FILTER (WHERE earlier AND NOT previous) AS returned_holders,
+       CASE WHEN year < (SELECT max(year) FROM held) THEN count(*) FILTER (WHERE following) END AS renewed_holders,
+       CASE WHEN year < (SELECT max(year) FROM held) THEN count(*) FILTER (WHERE following) / count(*) END AS renewal_rate
+FROM told GROUP BY product_line, year
+"""

@@ -6,7 +6,7 @@ into a list of distinct, trimmed, lower-cased tags in their first order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.ordering import top_k_per_group
@@ -226,6 +226,18 @@ def related_talks(spark: SparkSession, data_dir: str, k: int = 5, hot_tag_sets:
     return ranked.select("talk_id", "rank", "related_id", "similarity")
 
 
+def talk_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` words of each talk's description that are frequent there and rare among all talks."""
+    raw = load_table(spark, data_dir, "talks", ["talk_id", "description"])
+    words = F.transform(F.regexp_extract_all("description", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), lambda w: F.lower(w))
+    counts = raw.select("talk_id", F.explode(words).alias("word")).groupBy("talk_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("talks_with_word"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("occurrences") * F.log(F.lit(raw.count()) / F.col("talks_with_word")))
+    order = Window.partitionBy("talk_id").orderBy(F.desc("score"), "word")
+    ranked = scored.where(F.col("score") > 0).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("talk_id", "rank", "word", "occurrences", "talks_with_word", "score")
+
+
 def views_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = talks(spark, data_dir).withColumn("year", F.year("recorded_on").cast("int"))
     both = F.col("views").isNotNull() & F.col("comments").isNotNull()
@@ -323,3 +335,12 @@ SELECT year(recorded_on)::INT AS year, count(*) AS talks, quantile_cont(views::D
        avg(languages) AS mean_languages
 FROM talks GROUP BY 1
 """
+
+KEYWORDS_SQL = r"""
+WITH words AS (SELECT talk_id, lower(unnest(regexp_extract_all(description, '[\p{L}\p{Nd}]+'))) AS word FROM talks),
+counts AS (SELECT talk_id, word, count(*) AS occurrences FROM words GROUP BY ALL),
+spread AS (SELECT word, count(*) AS talks_with_word FROM counts GROUP BY word),
+scored AS (SELECT *, occurrences * ln((SELECT count(*) FROM talks) / talks_with_word) AS score FROM counts JOIN spread USING (word)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY talk_id ORDER BY score DESC, word) AS rank FROM scored WHERE score > 0)
+SELECT talk_id, rank, word, occurrences, talks_with_word, score FROM ranked WHERE rank <= 5
+"""

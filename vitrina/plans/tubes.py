@@ -71,16 +71,10 @@ def loaded_on(raw: DataFrame, days: list[dt.date]) -> DataFrame:
     return raw.where((at >= F.lit(str(since)).cast("timestamp_ntz")) & (at < F.lit(str(until)).cast("timestamp_ntz")) & F.to_date(at).isin(days))
 
 
-def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=(), freeze: bool = False) -> CleanLines:
-    """Split the current versions of raw lines into valid lines and a quarantine with a reason.
-
-    ``product_columns`` names catalogue attributes to carry along on valid lines.
-    ``freeze`` stores the checked lines, for jobs that write both outputs.
-    """
+def with_reason(lines: DataFrame, products: DataFrame, product_columns=()) -> DataFrame:
+    """``lines`` with ``_reason``, why a line is invalid (null for valid ones), and catalogue attributes."""
     catalogue = products.select("product_id", *product_columns, F.lit(True).alias("_in_catalogue"))
-    current = current_versions(lines.select(*LINE_COLUMNS)).join(
-        bounded_broadcast(catalogue), "product_id", "left"
-    )
+    current = lines.join(bounded_broadcast(catalogue), "product_id", "left")
     reason = (
         F.when(F.col("buyer_id").isNull(), "missing_buyer")
         .when(F.col("product_id").isNull(), "missing_product")
@@ -89,7 +83,16 @@ def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=(),
         .when(F.col("qty") == 0, "zero_qty")
         .when(~F.col("status").isin(*LINE_STATUSES) | F.col("status").isNull(), "unknown_status")
     )
-    checked = current.withColumn("_reason", reason)
+    return current.withColumn("_reason", reason)
+
+
+def clean_order_lines(lines: DataFrame, products: DataFrame, product_columns=(), freeze: bool = False) -> CleanLines:
+    """Split the current versions of raw lines into valid lines and a quarantine with a reason.
+
+    ``product_columns`` names catalogue attributes to carry along on valid lines.
+    ``freeze`` stores the checked lines, for jobs that write both outputs.
+    """
+    checked = with_reason(current_versions(lines.select(*LINE_COLUMNS)), products, product_columns)
     if freeze:
         checked = cut_lineage(checked)
     valid = checked.where(F.col("_reason").isNull()).select(*LINE_COLUMNS, *product_columns)
@@ -415,6 +418,38 @@ def sales_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_sales(lines, ["month", "channel"]).withColumnRenamed("n_orders", "orders")
 
 
+def month_close(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue of each order month as known when it closed and as known now, and what lies between.
+
+    A month closes when it ends.  A version of a line counted then if it was
+    loaded before the close and the next version was not.
+    """
+    versions = lines.select(*LINE_COLUMNS).withColumn("status", norm_text("status")).dropDuplicates([*LINE_KEY, "ingested_at"])
+    following = F.lead("ingested_at").over(Window.partitionBy(*LINE_KEY).orderBy("ingested_at"))
+    month = month_start("ordered_at")
+    close = F.add_months(month, 1).cast("timestamp_ntz")
+    told = versions.withColumn("_next", following).select("*", month.alias("month"), close.alias("_close"))
+    told = told.withColumn("_closed", (F.col("ingested_at") < F.col("_close")) & F.coalesce(F.col("_next") >= F.col("_close"), F.lit(True)))
+    told = told.withColumn("_current", F.col("_next").isNull()).where("_closed or _current")
+    valid = with_reason(told, products).where(F.col("_reason").isNull() & (F.col("status") != "cancelled"))
+    amount = F.coalesce("amount", F.lit(0).cast("decimal(16,2)"))
+    each = valid.groupBy(*LINE_KEY, "month").agg(
+        F.max(F.when(F.col("_closed"), amount)).alias("closed"), F.max(F.when(F.col("_current"), amount)).alias("current"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(26,2)")
+    return each.groupBy("month").agg(
+        total("closed").alias("closed_revenue"),
+        total(F.when(F.col("closed").isNull(), F.col("current"))).alias("late_revenue"),
+        total(F.when(F.col("current").isNull(), F.col("closed"))).alias("lost_revenue"),
+        total(F.col("current") - F.col("closed")).alias("revised_revenue"),
+        total("current").alias("current_revenue"))
+
+
+def sales_month_close(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the month-end sales report and return it."""
+    path = out_dir or join_path(run_folder(spark, "sales_month_close"), "report")
+    return write_and_reload(month_close(*_raw(spark, data_dir)), path)
+
+
 # ---------------------------------------------------------------- batch merge
 
 
@@ -631,3 +666,21 @@ SELECT date_trunc('month', ordered_at)::DATE AS month, channel, sum(amount) AS r
        count(DISTINCT order_id) AS orders, sum(amount)::DOUBLE / count(DISTINCT order_id) AS revenue_per_order
 FROM sold_lines GROUP BY 1, 2
 """
+
+MONTH_CLOSE_SQL = """
+WITH months AS (SELECT DISTINCT date_trunc('month', ordered_at)::DATE AS month FROM tube_order_lines),
+known AS (SELECT l.*, m.month AS closing FROM tube_order_lines l JOIN months m ON l.ingested_at < m.month + INTERVAL 1 MONTH
+          UNION ALL SELECT *, NULL FROM tube_order_lines),
+latest AS (SELECT DISTINCT ON (closing, order_id, line_no) * FROM known ORDER BY closing, order_id, line_no, ingested_at DESC),
+valid AS (SELECT closing, order_id, line_no, date_trunc('month', ordered_at)::DATE AS month, coalesce(amount, 0) AS amount
+          FROM latest JOIN tube_products USING (product_id)
+          WHERE buyer_id IS NOT NULL AND unit_price IS NOT NULL AND qty <> 0
+            AND lower(trim(status)) IN ('placed', 'shipped', 'delivered', 'returned')),
+closed AS (SELECT * FROM valid WHERE closing = month),
+now AS (SELECT * FROM valid WHERE closing IS NULL),
+pairs AS (SELECT month, c.amount AS c, n.amount AS n FROM closed c FULL JOIN now n USING (order_id, line_no, month))
+SELECT month, coalesce(sum(c), 0)::DECIMAL(26,2) AS closed_revenue, coalesce(sum(n) FILTER (WHERE c IS NULL), 0)::DECIMAL(26,2) AS late_revenue,
+       coalesce(sum(c) FILTER (WHERE n IS NULL), 0)::DECIMAL(26,2) AS lost_revenue, coalesce(sum(n - c), 0)::DECIMAL(26,2) AS revised_revenue,
+       coalesce(sum(n), 0)::DECIMAL(26,2) AS current_revenue
+FROM pairs GROUP BY month
+"""
