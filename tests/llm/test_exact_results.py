@@ -63,7 +63,10 @@ def test_copies_linked_only_through_others(spark):
     assert {r["component"] for r in found} == {0}
 
 
-def test_repeated_bytes(corpus):
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeated_bytes(corpus, monkeypatch, crowd):
+    """The result is the same whether anchors are split or not."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     rows, docs, _ = corpus
     seen = Counter(t.encode()[k:k + 200] for _, t in rows for k in range(len(t.encode()) - 199))
     covered = defaultdict(set)

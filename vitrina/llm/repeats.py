@@ -8,7 +8,8 @@ outright, by their hashes alone.  Where one anchor has several different spans,
 their texts go to an enhanced suffix array of that anchor: the texts from the
 anchor on are sorted, a stack scan over their common prefixes yields the tree of
 prefix intervals, and in each interval the texts before the anchor are compared
-in the same way, so that every repeat comes with all its occurrences.
+in the same way, so that every repeat comes with all its occurrences.  An anchor
+with very many occurrences is first split by more of the text around it.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from vitrina.sources.tables import load_table
 
 LENGTH = 200
 SEED = 40
+#: Anchors with more occurrences than this are split; each part compares windows whose starts lie within so many bytes.
+CROWD = 1000
+PART_BYTES = 16
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -116,20 +120,43 @@ def anchored_repeats(before: list[bytes], after: list[bytes], length: int) -> li
     return found
 
 
-def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parts_of(anchor: int, before: bytes, after: bytes, length: int) -> Iterator[tuple[int, bytes, bytes]]:
+    """Split the text around an anchor by how many bytes of a window come before it.
+
+    All windows of a part share their middle, which goes into its key: windows that are equal meet in a part of the same key.
+    """
+    for low in range(0, len(before) + 1, PART_BYTES):
+        high = min(low + PART_BYTES, length - SEED + 1) - 1
+        middle = after[:length - high]
+        if len(middle) == length - high:
+            key = hashlib.blake2b(b"%d %d " % (anchor, low) + before[:low] + middle, digest_size=8)
+            yield int.from_bytes(key.digest(), "big", signed=True), before[:high], after[:length - low]
+
+
+def _cut_texts(length: int):
     """The texts around wanted anchors; columns: document, text, list of places."""
-    for batch in batches:
-        out = []
-        for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-            data = text.as_py().encode()
-            for p in places:
-                at = p["at"]
-                out.append((p["anchor"], doc, at, data[at - p["before"]:at][::-1], data[at:at + p["after"]]))
-        columns = list(zip(*out)) or [()] * 5
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), batch.schema.types[0], pa.int64(), pa.binary(), pa.binary()))],
-            ["anchor", "doc_id", "at", "before", "after"],
-        )
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                data = text.as_py().encode()
+                for p in places:
+                    at = p["at"]
+                    before, after = data[at - p["before"]:at][::-1], data[at:at + p["after"]]
+                    parts = parts_of(p["anchor"], before, after, length) if p["crowded"] else [(p["anchor"], before, after)]
+                    out += [(key, doc, at, b, a) for key, b, a in parts]
+            yield _around(out, batch.schema.types[0])
+
+    return cut
+
+
+def _around(out: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*out)) or [()] * 5
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, t) for c, t in zip(columns, (pa.int64(), kind, pa.int64(), pa.binary(), pa.binary()))],
+        ["anchor", "doc_id", "at", "before", "after"],
+    )
 
 
 def _compare(length: int):
@@ -179,14 +206,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     all_spans = docs.mapInArrow(_spans(length), "doc_id long, anchor long, span long, at long, before int, after int")
     often = all_spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most")).where("n > 1")
     # As a table of its own, this side leaves Spark free to split an anchor that a large share of all rows has.
-    often = staged(often.select("anchor", (F.col("least") < F.col("most")).alias("varied")), "repeat-anchor-counts")
+    often = staged(often.select("anchor", (F.col("least") < F.col("most")).alias("varied"), (F.col("n") > CROWD).alias("crowded")), "repeat-anchor-counts")
     shared = staged(all_spans.join(often, "anchor"), "repeat-anchors")
-    counted = shared.groupBy("anchor", "span", "varied").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one"))
+    counted = shared.groupBy("anchor", "span", "varied", "crowded").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one"))
     whole = shared.join(counted.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "doc_id", F.col("span").alias("repeat"), (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
-    wanted = counted.where("varied").select("one.doc_id", F.struct("anchor", "one.at", "one.before", "one.after").alias("place"))
+    wanted = counted.where("varied").select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
     texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
-    around = texts.mapInArrow(_cut_texts, "anchor long, doc_id long, at long, before binary, after binary")
+    around = texts.mapInArrow(_cut_texts(length), "anchor long, doc_id long, at long, before binary, after binary")
     partial = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare(length), "doc_id long, repeat long, start long, end long")
     return whole.union(partial)
