@@ -205,10 +205,11 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     all_spans = docs.mapInArrow(_spans(length), "doc_id long, anchor long, span long, at long, before int, after int")
     often = all_spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most")).where("n > 1")
-    # As a table of its own, this side leaves Spark free to split an anchor that a large share of all rows has.
+    # As tables of their own, these counts leave Spark free to split an anchor or span that a large share of all rows has.
     often = staged(often.select("anchor", (F.col("least") < F.col("most")).alias("varied"), (F.col("n") > CROWD).alias("crowded")), "repeat-anchor-counts")
     shared = staged(all_spans.join(often, "anchor"), "repeat-anchors")
-    counted = shared.groupBy("anchor", "span", "varied", "crowded").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one"))
+    counted = staged(shared.groupBy("anchor", "span", "varied", "crowded").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one")), "repeat-spans")
     whole = shared.join(counted.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
         "doc_id", F.col("span").alias("repeat"), (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
     wanted = counted.where("varied").select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
