@@ -21,6 +21,7 @@ CASES = [
     (prop.days_on_market, prop.DAYS_ON_MARKET_SQL),
     (prop.unit_price_outliers, prop.OUTLIERS_SQL),
     (prop.rooms_price_matrix, prop.ROOMS_MATRIX_SQL),
+    (prop.property_market_refresh, prop.MARKET_BY_MONTH_SQL),
 ]
 
 
@@ -68,6 +69,16 @@ def test_approx_deciles_within_rank_bound(spark, sf001):
         assert min(abs(r - target) for r in ranks) <= max(1, 0.01 * n)
 
 
+def test_listing_on_the_market_between_snapshots(spark):
+    # Made-up snapshots: one listing seen in January, twice in April after a price cut, and never again.
+    snaps = spark.sql("""
+        SELECT id AS listing_id, cast(at AS timestamp_ntz) AS scraped_at, 'r' AS region, 'm' AS market, p AS price, p / 10 AS unit_price
+        FROM VALUES (1L, '2024-01-31 23:00:00', 100L), (1L, '2024-04-01 00:00:00', 90L), (1L, '2024-04-20 00:00:00', 95L),
+                    (2L, '2024-12-05 00:00:00', 50L) AS t(id, at, p)""")
+    got = {r["month"].month: tuple(r)[3:8] for r in prop.market_by_month(snaps).collect()}
+    assert got == {1: (1, 1, 0, 0, 100.0), 2: (1, 0, 0, 0, 100.0), 3: (1, 0, 0, 0, 100.0), 4: (1, 0, 1, 1, 95.0), 12: (1, 1, 0, 0, 50.0)}
+
+
 def test_known_cross_source_duplicates(spark):
     # Made-up adverts: one flat on three boards, one of them rounding the area; a neighbour; a flat on one board only.
     spb = "Санкт-Петербург"

@@ -6,7 +6,9 @@ task.  ``exact_quantiles`` instead range-partitions the values by
 ``(group, value)``: a hot group is spread over many partitions, each partition
 only counts its rows per group, and a small table of those counts gives the
 global rank at which every partition's run of a group starts.  The rows at
-the wanted ranks are then picked out by a join on a unique row number.
+the wanted ranks are then picked out by a join on a unique row number; the
+ranks are sent to the values, which stay where they are unless there are very
+many groups.
 
 The quantile q of n sorted values is the value at 0-based position
 ``q * (n - 1)``, interpolated linearly between the two neighbours.
@@ -19,6 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.prepare import bounded_broadcast
 from vitrina.sources.workspace import cut_lineage
 
 _V, _PID, _POS, _TIE = "_q_value", "_q_pid", "_q_pos", "_q_tie"
@@ -30,7 +33,8 @@ def exact_quantiles(
     """Exact interpolated quantiles of ``value`` per group of ``by``.
 
     Returns one row per group with at least one non-null value and per
-    probability: ``by...``, ``q`` (double) and ``value`` (double).
+    probability: ``by...``, ``q`` (double), ``value`` (double) and ``n``, the
+    number of the group's non-null values.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -75,31 +79,36 @@ def exact_quantiles(
         .select(
             *by,
             "q",
+            F.col("_n").alias("n"),
             (F.col("_rank") - F.floor("_rank")).alias("_frac"),
             F.col("_side.hi").alias("_hi"),
             (F.col("_first") + F.col("_side.r") - F.col("_start")).alias(_POS),
         )
     )
-    picked = targets.join(ordered.select(_POS, _V), _POS)
+    picked = ordered.select(_POS, _V).join(bounded_broadcast(cut_lineage(targets)), _POS)
     lo = F.max(F.when(F.col("_hi") == 0, F.col(_V)))
     hi = F.max(F.when(F.col("_hi") == 1, F.col(_V)))
     return picked.groupBy(*by, "q").agg(
-        (lo + F.max("_frac") * (hi - lo)).alias("value")
+        (lo + F.max("_frac") * (hi - lo)).alias("value"), F.max("n").alias("n")
     )
 
 
 def quantile_columns(
-    df: DataFrame, by: Sequence[str], value: str, named: Mapping[str, float]
+    df: DataFrame, by: Sequence[str], value: str, named: Mapping[str, float], count: str | None = None
 ) -> DataFrame:
-    """Exact quantiles as columns, e.g. ``{"q1": .25, "median": .5}``, one row per group."""
+    """Exact quantiles as columns, e.g. ``{"q1": .25, "median": .5}``, one row per group.
+
+    ``count`` names a further column for the number of non-null values.
+    """
     long = exact_quantiles(df, by, value, list(named.values()))
     return long.groupBy(*by).agg(
-        *[F.max(F.when(F.col("q") == float(p), F.col("value"))).alias(name) for name, p in named.items()]
+        *[F.max(F.when(F.col("q") == float(p), F.col("value"))).alias(name) for name, p in named.items()],
+        *([F.max("n").alias(count)] if count else []),
     )
 
 
 def melted_quantile_columns(
-    df: DataFrame, by: Sequence[str], measures: Sequence[str], named: Mapping[str, float]
+    df: DataFrame, by: Sequence[str], measures: Sequence[str], named: Mapping[str, float], count: str | None = None
 ) -> DataFrame:
     """Quantiles of several measures in one pass: one row per group and ``measure``."""
     stacked = df.select(
@@ -108,7 +117,7 @@ def melted_quantile_columns(
             F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("v")) for m in measures])
         ).alias("_m"),
     ).select(*by, "_m.measure", "_m.v")
-    return quantile_columns(stacked, [*by, "measure"], "v", named)
+    return quantile_columns(stacked, [*by, "measure"], "v", named, count)
 
 
 def approx_quantiles(

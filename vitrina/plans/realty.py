@@ -159,18 +159,15 @@ def listings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def unit_price_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, median price and unit price quartiles per region and district."""
-    rows = latest(spark, data_dir)
-    counts = rows.groupBy("region", "district").agg(F.count(F.lit(1)).alias("listings"))
-    q = melted_quantile_columns(rows, ["region", "district"], ["price", "unit_price"], {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    wide = q.groupBy("region", "district").agg(
+    q = melted_quantile_columns(
+        latest(spark, data_dir), ["region", "district"], ["price", "unit_price"], {"q1": 0.25, "median": 0.5, "q3": 0.75}, "listings")
+    return q.groupBy("region", "district").agg(
+        F.max("listings").alias("listings"),
         F.max(F.when(F.col("measure") == "price", F.col("median"))).alias("median_price"),
         F.max(F.when(F.col("measure") == "unit_price", F.col("q1"))).alias("q1"),
         F.max(F.when(F.col("measure") == "unit_price", F.col("median"))).alias("median_unit_price"),
         F.max(F.when(F.col("measure") == "unit_price", F.col("q3"))).alias("q3"),
     )
-    return _null_safe_join(counts, wide, ["region", "district"]).select(
-        "region", "district", "listings", "median_price", "q1", "median_unit_price", "q3"
-    )
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys, how: str = "left") -> DataFrame:
@@ -185,13 +182,11 @@ def city_vs_oblast_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median unit price in the city and the oblast per year and market, and the city premium."""
     rows = latest(spark, data_dir).withColumn("year", F.year("last_seen").cast("int"))
     medians = exact_quantiles(rows, ["year", "market", "region"], "unit_price", [0.5])
-    cells = rows.select("year", "market").distinct()
     wide = medians.groupBy("year", "market").agg(
         F.max(F.when(F.col("region") == CITY, F.col("value"))).alias("city_median"),
         F.max(F.when(F.col("region") == OBLAST, F.col("value"))).alias("oblast_median"),
     )
-    out = _null_safe_join(cells, wide, ["year", "market"])
-    return out.select(
+    return wide.select(
         "year", "market", "city_median", "oblast_median",
         (F.try_divide(F.col("city_median"), F.col("oblast_median")) - 1).alias("premium"),
     )
@@ -201,9 +196,7 @@ def price_index_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly median unit price per region, indexed to the region's first month (= 100)."""
     snaps = snapshots(spark, data_dir).withColumn("month", month_start("scraped_at"))
     monthly = latest_by_key(snaps, ["listing_id", "month"], [F.col("scraped_at").desc()])
-    counts = monthly.groupBy("region", "month").agg(F.count(F.lit(1)).alias("listings"))
-    medians = quantile_columns(monthly, ["region", "month"], "unit_price", {"median_unit_price": 0.5})
-    cells = _null_safe_join(counts, medians, ["region", "month"])
+    cells = quantile_columns(monthly, ["region", "month"], "unit_price", {"median_unit_price": 0.5}, "listings")
     first = F.first("median_unit_price").over(Window.partitionBy("region").orderBy("month"))
     return cells.select(
         "region", "month", "listings", "median_unit_price",
@@ -227,18 +220,19 @@ def days_on_market(spark: SparkSession, data_dir: str, cutoff: str = MARKET_CUTO
     rows = latest(spark, data_dir).withColumn(
         "removed", F.col("last_seen") < F.lit(cutoff).cast("timestamp_ntz")
     ).withColumn("days", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")))
-    counts = rows.groupBy("region", "market").agg(
-        F.count_if("removed").alias("removed"), F.count_if(~F.col("removed")).alias("active")
+    medians = quantile_columns(rows, ["region", "market", "removed"], "days", {"median_days": 0.5}, "listings")
+    number = lambda which: F.coalesce(F.sum(F.when(which, F.col("listings"))), F.lit(0))
+    return medians.groupBy("region", "market").agg(
+        number(F.col("removed")).alias("removed"), number(~F.col("removed")).alias("active"),
+        F.max(F.when(F.col("removed"), F.col("median_days"))).alias("median_days"),
     )
-    medians = quantile_columns(rows.where("removed"), ["region", "market"], "days", {"median_days": 0.5})
-    return _null_safe_join(counts, medians, ["region", "market"])
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings outside the interquartile fences of unit price for their region and rooms."""
-    rows = latest(spark, data_dir)
+    rows = cut_lineage(latest(spark, data_dir).select("listing_id", "region", "rooms", "unit_price"))
     fences = quantile_columns(rows, ["region", "rooms"], "unit_price", {"q1": 0.25, "q3": 0.75})
-    joined = _null_safe_join(rows.select("listing_id", "region", "rooms", "unit_price"), fences, ["region", "rooms"], "inner")
+    joined = _null_safe_join(rows, fences, ["region", "rooms"], "inner")
     iqr = F.col("q3") - F.col("q1")
     side = F.when(F.col("unit_price") < F.col("q1") - 1.5 * iqr, "low").when(F.col("unit_price") > F.col("q3") + 1.5 * iqr, "high")
     return joined.withColumn("side", side).where(F.col("side").isNotNull()).select(
@@ -255,14 +249,11 @@ def rooms_price_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median price, area and unit price by region, market and rooms."""
     rows = latest(spark, data_dir).withColumn("rooms_group", rooms_group("rooms"))
     keys = ["region", "market", "rooms_group"]
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("listings"))
-    medians = melted_quantile_columns(rows, keys, ["price", "area", "unit_price"], {"median": 0.5})
-    wide = medians.groupBy(*keys).agg(
+    medians = melted_quantile_columns(rows, keys, ["price", "area", "unit_price"], {"median": 0.5}, "listings")
+    return medians.groupBy(*keys).agg(
+        F.max("listings").alias("listings"),
         *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in ("price", "area", "unit_price")]
     )
-    return _null_safe_join(counts, wide, keys).select(
-        *keys, "listings", "median_price", "median_area", "median_unit_price"
-    )
 
 
 def unit_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
@@ -273,6 +264,56 @@ def unit_price_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: in
     )
 
 
+def listing_months(snaps: DataFrame) -> DataFrame:
+    """One row per listing and month from its first snapshot to its last, months between snapshots included.
+
+    Each has the ``region``, ``market``, ``price`` and ``unit_price`` of the
+    latest snapshot until then, and whether the listing was ``new`` that month,
+    ``last_seen`` in it, or had its price ``cut``.
+    """
+    attrs = ["region", "market", "price", "unit_price"]
+    known = running_aggregates(
+        snaps.select("listing_id", "scraped_at", *attrs), ["listing_id"], [F.col("scraped_at")], {"_before": ("last", "price", False)})
+    seen = known.groupBy("listing_id", month_start("scraped_at").alias("_from")).agg(
+        F.max_by(F.struct(*attrs), "scraped_at").alias("_state"),
+        F.max(F.coalesce(F.col("price") < F.col("_before"), F.lit(False))).alias("_cut"),
+    )
+    order = Window.partitionBy("listing_id").orderBy("_from")
+    spans = seen.select("*", F.lag("_from").over(order).alias("_previous"), F.lead("_from").over(order).alias("_next"))
+    until = F.coalesce(F.add_months("_next", -1), F.col("_from"))
+    months = spans.withColumn("month", F.explode(F.sequence("_from", until, F.expr("interval 1 month"))))
+    seen_now = F.col("month") == F.col("_from")
+    return months.select(
+        "listing_id", "month", *[F.col(f"_state.{a}").alias(a) for a in attrs],
+        (F.col("_previous").isNull() & seen_now).alias("new"), F.col("_next").isNull().alias("last_seen"), (F.col("_cut") & seen_now).alias("cut"),
+    )
+
+
+def market_by_month(snaps: DataFrame, cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Supply, arrivals, removals, price cuts and median prices per region, market and month.
+
+    Listings last seen in the month of ``cutoff`` or later do not count as removed.
+    """
+    cell = ["region", "market", "month"]
+    months = cut_lineage(listing_months(snaps))
+    counts = months.groupBy(*cell).agg(
+        F.count(F.lit(1)).alias("active"), F.count_if("new").alias("new_listings"),
+        F.count_if(F.col("last_seen") & (F.col("month") < F.lit(cutoff).cast("date"))).alias("removed"), F.count_if("cut").alias("price_cuts"),
+    )
+    medians = melted_quantile_columns(months, cell, ["price", "unit_price"], {"median": 0.5}).groupBy(*cell).agg(
+        *[F.max(F.when(F.col("measure") == m, F.col("median"))).alias(f"median_{m}") for m in ("price", "unit_price")])
+    return _null_safe_join(counts, medians, cell)
+
+
+def property_market_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole market refresh: raw snapshots to the monthly market table, written by month, and a quarantine."""
+    out_dir = out_dir or run_folder(spark, "property_market_refresh")
+    parsed = parse_listings(load_table(spark, data_dir, "property_listings"), freeze=True)
+    save_table(parsed.quarantine, join_path(out_dir, "quarantine"))
+    market = market_by_month(parsed.snapshots).repartition("month")
+    return write_and_reload(market, join_path(out_dir, "market"), ["month"])
+
+
 def same_flat_adverts(adverts: DataFrame, area_gap: float = 0.5, price_gap: float = 0.15) -> DataFrame:
     """Adverts of flats that at least two sources advertise, with the group each belongs to.
 
@@ -457,3 +498,20 @@ SELECT region, market,
        quantile_cont(area, 0.5) AS median_area, quantile_cont(unit_price, 0.5) AS median_unit_price
 FROM latest GROUP BY 1, 2, 3
 """
+
+MARKET_BY_MONTH_SQL = PARSED_SQL + """,
+told AS (SELECT *, price < lag(price) OVER (PARTITION BY listing_id ORDER BY scraped_at) AS cut FROM snapshots),
+life AS (SELECT listing_id, date_trunc('month', min(scraped_at))::DATE AS born, date_trunc('month', max(scraped_at))::DATE AS gone
+         FROM snapshots GROUP BY listing_id),
+alive AS (SELECT *, unnest(generate_series(born::TIMESTAMP, gone::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month FROM life),
+states AS (
+    SELECT a.listing_id, a.month, any_value(a.born) AS born, any_value(a.gone) AS gone,
+           arg_max({'region': t.region, 'market': t.market, 'price': t.price, 'unit_price': t.unit_price}, t.scraped_at) AS s,
+           coalesce(bool_or(t.cut AND t.scraped_at >= a.month), false) AS cut
+    FROM alive a JOIN told t ON t.listing_id = a.listing_id AND t.scraped_at < a.month + INTERVAL 1 MONTH
+    GROUP BY a.listing_id, a.month)
+SELECT s.region AS region, s.market AS market, month, count(*) AS active, count(*) FILTER (WHERE born = month) AS new_listings,
+       count(*) FILTER (WHERE gone = month AND month < DATE '2024-12-01') AS removed, count(*) FILTER (WHERE cut) AS price_cuts,
+       quantile_cont(s.price::DOUBLE, 0.5) AS median_price, quantile_cont(s.unit_price, 0.5) AS median_unit_price
+FROM states GROUP BY 1, 2, 3
+"""
