@@ -33,12 +33,11 @@ def test_tag_spelling_variants_merge(spark):
     assert got == [["ai", "art"], [], [], ["z", "a"]]
 
 
-@pytest.mark.parametrize("hot_tag_sets", [0, 3, 20])
+@pytest.mark.parametrize("offers", [6, 9])
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
-def test_related_talks_through_hot_tag_classes(spark, request, folder, hot_tag_sets):
-    # 0 sends every tag through the class path, 3 and 20 split tags between both paths.
+def test_related_talks_that_meet_through_several_tags(spark, request, folder, offers):
     data_dir = request.getfixturevalue(folder)
-    got = talks.related_talks(spark, data_dir, hot_tag_sets=hot_tag_sets)
+    got = talks.related_talks(spark, data_dir, offers=offers)
     assert_same_rows(got, duck(data_dir), talks.RELATED_TALKS_SQL)
 
 

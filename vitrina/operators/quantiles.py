@@ -85,7 +85,7 @@ def exact_quantiles(
             (F.col("_first") + F.col("_side.r") - F.col("_start")).alias(_POS),
         )
     )
-    picked = ordered.select(_POS, _V).join(bounded_broadcast(cut_lineage(targets)), _POS)
+    picked = ordered.select(_POS, _V).join(bounded_broadcast(targets), _POS)
     lo = F.max(F.when(F.col("_hi") == 0, F.col(_V)))
     hi = F.max(F.when(F.col("_hi") == 1, F.col(_V)))
     return picked.groupBy(*by, "q").agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from vitrina.operators.ordering import top_k_per_group
 from vitrina.operators.quantiles import quantile_columns
 from vitrina.sources.tables import load_table, write_and_reload
-from vitrina.sources.workspace import join_path, run_folder
+from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 LOADED_COLUMNS = (
     "talk_id", "title", "speaker_id", "event_series", "event_year", "recorded_on", "published_at", "duration_s",
@@ -137,90 +137,57 @@ def jaccard(a: str | Column, b: str | Column) -> Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-# A tag carried by more than this many distinct tag sets is matched through
-# classes of sets rather than set by set (see ``related_talks``).
-HOT_TAG_SETS = 1_000
+def candidate_sets(sets: DataFrame, offers: int) -> DataFrame:
+    """Pairs (``tag_set``, ``other_set``) among which every set finds those most similar to it.
 
-
-def related_talks(spark: SparkSession, data_dir: str, k: int = 5, hot_tag_sets: int = HOT_TAG_SETS) -> DataFrame:
+    ``sets`` has one row per ``tag_set`` with the ``talk_id`` and ``views`` of its
+    best talk.  Sets meet through tags that they share, and the smallest sets
+    with the best talks are offered to all others there.  Whatever shares just
+    these tags with a set and is not offered is less similar than ``offers``
+    sets that are.  Where more sets meet than are offered, they meet again
+    through one more shared tag.  Tags are added from the rarest on, so most
+    sets are done after one or two.
+    """
+    tagged = sets.select("*", F.explode("tag_set").alias("tag"))
+    spread = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    by_rarity = F.transform(F.array_sort(F.collect_list(F.struct("n", "tag"))), lambda t: t["tag"])
+    ordered = tagged.join(spread, "tag").groupBy("tag_set", "talk_id", "views").agg(by_rarity.alias("tags"))
+    met = ordered.select("*", F.posexplode("tags").alias("at", "tag")).withColumn("shared", F.array("tag")).drop("tag")
+    found = None
+    while True:
+        met = cut_lineage(met)
+        if found is not None and met.isEmpty():
+            return found.distinct()
+        best_first = [F.size("tag_set").asc(), F.desc_nulls_last("views"), F.asc("talk_id")]
+        offered = top_k_per_group(met, ["shared"], best_first, offers, "_offer").select("shared", F.col("tag_set").alias("other_set"))
+        pairs = met.join(offered, "shared").select("tag_set", "other_set")
+        found = pairs if found is None else found.unionByName(pairs)
+        crowded = met.groupBy("shared").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > offers).select("shared")
+        further = F.posexplode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("_step", "tag")
+        met = met.join(crowded, "shared").select("*", further).select(
+            "tag_set", "talk_id", "views", "tags", (F.col("at") + F.col("_step") + 1).alias("at"),
+            F.concat("shared", F.array("tag")).alias("shared"))
+
+
+def related_talks(spark: SparkSession, data_dir: str, k: int = 5, offers: int = 20) -> DataFrame:
     """For every tagged talk, the k other talks with the most similar tag sets (Jaccard).
 
-    Talks with the same tag set are interchangeable, so the work is done
-    between distinct tag sets, and each set offers only its k + 1 best talks
-    (most views, then lowest id).  Candidates come from two exact paths:
-
-    * Sets that share a rare tag (one on at most ``hot_tag_sets`` sets) are
-      paired through that tag, so a tag contributes at most
-      ``hot_tag_sets`` squared pairs.  Their similarity is computed from the
-      full sets.
-    * For a set B that shares only hot tags with A, the similarity depends
-      only on B's hot tags and B's size.  Sets are grouped into classes by
-      (hot tags, size); each class offers its k + 1 best talks, and classes
-      are paired with classes.  The number of classes depends on the
-      combinations of hot tags and set sizes, not on the number of talks.
-
-    A talk found on both paths keeps the larger (the exact) similarity.  A
-    talk that a class or set did not offer is behind at least k + 1 offered
-    talks, so it cannot reach the top k of any other talk.
+    Talks with the same tag set are interchangeable, so the work is done between
+    distinct tag sets, and each set offers only its k + 1 best talks (most views,
+    then lowest id).  ``offers``, more than k, bounds how many sets are offered
+    wherever sets share tags; it changes the cost, not the result.
     """
+    if offers <= k:
+        raise ValueError("offers must be more than k")
     rows = talks(spark, data_dir).select("talk_id", "views", F.array_sort(tag_list("tags")).alias("tag_set"))
     rows = rows.where(F.size("tag_set") > 0)
     by_views = [F.desc_nulls_last("views"), F.asc("talk_id")]
     by_match = [F.desc("similarity"), F.desc_nulls_last("_views"), F.asc("related_id")]
-    set_tags = rows.select("tag_set").distinct().select("tag_set", F.explode("tag_set").alias("tag"))
-    spread = set_tags.groupBy("tag").agg((F.count(F.lit(1)) > hot_tag_sets).alias("_hot"))
-    # One row per tag: adaptive execution broadcasts it when small and splits a hot tag otherwise.
-    set_tags = set_tags.join(spread, "tag")
-
-    rare = set_tags.where(~F.col("_hot")).select("tag_set", "tag")
-    a, b = rare.alias("a"), rare.alias("b")
-    near = (
-        a.join(b, F.col("a.tag") == F.col("b.tag"))
-        .select(F.col("a.tag_set").alias("tag_set"), F.col("b.tag_set").alias("other_set"))
-        .distinct()
-        .withColumn("similarity", jaccard("tag_set", "other_set"))
-    )
-    offered = top_k_per_group(rows, ["tag_set"], by_views, k + 1, "_offer").select(
-        F.col("tag_set").alias("other_set"), F.col("talk_id").alias("related_id"), F.col("views").alias("_views")
-    )
-    by_set = near.join(offered, "other_set").select("tag_set", "related_id", "_views", "similarity")
-
-    signature = (
-        set_tags.groupBy("tag_set")
-        .agg(F.array_sort(F.collect_list(F.when(F.col("_hot"), F.col("tag")))).alias("hot_tags"))
-        .where(F.size("hot_tags") > 0)
-        .withColumn("_size", F.size("tag_set"))
-    )
-    members = rows.join(signature, "tag_set")
-    class_offer = top_k_per_group(members, ["hot_tags", "_size"], by_views, k + 1, "_offer").select(
-        F.col("hot_tags").alias("other_hot"), F.col("_size").alias("other_size"),
-        F.col("talk_id").alias("related_id"), F.col("views").alias("_views"),
-    )
-    class_tags = signature.select("hot_tags", "_size").distinct().select(
-        "hot_tags", "_size", F.explode("hot_tags").alias("tag")
-    )
-    ca, cb = class_tags.alias("ca"), class_tags.alias("cb")
-    shared = F.size(F.array_intersect("hot_tags", "other_hot"))
-    class_pairs = (
-        ca.join(cb, F.col("ca.tag") == F.col("cb.tag"))
-        .select(
-            F.col("ca.hot_tags").alias("hot_tags"), F.col("ca._size").alias("_size"),
-            F.col("cb.hot_tags").alias("other_hot"), F.col("cb._size").alias("other_size"),
-        )
-        .distinct()
-        .withColumn("similarity", (shared / (F.col("_size") + F.col("other_size") - shared)).cast("double"))
-    )
-    far = top_k_per_group(
-        class_pairs.join(class_offer, ["other_hot", "other_size"]), ["hot_tags", "_size"], by_match, k + 1, "_far"
-    )
-    by_class = signature.join(far, ["hot_tags", "_size"]).select("tag_set", "related_id", "_views", "similarity")
-
-    candidates = (
-        by_set.unionByName(by_class)
-        .groupBy("tag_set", "related_id")
-        .agg(F.max("similarity").alias("similarity"), F.max("_views").alias("_views"))
-    )
-    best = top_k_per_group(candidates, ["tag_set"], by_match, k + 1, "_pick")
+    offered = cut_lineage(top_k_per_group(rows, ["tag_set"], by_views, k + 1, "_offer"))
+    pairs = candidate_sets(offered.where("_offer = 1").drop("_offer"), offers).withColumn("similarity", jaccard("tag_set", "other_set"))
+    candidates = pairs.join(
+        offered.select(F.col("tag_set").alias("other_set"), F.col("talk_id").alias("related_id"), F.col("views").alias("_views")), "other_set")
+    best = top_k_per_group(candidates, ["tag_set"], by_match, k + 1, "_pick").select("tag_set", "related_id", "similarity", "_pick")
     answers = rows.select("talk_id", "tag_set").join(best, "tag_set").where(F.col("related_id") != F.col("talk_id"))
     ranked = top_k_per_group(answers, ["talk_id"], [F.asc("_pick")], k)
     return ranked.select("talk_id", "rank", "related_id", "similarity")
