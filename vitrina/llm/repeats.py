@@ -31,6 +31,8 @@ SEED = 40
 #: Anchors with more occurrences than this are split; each part compares windows whose starts lie within so many bytes.
 CROWD = 1000
 PART_BYTES = 16
+#: The rows of such an anchor are dealt out over so many tasks when they are looked up (at most 63).
+SHARES = 32
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -207,10 +209,14 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     often = all_spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most")).where("n > 1")
     # As tables of their own, these counts leave Spark free to split an anchor or span that a large share of all rows has.
     often = staged(often.select("anchor", (F.col("least") < F.col("most")).alias("varied"), (F.col("n") > CROWD).alias("crowded")), "repeat-anchor-counts")
-    shared = staged(all_spans.join(often, "anchor"), "repeat-anchors")
+    share = F.when(F.col("crowded"), F.pmod(F.xxhash64("doc_id", "at"), F.lit(SHARES))).otherwise(0).cast("int")
+    shared = staged(all_spans.join(often, "anchor").withColumn("share", share), "repeat-anchors")
     counted = staged(shared.groupBy("anchor", "span", "varied", "crowded").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one")), "repeat-spans")
-    whole = shared.join(counted.where("n > 1").select("anchor", "span"), ["anchor", "span"]).select(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one"),
+        F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares")), "repeat-spans")
+    # A repeated span goes only to those shares that hold rows of it.
+    held = F.explode(F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda k: F.getbit("shares", k) == 1)).alias("share")
+    whole = shared.join(counted.where("n > 1").select("anchor", "span", held), ["anchor", "span", "share"]).select(
         "doc_id", F.col("span").alias("repeat"), (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
     wanted = counted.where("varied").select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
     texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
