@@ -135,6 +135,21 @@ def test_personal_data(spark):
     assert out["n_chars"] == len(out["text"])
 
 
+def found_kinds(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[(s["kind"], texts[r["doc_id"]][s["first"]:s["last"]]) for s in r["personal"]]
+            for r in personal_data.personal_spans(docs).orderBy("doc_id").collect()]
+
+
+def test_words_before_a_secret(spark):
+    # Made-up keys: only a word right before one, or an address around it, tells that it is none.
+    key = "a1b2c3d4e5f6a7b8c9d0e1f2"
+    secret = [f"we shall share this token = {key}", f"the shared secret is {key}", f"see www.example.org for the password: {key}",
+              f"sha256 of the api key {key}", f"https://example.org/?access_token={key}"]
+    other = [f"token sha256: {key}", f"token, SHA-1 checksum {key}", f"secret isbn {key}", f"token at https://example.org/?id={key}", f"shall share {key}"]
+    assert found_kinds(spark, secret + other) == [[("secret", key)]] * len(secret) + [[]] * len(other)
+
+
 def test_quality_rules_measure_and_keep_their_promise(spark):
     # Made-up documents: two in three are good prose, the others are full of symbols, and so are 4 of the good ones.
     draw = random.Random(3)

@@ -21,7 +21,10 @@ LEAST_SCORE = 0.5
 
 
 class Kind(NamedTuple):
-    """What a pattern finds, which texts can have it at all, and how a match is confirmed and scored."""
+    """What a pattern finds, which texts can have it at all, and how a match is confirmed and scored.
+
+    ``helps`` and ``harms`` are looked for in the lower-case text before a match.
+    """
 
     name: str
     pattern: str
@@ -62,6 +65,13 @@ def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
     return lambda match: F.length(digits(match)).between(low, high)
 
 
+def _right_before(words: str) -> str:
+    """A pattern for whole words with nothing but signs between them and the match."""
+    return rf"(?<![a-z0-9])(?:{words})[^a-z0-9]*$"
+
+
+_SECRET_WORDS = "token|secret|password|passwd|api.?key|access.?key|private.?key"
+
 # A match may begin where the last one ended or where a run of its characters begins, so each run is tried once.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda m: F.lit(True), 0.9),
@@ -71,9 +81,11 @@ KINDS = (
          lambda m: F.when(_digit_count(13, 19)(m), passes_luhn(digits(m))).otherwise(False), 0.9),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _digit_count(9, 15), 0.9),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", passes_mod97, 0.7,
-         "iban|account|bank|konto|compte|cuenta", "serial|part no"),
+         "iban|account|bank|konto|compte|cuenta", _right_before("(?:serial|part)(?: no| number)?")),
     Kind("secret", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}", "[0-9]", lambda m: F.lit(True), 0.2,
-         "token|secret|password|passwd|api.?key|access.?key|private.?key", "http|www|isbn|sha"),
+         # A match in the middle of an address is part of it, unless the address itself names a secret there.
+         _SECRET_WORDS, rf"(?<![a-z0-9])(?:https?://|www\.)(?:(?!{_SECRET_WORDS})\S)*$|"
+         + _right_before("(?:isbn|sha)(?:[ -]?[0-9]+)*(?:sum| hash| checksum| digest)?")),
 )
 #: Kinds whose confirmed matches are reported whatever stands around them.
 FIRM = ("email", "ip", "card", "phone")
