@@ -150,6 +150,15 @@ def test_words_before_a_secret(spark):
     assert found_kinds(spark, secret + other) == [[("secret", key)]] * len(secret) + [[]] * len(other)
 
 
+def test_words_after_an_account_number(spark):
+    # Made-up payment lines around the account numbers that banks print as examples.
+    german, british, norwegian = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"
+    texts = [f"IBAN: {german} BIC: COBADEFFXXX", f"{german} EUR 50", f"{british} 2024-05-01", f"{norwegian} NOK 1200 PAID", f"{german.replace(' ', '')} BIC COBADEFFXXX",
+             f"{german} {british}", "DE89 3704 0044 0532 0130 01 BIC", f"{german}7"]
+    accounts = [[german], [german], [british], [norwegian], [german.replace(" ", "")], [german, british], [], []]
+    assert found_kinds(spark, texts) == [[("iban", a) for a in own] for own in accounts]
+
+
 def test_quality_rules_measure_and_keep_their_promise(spark):
     # Made-up documents: two in three are good prose, the others are full of symbols, and so are 4 of the good ones.
     draw = random.Random(3)

@@ -65,6 +65,23 @@ def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
     return lambda match: F.length(digits(match)).between(low, high)
 
 
+#: Country codes of international bank account numbers by the length of the whole number.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH CR HR LI LV",
+    22: "BG BH DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers as long as their country has them, so that words after them stay out; of other countries, as long as they go."""
+    codes = {n: names.replace(" ", "|") for n, names in ACCOUNT_LENGTHS.items()}
+    known = "|".join(f"(?:{names})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, names in codes.items())
+    other = rf"(?!{'|'.join(codes.values())})[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{known}|{other})(?![A-Za-z0-9])"
+
+
 def _right_before(words: str) -> str:
     """A pattern for whole words with nothing but signs between them and the match."""
     return rf"(?<![a-z0-9])(?:{words})[^a-z0-9]*$"
@@ -80,7 +97,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9][0-9 -]{11}",
          lambda m: F.when(_digit_count(13, 19)(m), passes_luhn(digits(m))).otherwise(False), 0.9),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", _digit_count(9, 15), 0.9),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", passes_mod97, 0.7,
+    Kind("iban", _account_pattern(), "[A-Z]{2}[0-9]{2}", passes_mod97, 0.7,
          "iban|account|bank|konto|compte|cuenta", _right_before("(?:serial|part)(?: no| number)?")),
     Kind("secret", r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{20,}", "[0-9]", lambda m: F.lit(True), 0.2,
          # A match in the middle of an address is part of it, unless the address itself names a secret there.
