@@ -35,13 +35,32 @@ def test_toxicity(spark, data_dir):
 def test_misspelt_stems_and_quotations():
     automaton = toxicity.StemAutomaton(["idiot", "scum"])
     # Made-up words: right, with a letter changed, missing or added, and too far off.
-    for word, edits in {"Idiots": 0, "id1ot": 1, "idit": 1, "iddiot": 1, "idoit": None, "odiot": None, "scum": 0, "scam": None}.items():
+    for word, edits in {"Idiots": 0, "id1ot": 1, "idit": 1, "iddiot": 1, "idoit": None, "odiot": 1, "1diot": 1, "diot": 1,
+                        "xidiot": 1, "id\u200biot": 1, "oddiot": None, "scum": 0, "scam": None, "zcum": None}.items():
         _, code, _ = toxicity.stem_hits(automaton, next(blocks(pa.array([word]))))
         assert [c % 2 for c in code] == ([] if edits is None else [edits]), word
     _, _, quoted = toxicity.stem_hits(automaton, next(blocks(pa.array(['he wrote "you idiot" once', "you idiot", "« idiot »"]))))
     assert quoted.tolist() == [True, False, True]
 
 
+def test_edits_are_counted_in_characters():
+    automaton = toxicity.StemAutomaton(["débile", "идиот"])
+    # Made-up words: right, in capitals, without the accent, with another letter changed, and with two changes.
+    for word, edits in {"débile": 0, "DÉBILE": 0, "debile": 1, "dèbile": 1, "debil3": None, "Идиоты": 0, "идеот": 1, "едиот": 1, "едеот": None}.items():
+        _, code, _ = toxicity.stem_hits(automaton, next(blocks(pa.array([word]))))
+        assert [c % 2 for c in code] == ([] if edits is None else [edits]), word
+    _, code, quoted = toxicity.stem_hits(automaton, next(blocks(pa.array(["“débile” «debile»", "—débile"]))))
+    assert [c % 2 for c in code] == [0, 1, 0] and quoted.tolist() == [True, True, False]
+
+
+def test_refused_misspellings_leave_the_others():
+    automaton = toxicity.StemAutomaton(["trash", "brass"])
+    hits = lambda word: [int(c) for c in toxicity.stem_hits(automaton, next(blocks(pa.array([word]))))[1]]
+    assert (hits("crash"), hits("tr4sh"), hits("trash")) == ([toxicity.FIRST], [toxicity.LATER], [0])
+    automaton.refuse({toxicity.FIRST})
+    assert (hits("crash"), hits("tr4sh"), hits("trash")) == ([], [toxicity.LATER], [0])
+
+
 def test_page_languages(spark, data_dir):
     rows = language.languages_of_pages(spark, data_dir).collect()
     assert len(rows) == spark.read.parquet(f"{data_dir}/pages.parquet").count()

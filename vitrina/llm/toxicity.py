@@ -3,8 +3,10 @@
 The lexicon holds stems: a few general insults, and word beginnings that mark
 toxic documents among labelled ones.  A trie of the stems is intersected with a
 Levenshtein automaton into one transition table, and all words of a block of
-text step through it at once.  The first letter must be right; most words drop
-out after two or three steps.  Each hit is then seen in its context: inside
+text step through it at once.  Edits are counted in characters, and the first
+letter may be wrong too.  As that makes other words out of some stems, each stem's
+misspellings with a right and with a wrong first letter are judged apart, by how
+often clean documents hold them.  Each hit is then seen in its context: inside
 quotation marks it counts apart.
 """
 
@@ -39,81 +41,122 @@ MAX_STEMS = 300
 FOLDS, HELD_OUT = 5, 0
 
 _LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[0x41:0x5B] += 32
+#: What an edit adds to a hit's code, at a later letter and at the first one.
+LATER, FIRST = 1, 3
+#: Bytes of the UTF-8 character that begins with a byte.
+_WIDTH = np.ones(256, np.int64)
+_WIDTH[0xC0:0xE0], _WIDTH[0xE0:0xF0], _WIDTH[0xF0:] = 2, 3, 4
 
 
 class StemAutomaton:
     """A table that steps words through all stems at once, with up to one edit for the longer ones.
 
-    ``hit[state]`` is 0, or 1 + 2 * stem + edits of the best match so far.
+    A match has the code 4 * stem, and ``LATER`` or ``FIRST`` more if it is misspelt.
+    ``hit[state]`` is 0, or 1 + the code of the best match so far.
     """
 
     def __init__(self, stems: Sequence[str]):
-        self.stems = list(stems)
-        words = [s.lower().encode() for s in self.stems]
-        letters = sorted({b for w in words for b in w})
-        self.classes = np.zeros(256, np.uint8)
-        self.classes[letters] = np.arange(1, len(letters) + 1)
+        self.stems = [s.lower() for s in stems]
+        letters = sorted(set("".join(self.stems)))
+        number_of = {letter: k for k, letter in enumerate(letters, 1)}
+        #: Letter number by code point, the same for capitals; the last entry stands for all higher code points.
+        self.letters = np.zeros(max([127, *(ord(x) for c in letters for x in (c, *c.upper()))]) + 2, np.int32)
+        for letter, k in number_of.items():
+            if len(letter.upper()) == 1:
+                self.letters[ord(letter.upper())] = k
+        for letter, k in number_of.items():
+            self.letters[ord(letter)] = k
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         fuzzy = [False]
-        for number, word in enumerate(words):
+        for number, word in enumerate(self.stems):
             node = 0
-            for b in word:
-                c = int(self.classes[b])
+            for letter in word:
+                fuzzy[node] |= len(word) >= FUZZY_LENGTH
+                c = number_of[letter]
                 if c not in children[node]:
                     children[node][c] = len(children)
                     children.append({})
                     fuzzy.append(False)
                 node = children[node][c]
-                fuzzy[node] |= len(self.stems[number]) >= FUZZY_LENGTH
+            fuzzy[node] |= len(word) >= FUZZY_LENGTH
             ends.setdefault(node, number)
 
         def closed(places: set[tuple[int, int]]) -> frozenset:
-            """Add the places reached by skipping a letter of the stem; drop those that an exact one covers."""
-            more = {(child, 1) for node, edits in places if node and not edits for child in children[node].values() if fuzzy[child]}
-            return frozenset(p for p in places | more if not (p[1] and (p[0], 0) in places))
+            """Add the places reached by skipping a letter of the stem; of each place, keep the one with the least edit."""
+            more = {(child, LATER if node else FIRST) for node, edit in places if not edit for child in children[node].values() if fuzzy[child]}
+            least: dict[int, int] = {}
+            for node, edit in places | more:
+                least[node] = min(edit, least.get(node, edit))
+            return frozenset(least.items())
 
         def step(places: frozenset, c: int) -> frozenset:
             after = set()
-            for node, edits in places:
+            for node, edit in places:
                 if c in children[node]:
-                    after.add((children[node][c], edits))
-                if node and not edits:
-                    if fuzzy[node]:
-                        after.add((node, 1))
-                    after.update((child, 1) for child in children[node].values() if fuzzy[child])
+                    after.add((children[node][c], edit))
+                if not edit and fuzzy[node]:
+                    made = LATER if node else FIRST
+                    after.add((node, made))
+                    after.update((child, made) for child in children[node].values() if fuzzy[child])
             return closed(after)
 
-        def best(places: frozenset) -> int:
-            done = [(edits, ends[node]) for node, edits in places if node in ends and (not edits or len(self.stems[ends[node]]) >= FUZZY_LENGTH)]
-            return min((2 * number + edits + 1 for edits, number in done if edits == min(done)[0]), default=0)
+        start = closed({(0, 0)})
+        number, waiting, rows = {frozenset(): 0, start: 1}, deque([start]), {0: np.zeros(len(letters) + 1, np.int32)}
+
+        def numbered(places: frozenset) -> int:
+            if places not in number:
+                number[places] = len(number)
+                waiting.append(places)
+            return number[places]
 
-        start = frozenset({(0, 0)})
-        number, waiting, rows = {frozenset(): 0, start: 1}, deque([start]), {0: [0] * (len(letters) + 1)}
         while waiting:
             places = waiting.popleft()
-            row = rows[number[places]] = []
-            for c in range(len(letters) + 1):
-                after = step(places, c)
-                if after not in number:
-                    number[after] = len(number)
-                    waiting.append(after)
-                row.append(number[after])
-        self.next = np.array([rows[k] for k in range(len(number))], np.int32)
-        self.hit = np.array([best(p) for p in number], np.int32)
+            # Letters that lead on from none of the places are all alike.
+            row = np.full(len(letters) + 1, numbered(step(places, 0)), np.int32)
+            for c in {c for node, _ in places for c in children[node]}:
+                row[c] = numbered(step(places, c))
+            rows[number[places]] = row
+        self.next = np.stack([rows[k] for k in range(len(number))])
+        #: Codes of all matches in each state that has any, the best first.
+        self.matches = {k: sorted((4 * ends[node] + edit for node, edit in places if node in ends and (not edit or len(self.stems[ends[node]]) >= FUZZY_LENGTH)),
+                                  key=lambda code: (code & 3, code)) for places, k in number.items() if any(node in ends for node, _ in places)}
+        self.refused: set[int] = set()
+        self.refuse(set())
+
+    def refuse(self, codes: set[int]) -> None:
+        """From now on, leave out the matches with these codes; words then count for the next best match."""
+        self.refused |= codes
+        self.hit = np.zeros(len(self.next), np.int32)
+        for state, found in self.matches.items():
+            self.hit[state] = next((code + 1 for code in found if code not in self.refused), 0)
+
+    def numbers(self, data: np.ndarray) -> np.ndarray:
+        """The letter number of each character, at its first byte."""
+        out = self.letters[:128][np.minimum(data, 127)]
+        at = np.flatnonzero(data >= 0x80)
+        at = at[data[at] >= 0xC0]
+        width = _WIDTH[data[at]]
+        point = data[at] & (0x7F >> width)
+        for k in range(1, 4):
+            longer = width > k
+            point[longer] = (point[longer] << 6) | (data[at[longer] + k] & 0x3F)
+        out[at] = self.letters[np.minimum(point, len(self.letters) - 1)]
+        return out
 
     def match(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the words begin with a stem or nearly so, and 2 * stem + edits for each of them."""
+        """Which of the words begin with a stem or nearly so, and the code of each match."""
         found = np.zeros(len(start), np.int32)
         word, at, state = np.arange(len(start)), start, np.ones(len(start), np.int32)
+        letter = self.numbers(data)
         while len(word):
-            state = self.next[state, self.classes[_FOLD[data[at]]]]
+            state = self.next[state, letter[at]]
             hit = self.hit[state]
-            better = (hit > 0) & ((found[word] == 0) | ((hit & 1) > (found[word] & 1)))
-            found[word[better]] = hit[better]
-            at = at + 1
+            some = np.flatnonzero(hit)
+            old = found[word[some]]
+            some = some[(old == 0) | ((hit[some] - 1 & 3) < (old - 1 & 3))]
+            found[word[some]] = hit[some]
+            at = at + _WIDTH[data[at]]
             alive = (state > 0) & (at < end[word])
             word, at, state = word[alive], at[alive], state[alive]
         which = np.flatnonzero(found)
@@ -121,8 +164,16 @@ class StemAutomaton:
 
 
 def _word_ranges(block: Block) -> tuple[np.ndarray, np.ndarray]:
-    inside = np.zeros(len(block.data) + 2, bool)
-    inside[1:-1] = _LETTERS[block.data]
+    data = block.data
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = _LETTERS[data]
+    # Quotation marks, dashes and other signs beyond ASCII are no letters: U+0080 to U+00BF and U+2000 to U+207F.
+    # Soft hyphens and joiners don't show, so they end no word.
+    sign = np.flatnonzero((data[:-1] == 0xC2) & (data[1:] != 0xAD))
+    inside[sign + 1] = inside[sign + 2] = False
+    sign = np.flatnonzero(data[:-2] == 0xE2)
+    sign = sign[((data[sign + 1] == 0x80) & ~np.isin(data[sign + 2], (0x8B, 0x8C, 0x8D))) | (data[sign + 1] == 0x81)]
+    inside[sign + 1] = inside[sign + 2] = inside[sign + 3] = False
     edge = inside[1:] != inside[:-1]
     cut = np.zeros(len(block.data) + 1, bool)
     cut[block.starts] = True
@@ -132,7 +183,7 @@ def _word_ranges(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def stem_hits(automaton: StemAutomaton, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, 2 * stem + edits, and whether it is quoted, of every hit in a block."""
+    """Document, code, and whether it is quoted, of every hit in a block."""
     start, end = _word_ranges(block)
     which, code = automaton.match(block.data, start, end)
     start, end = start[which], end[which]
@@ -151,19 +202,16 @@ def stem_hits(automaton: StemAutomaton, block: Block) -> tuple[np.ndarray, np.nd
 
 
 class ToxicityModel:
-    """The automaton, which stems may be misspelled, and the weights of a document's hits."""
+    """The automaton and the weights of a document's hits."""
 
     def __init__(self, stems: Sequence[str]):
         self.automaton = StemAutomaton(stems)
-        self.forgiving = np.ones(len(stems), bool)
         # A text without hits, its hits, and the share of them in quotations.
         self.weights = np.array([-4.0, 4.0, -3.0])
 
     def features(self, block: Block) -> np.ndarray:
         doc, code, quoted = stem_hits(self.automaton, block)
-        edited = (code & 1).astype(bool)
-        used = ~edited | self.forgiving[code >> 1] if len(code) else edited
-        doc, edited, quoted = doc[used], edited[used], quoted[used]
+        edited = (code & 3) > 0
         count = lambda rows: np.bincount(doc[rows], minlength=len(block.starts))
         exact, near, told = count(~edited), count(edited), count(quoted)
         return np.stack([np.ones(len(exact)), np.log1p(exact + NEAR * near), told / np.maximum(1, exact + near)], axis=1)
@@ -213,15 +261,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     def near_misses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            label = np.array(batch.column(1).to_pylist())
             for block in blocks(batch.column(0)):
                 doc, code, _ = stem_hits(model.automaton, block)
-                pairs = np.unique(np.stack([doc[code & 1 == 1], code[code & 1 == 1] >> 1], axis=1), axis=0)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].astype(np.int64)), pa.array(label[block.first + pairs[:, 0]], pa.int32())], ["stem", "label"])
-
-    clean = max(1, sample.where("label = 0").count())
-    for stem, n in sample.mapInArrow(near_misses, "stem long, label int").where("label = 0").groupBy("stem").count().collect():
-        model.forgiving[stem] = n < 0.001 * clean
+                pairs = np.unique(np.stack([doc, code], axis=1)[code & 3 > 0], axis=0)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 1].astype(np.int64))], ["code"])
+
+    clean = sample.where("label = 0")
+    most = 0.001 * max(1, clean.count())
+    # A word whose best match is refused may nearly match another stem, so they are counted until none is refused.
+    while common := {r["code"] for r in clean.mapInArrow(near_misses, "code long").groupBy("code").count().where(F.col("count") >= most).collect()}:
+        model.automaton.refuse(common)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
