@@ -27,6 +27,13 @@ def test_quality_network(spark, data_dir):
     assert bad > 0.95 and good > 0.99
 
 
+@pytest.mark.parametrize("labels", [[], [(k, 1) for k in range(9)], [(k, 0) for k in range(9)]])
+def test_documents_stay_without_labels_of_both_kinds(spark, labels):
+    docs = spark.createDataFrame([(k, f"A clean text about the weather on day {k}.") for k in range(20)], "doc_id long, text string")
+    kept = quality_model.drop_bad(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert sorted(r["doc_id"] for r in kept.collect()) == list(range(20))
+
+
 def test_toxicity(spark, data_dir):
     clean, toxic = held_out_accuracy(spark, toxicity.document_toxicity(spark, data_dir), data_dir, "toxic")
     assert clean > 0.99 and toxic > 0.8

@@ -50,6 +50,7 @@ class ByteNetwork:
         self.bias = np.full(FILTERS, -1, np.float32)
         self.weights = draw.normal(0, 0.05, (3, FILTERS)).astype(np.float32)
         self.offset = np.zeros(1, np.float32)
+        self.fitted = False
 
     def responses(self, rows: np.ndarray) -> np.ndarray:
         """Response of each filter at each place of each chunk."""
@@ -96,6 +97,7 @@ class ByteNetwork:
                     m += 0.1 * (g - m)
                     s += 0.01 * (g * g - s)
                     p -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-6)
+        self.fitted = True
         return self
 
     def _slopes(self, texts: list[np.ndarray], labels: np.ndarray) -> list[np.ndarray]:
@@ -130,11 +132,14 @@ def _sample_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
-    """Fit the network to ``labels.quality`` (1 good, 0 bad) of a bounded sample outside the held-out fold."""
+    """Fit the network to ``labels.quality`` (1 good, 0 bad) of a bounded sample outside the held-out fold.
+
+    A sample without good or without bad documents shows no difference to learn, and the network stays as it was drawn.
+    """
     sample = labelled_sample(docs, labels, "quality", FOLDS, HELD_OUT, SAMPLE).mapInArrow(_sample_chunks, "rows binary, label int").collect()
     sample = sorted((bytes(r["rows"]), r["label"]) for r in sample)
     network = ByteNetwork()
-    if sample:
+    if len({y for _, y in sample}) > 1:
         network.fit([np.frombuffer(r, np.uint8).reshape(-1, CHUNK) for r, _ in sample], np.array([y for _, y in sample], np.float32))
     return network
 
@@ -142,8 +147,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score``, the probability from 0 to 1 that a document is good.
 
-    Null and empty texts get the score of an empty text.  Without any labels
-    the network stays as it was drawn, and scores carry no meaning.
+    Null and empty texts get the score of an empty text.  Without
+    labels of both kinds the network stays as it was drawn, and scores carry no
+    meaning.
     """
     docs = docs.select("doc_id", "text")
     sent = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
@@ -158,8 +164,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_bad(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score at least 0.5, with all their columns."""
-    sent = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels))
+    """The documents that score at least 0.5, with all their columns.
+
+    Without labels of both good and bad documents nothing can be told apart, and all documents are kept.
+    """
+    network = fit_quality(docs, labels)
+    if not network.fitted:
+        return docs
+    sent = docs.sparkSession.sparkContext.broadcast(network)
     text = docs.columns.index("text")
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
