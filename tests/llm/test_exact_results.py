@@ -63,14 +63,15 @@ def test_copies_linked_only_through_others(spark):
     assert {r["component"] for r in found} == {0}
 
 
+@pytest.mark.parametrize("find", [repeats.repeated_ranges, repeats.covered_ranges])
 @pytest.mark.parametrize("crowd", [1000, 1])
-def test_repeated_bytes(corpus, monkeypatch, crowd):
+def test_repeated_bytes(corpus, monkeypatch, crowd, find):
     """The result is the same whether anchors are split or not."""
     monkeypatch.setattr(repeats, "CROWD", crowd)
     rows, docs, _ = corpus
     seen = Counter(t.encode()[k:k + 200] for _, t in rows for k in range(len(t.encode()) - 199))
     covered = defaultdict(set)
-    for r in repeats.repeated_ranges(docs).collect():
+    for r in find(docs).collect():
         assert r["end"] - r["start"] >= 200
         covered[r["doc_id"]].update(range(r["start"], r["end"]))
     for i, t in rows:
@@ -78,6 +79,22 @@ def test_repeated_bytes(corpus, monkeypatch, crowd):
         assert covered[i] == {b for k in range(len(data) - 199) if seen[data[k:k + 200]] > 1 for b in range(k, k + 200)}
 
 
+@pytest.mark.parametrize("crowd", [1000, 1])
+def test_repeats_come_with_all_occurrences(spark, corpus, monkeypatch, crowd):
+    """Copies of a text are in the group of each passage that another text shares with them."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    rows, docs, _ = corpus
+    data = {i: t.encode() for i, t in rows}
+    groups, strings = defaultdict(list), defaultdict(set)
+    for r in repeats.repeated_ranges(docs).collect():
+        groups[r["repeat"]].append((r["doc_id"], r["start"]))
+        strings[r["repeat"]].add(data[r["doc_id"]][r["start"]:r["end"]])
+    assert all(len(s) == 1 for s in strings.values())
+    assert len({next(iter(s)) for s in strings.values()}) == len(groups)
+    for repeat, (string,) in strings.items():
+        assert sorted(groups[repeat]) == sorted((i, k.start()) for i, d in data.items() for k in re.finditer(b"(?=" + re.escape(string) + b")", d))
+
+
 def test_prefix_intervals():
     texts = [b"aab", b"aac", b"ab", b"b", b"b"]
     assert sorted(repeats.prefix_intervals(texts)) == [(0, 0, 4), (1, 0, 2), (1, 3, 4), (2, 0, 1)]

@@ -15,7 +15,7 @@ with very many occurrences is first split by more of the text around it.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -105,12 +105,30 @@ def prefix_intervals(texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
             stack.append((shared, low))
 
 
-def anchored_repeats(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int, int]]:
-    """Repeats of at least ``length`` bytes around one anchor: member, bytes before the anchor, bytes from it on.
+def anchored_repeats(before: list[bytes], after: list[bytes], length: int) -> Iterator[tuple[int, int, int, int]]:
+    """Every repeat of at least ``length`` bytes around one anchor, once per member: member, repeat, bytes before the anchor, bytes from it on.
 
-    ``before`` holds each member's text before the anchor, read backwards.
+    ``before`` holds each member's text before the anchor, read backwards.  A
+    repeat can be extended to neither side without losing members.
     """
     order = sorted(range(len(after)), key=after.__getitem__)
+    texts = [after[i] for i in order]
+    for depth, low, high in prefix_intervals(texts):
+        places = sorted(range(low, high + 1), key=lambda k: before[order[k]])
+        for left, first, last in prefix_intervals([before[order[k]] for k in places]):
+            own = places[first:last + 1]
+            # Members that share more after the anchor come with an inner interval.
+            if left + depth < length or _common(texts[min(own)], texts[max(own)]) > depth:
+                continue
+            key = hashlib.blake2b(b"%d " % left + before[order[own[0]]][:left] + texts[own[0]][:depth], digest_size=8)
+            repeat = int.from_bytes(key.digest(), "big", signed=True)
+            for k in own:
+                yield order[k], repeat, left, depth
+
+
+def anchored_ranges(before: list[bytes], after: list[bytes], length: int) -> list[tuple[int, int, int, int]]:
+    """Ranges that cover the same bytes as ``anchored_repeats`` does, without telling the repeats apart: they are all number 0."""
+    order = sorted(range(len(after)), key=after.__getitem__)
     found = []
     for depth, low, high in prefix_intervals([after[i] for i in order]):
         members = sorted(order[low:high + 1], key=before.__getitem__)
@@ -118,7 +136,7 @@ def anchored_repeats(before: list[bytes], after: list[bytes], length: int) -> li
         for k, i in enumerate(members):
             left = max(shared[k], shared[k + 1])
             if left + depth >= length:
-                found.append((i, left, depth))
+                found.append((i, 0, left, depth))
     return found
 
 
@@ -161,12 +179,10 @@ def _around(out: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
     )
 
 
-def _compare(length: int):
+def _compare(length: int, compare_group: Callable[[list[bytes], list[bytes], int], Iterable[tuple[int, int, int, int]]]):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[tuple] = []
-
         def groups() -> Iterator[list[tuple]]:
-            nonlocal kept
+            kept: list[tuple] = []
             for batch in batches:
                 for row in zip(*(c.to_pylist() for c in batch.columns)):
                     if kept and kept[0][0] != row[0]:
@@ -176,35 +192,26 @@ def _compare(length: int):
             if kept:
                 yield kept
 
-        kind = None
         out: list[tuple] = []
 
         def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-            columns = list(zip(*rows)) or [()] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "repeat", "start", "end"])
+            columns = list(zip(*rows)) or [()] * 5
+            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "at", "repeat", "left", "right"])
 
         for group in groups():
             if len(group) > 1:
-                for i, left, right in anchored_repeats([r[3] for r in group], [r[4] for r in group], length):
-                    anchor, doc, at = group[i][:3]
-                    out.append((doc, anchor, at - left, at + right))
-            if len(out) > 50_000:
-                yield batch_of(out)
-                out = []
+                for i, repeat, left, right in compare_group([r[3] for r in group], [r[4] for r in group], length):
+                    out.append((*group[i][1:3], repeat, left, right))
+                    if len(out) > 50_000:
+                        yield batch_of(out)
+                        out = []
         yield batch_of(out)
 
     return compare
 
 
-def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Byte ranges ``start`` to ``end`` of each ``doc_id`` that occur elsewhere, at least ``length`` bytes long each.
-
-    Ranges of one document may overlap; their union is every byte covered by a
-    repeated string of ``length`` bytes.  ``repeat`` is equal for all
-    occurrences of a repeat.  ``docs`` has ``doc_id`` (whole numbers, one row
-    each) and ``text``; null texts have no bytes, other columns are ignored.
-    """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+def _anchored_spans(docs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """All spans whose anchor occurs more than once, and the distinct ones among them with their number and ``one`` of their places."""
     all_spans = docs.mapInArrow(_spans(length), "doc_id long, anchor long, span long, at long, before int, after int")
     often = all_spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("span").alias("least"), F.max("span").alias("most")).where("n > 1")
     # As tables of their own, these counts leave Spark free to split an anchor or span that a large share of all rows has.
@@ -214,16 +221,54 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     counted = staged(shared.groupBy("anchor", "span", "varied", "crowded").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "before", "after")).alias("one"),
         F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares")), "repeat-spans")
+    return shared, counted
+
+
+def _everywhere(shared: DataFrame, found: DataFrame) -> DataFrame:
+    """``found``, which has columns of ``counted``, for every place of its spans."""
     # A repeated span goes only to those shares that hold rows of it.
     held = F.explode(F.filter(F.sequence(F.lit(0), F.lit(SHARES - 1)), lambda k: F.getbit("shares", k) == 1)).alias("share")
-    whole = shared.join(counted.where("n > 1").select("anchor", "span", held), ["anchor", "span", "share"]).select(
-        "doc_id", F.col("span").alias("repeat"), (F.col("at") - F.col("before")).alias("start"), (F.col("at") + F.col("after")).alias("end"))
-    wanted = counted.where("varied").select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
-    texts = docs.join(wanted.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
+    return shared.join(found.select("*", held).drop("shares"), ["anchor", "span", "share"])
+
+
+def _compared(docs: DataFrame, wanted: DataFrame, length: int, compare_group: Callable) -> DataFrame:
+    """What ``compare_group`` finds among the wanted ones of the distinct spans, by the place of each."""
+    places = wanted.select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
+    texts = docs.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
     around = texts.mapInArrow(_cut_texts(length), "anchor long, doc_id long, at long, before binary, after binary")
-    partial = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _compare(length), "doc_id long, repeat long, start long, end long")
-    return whole.union(partial)
+    return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _compare(length, compare_group), "doc_id long, at long, repeat long, left long, right long")
+
+
+def repeated_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Repeats of at least ``length`` bytes with all their occurrences: ``repeat`` and the bytes ``start`` to ``end`` of ``doc_id``.
+
+    Rows have the same ``repeat`` if and only if their bytes are the same string.
+    Ranges of one document may overlap; their union is every byte covered by a
+    repeated string of ``length`` bytes.  Among the windows of one anchor, a
+    repeat can't be extended without losing occurrences; a longer passage comes
+    as several repeats that overlap.  ``docs`` has ``doc_id`` (whole numbers, one
+    row each) and ``text``; null texts have no bytes, other columns are ignored.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    shared, counted = _anchored_spans(docs, length)
+    whole = _everywhere(shared, counted.where("n > 1 and not varied").select("anchor", "span", "shares")).selectExpr(
+        "doc_id", "span as repeat", "at - before as start", "at + after as end")
+    # A span that occurs several times is compared as two, so that it is a repeat by itself too.
+    twice = counted.where("varied").withColumn("copy", F.explode(F.expr("sequence(1, if(n > 1, 2, 1))")))
+    found = staged(_compared(docs, twice, length, anchored_repeats).distinct(), "repeat-groups")
+    spans_of = counted.where("varied").select("one.doc_id", "one.at", "anchor", "span", "shares")
+    groups = found.join(spans_of, ["doc_id", "at"]).drop("doc_id", "at")
+    return whole.union(_everywhere(shared, groups).selectExpr("doc_id", "repeat", "at - left as start", "at + right as end"))
+
+
+def covered_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Ranges ``start`` to ``end`` with the same union as those of ``repeated_ranges``, in far fewer rows where many texts are alike."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    shared, counted = _anchored_spans(docs, length)
+    whole = _everywhere(shared, counted.where("n > 1").select("anchor", "span", "shares")).selectExpr("doc_id", "at - before as start", "at + after as end")
+    partial = _compared(docs, counted.where("varied"), length, anchored_ranges)
+    return whole.union(partial.selectExpr("doc_id", "at - left as start", "at + right as end"))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,6 +297,6 @@ def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document when all repeated passages of 200 bytes or more are taken out."""
     docs = load_table(spark, data_dir, "documents").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ranges = repeated_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    ranges = covered_ranges(docs).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     return docs.join(ranges, "doc_id", "left").select("doc_id", "text", "ranges").mapInArrow(
         _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
