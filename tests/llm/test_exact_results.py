@@ -124,6 +124,15 @@ def test_benchmark_windows(spark, corpus, pass_bytes):
         assert r["items"] == sorted(names)
 
 
+@pytest.mark.parametrize("pass_bytes", [64_000_000, 30])
+def test_benchmark_windows_of_rows_with_the_same_id(spark, pass_bytes):
+    docs = spark.createDataFrame([(1, "a b c"), (1, "x d e f"), (None, "d e f"), (None, "y")], "doc_id long, text string")
+    items = spark.createDataFrame([(str(k), t) for k, t in enumerate(["a b c", "d e f", "g h i", "j k l"])], "item_id string, text string")
+    found = decontamination.find_windows(docs, items, pass_bytes=pass_bytes).collect()
+    assert sorted((r["doc_id"] or 0, r["n_words"], [tuple(s) for s in r["spans"]], r["items"]) for r in found) == [
+        (0, 1, [], []), (0, 3, [(0, 3)], ["1"]), (1, 3, [(0, 3)], ["0"]), (1, 4, [(1, 4)], ["1"])]
+
+
 def test_packing_keeps_every_byte(corpus, spark):
     rows, docs, _ = corpus
     rows = [*rows, (-1, "é" * 5000)]

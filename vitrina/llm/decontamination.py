@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.llm.arrays import LETTER_WORDS, Block, Words, blocks, ragged, words
+from vitrina.llm.staging import staged
 from vitrina.sources.tables import load_table
 
 WINDOW_WORDS = 10
@@ -148,9 +149,12 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     """
     docs = docs.select("doc_id", "text")
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.coalesce("text", F.lit("")).alias("text"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
     size = items.agg(F.sum(F.octet_length("text") + F.octet_length("item_id") + 16)).first()[0] or 0
     passes = -(-size // pass_bytes) or 1
+    if passes > 1:
+        # Ids may be missing or repeated, so what the passes find is put together by a stored number of the row.
+        docs = staged(docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text"), "numbered-documents")
+    kind = docs.schema["doc_id"].dataType.simpleString()
     parts = []
     for k in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k) if passes > 1 else items
@@ -171,7 +175,7 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
     )
-    return merged.withColumn("spans", F.expr(
+    return merged.withColumn("doc_id", F.col("doc_id.doc_id")).withColumn("spans", F.expr(
         "aggregate(spans, cast(array() as array<struct<first:bigint,last:bigint>>), (a, s) -> "
         "case when size(a) > 0 and s.first <= a[size(a) - 1].last "
         "then concat(slice(a, 1, size(a) - 1), array(named_struct('first', a[size(a) - 1].first, "
