@@ -63,6 +63,21 @@ def test_copies_linked_only_through_others(spark):
     assert {r["component"] for r in found} == {0}
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(2, text), (2, text), (3, f"{text} end"), (4, "another text"), (4, "another text"), (4, "a third one"), (None, text), (None, "x")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as _id")).collect()
+    assert sorted(r["doc_id"] or 0 for r in kept) == [0, 0, 2, 4]
+
+
+def test_near_copies_around_a_hub_beside_another_text(spark):
+    """Copies with different changes are one group; a text that only resembles them stays apart."""
+    base = [f"w{k}" for k in range(150)]
+    rows = [(i, " ".join(base[:i] + [f"new{i}"] + base[i + 1:])) for i in range(1, 140)] + [(500, " ".join(base[:118] + [f"v{k}" for k in range(32)]))]
+    found = {r["doc_id"]: r["component"] for r in near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: 1 if i < 500 else 500 for i, _ in rows}
+
+
 @pytest.mark.parametrize("find", [repeats.repeated_ranges, repeats.covered_ranges])
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_repeated_bytes(corpus, monkeypatch, crowd, find):
@@ -133,6 +148,13 @@ def test_benchmark_windows_of_rows_with_the_same_id(spark, pass_bytes):
         (0, 1, [], []), (0, 3, [(0, 3)], ["1"]), (1, 3, [(0, 3)], ["0"]), (1, 4, [(1, 4)], ["1"])]
 
 
+def test_short_items_drop_no_documents(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "yes, the cat"), (2, f"so {passage}."), (3, "ten nine eight")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "yes"), ("b", "the"), ("c", passage), ("d", "Ten, nine"), ("e", None)], "item_id string, text string")
+    assert [r["doc_id"] for r in decontamination.drop_contaminated(docs, items).orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_packing_keeps_every_byte(corpus, spark):
     rows, docs, _ = corpus
     rows = [*rows, (-1, "é" * 5000)]
@@ -161,6 +183,12 @@ def test_personal_data(spark):
     assert out["n_chars"] == len(out["text"])
 
 
+def test_redaction_leaves_other_columns_alone(spark):
+    # A made-up address beside a column with the name that spans have elsewhere.
+    docs = spark.createDataFrame([(1, "mail a@b.example", "mine", 2)], "doc_id long, text string, Personal string, personal_spans int")
+    assert tuple(personal_data.redact(docs).first()) == (1, "mail [EMAIL]", "mine", 2)
+
+
 def found_kinds(spark, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     return [[(s["kind"], texts[r["doc_id"]][s["first"]:s["last"]]) for s in r["personal"]]
@@ -204,6 +232,25 @@ def test_quality_rules_measure_and_keep_their_promise(spark):
     assert (m["n_words"], m["n_symbols"], m["n_capitals"], m["n_lines"], m["n_dup_lines"], m["n_repeat_words"]) == (19, 1, 1, 3, 1, 18)
 
 
+def test_rules_share_one_promise(spark):
+    """Good documents that each break another rule count together."""
+    # Made-up documents: junk breaks every rule, and of the good ones up to 2 % break one rule each, in turn.
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    flaws = [lambda w: [x + "$$$" for x in w], lambda w: [x.upper() for x in w], lambda w: w[:30] + [f"\n{w[0]}"] * 9]
+    rows, labels = [], []
+    for i in range(9000):
+        words, good = [word() for _ in range(40)], i % 3 > 0
+        for flaw in flaws if not good else [flaws[i // 150 % 3]] if i % 150 in (1, 2, 4) else []:
+            words = flaw(words)
+        rows.append((i, " ".join(words), "en"))
+        labels.append((i, int(good)))
+    docs, known = spark.createDataFrame(rows, "doc_id long, text string, lang string"), spark.createDataFrame(labels, "doc_id long, quality int")
+    found = quality_rules.judged(docs, known).where("not base_failed").collect()
+    lost = sum(not r["kept"] for r in found if r["doc_id"] % 3)
+    assert lost <= 0.01 * 6000
+
+
 def test_binomial_tail(spark):
     from math import comb
 

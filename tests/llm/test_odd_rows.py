@@ -37,15 +37,15 @@ OPERATORS = {
     "language": (lambda t: language.page_languages(t["pages"], t["docs"]), 4),
     "quality_rules": (lambda t: quality_rules.judged(t["docs"], t["labels"]), 10),
     "personal_data": (lambda t: personal_data.personal_spans(t["docs"].drop("personal")), 10),
-    "redaction": (lambda t: personal_data.redact(t["docs"].drop("personal")), 10),
+    "redaction": (lambda t: personal_data.redact(t["docs"]), 10),
     "chat": (lambda t: chat.conversations(t["messages"], best=None), 3),
     "quality_model": (lambda t: quality_model.quality_scores(t["docs"], t["labels"]), 10),
     "toxicity": (lambda t: toxicity.toxicity_scores(t["docs"], t["labels"]), 10),
     "repeats": (lambda t: repeats.repeated_ranges(t["docs"]), None),
     "decontamination": (lambda t: decontamination.find_windows(t["docs"], t["bench"]), 10),
-    "clean_of_benchmarks": (lambda t: decontamination.drop_contaminated(t["docs"], t["bench"]), 8),
+    "clean_of_benchmarks": (lambda t: decontamination.drop_contaminated(t["docs"], t["bench"]), 10),
     "near_duplicates": (lambda t: near_duplicates.near_duplicates(t["docs"]), 10),
-    "one_of_each": (lambda t: near_duplicates.drop_near_duplicates(t["docs"]), 9),
+    "one_of_each": (lambda t: near_duplicates.drop_near_duplicates(t["docs"]), 8),
 }
 
 

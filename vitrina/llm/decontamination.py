@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,8 @@ from vitrina.sources.tables import load_table
 WINDOW_WORDS = 10
 #: Benchmark items are matched in passes over the corpus; one pass sends at most this many bytes of items to the tasks.
 PASS_BYTES = 64_000_000
+#: The words of ``LETTER_WORDS`` as a pattern.
+ITEM_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class WordFilter:
@@ -164,9 +167,13 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
         for slot, n in counted.groupBy("slot").agg(F.sum("n")).collect():
             frequency[slot] = n
         index.order_by_rarity(frequency)
-        parts.append(_match(docs, index, kind))
-    if passes == 1:
-        return parts[0]
+        sent = docs.sparkSession.sparkContext.broadcast(index)
+        part = _match(docs, sent, kind)
+        if passes == 1:
+            return part
+        # Only one pass has its items in memory at a time.
+        parts.append(staged(part, "benchmark-pass"))
+        sent.unpersist()
     together = parts[0]
     for part in parts[1:]:
         together = together.unionByName(part)
@@ -183,9 +190,7 @@ def find_windows(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
     ))
 
 
-def _match(docs: DataFrame, index: WindowIndex, kind: str) -> DataFrame:
-    sent = docs.sparkSession.sparkContext.broadcast(index)
-
+def _match(docs: DataFrame, sent: Broadcast[WindowIndex], kind: str) -> DataFrame:
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = _scan(sent.value)
         for batch in batches:
@@ -202,8 +207,12 @@ def _match(docs: DataFrame, index: WindowIndex, kind: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    hit = find_windows(docs, items, window).where(F.size("items") > 0).select(F.col("doc_id").alias("_hit"))
+    """The documents in which no benchmark window of ``window`` words occurs, with all their columns.
+
+    Shorter items, such as a single common word, say nothing about where a text is from and are left out.
+    """
+    long_enough = F.size(F.regexp_extract_all("text", F.lit(ITEM_WORD), F.lit(0))) >= window
+    hit = find_windows(docs, items.where(long_enough), window).where(F.size("items") > 0).select(F.col("doc_id").alias("_hit"))
     return docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit"]), "left_anti")
 
 

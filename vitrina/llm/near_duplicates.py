@@ -168,21 +168,24 @@ def _across(around: DataFrame, found: DataFrame, sets: DataFrame, similarity: fl
     Shingles that the hub lacks come first in a document's order, then those it
     has.  Two documents that are alike share one of their first shingles, with
     enough of both left after it.  So copies with different changes don't meet.
+    A hub's largest component is on one side of the join only, so its documents
+    never meet each other.
     """
     own = around.join(found.withColumnRenamed("node", "id"), "id", "left").select(
         "hub", "id", F.coalesce("component", "id").alias("component"))
-    mixed = own.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    texts = own.join(mixed.select("hub"), "hub").join(sets, "id").join(
+    mixed = own.groupBy("hub", "component").count().groupBy("hub").agg(
+        F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
+    texts = own.join(mixed.select("hub", F.col("top.component").alias("largest")), "hub").join(sets, "id").join(
         sets.select(F.col("id").alias("hub"), F.col("shingles").alias("common")), "hub")
     ordered = F.concat(F.sort_array(F.array_except("shingles", "common")), F.sort_array(F.array_intersect("shingles", "common")))
     n, percent = F.size("shingles"), round(similarity * 100)
     first = texts.select(
-        "hub", "id", "component", n.alias("n"),
+        "hub", "id", "component", (F.col("component") == F.col("largest")).alias("main"), n.alias("n"),
         F.posexplode(F.slice(ordered, F.lit(1), n - F.ceil(n * percent / 100).cast("int") + 1)).alias("place", "shingle"),
-    ).select("hub", "shingle", "id", "component", "n", (F.col("n") - F.col("place")).alias("rest"))
-    other = first.select("hub", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "rest")])
+    ).select("hub", "shingle", "id", "component", "main", "n", (F.col("n") - F.col("place")).alias("rest"))
+    other = first.where("not main").select("hub", "shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "rest")])
     return first.join(other, ["hub", "shingle"]).where(
-        (F.col("id") < F.col("id_b")) & (F.col("component") != F.col("component_b"))
+        (F.col("main") | (F.col("id") < F.col("id_b"))) & (F.col("component") != F.col("component_b"))
         & (F.least("rest", "rest_b") * (100 + percent) >= (F.col("n") + F.col("n_b")) * percent)
     ).select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct()
 
@@ -226,10 +229,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of every group of near copies, the one with the least id, with all its columns."""
-    found = near_duplicates(docs, shingle_words, similarity)
-    other = found.where("component <> doc_id").select(F.col("doc_id").alias("_copy"))
-    return docs.join(other, docs["doc_id"] == other["_copy"], "left_anti")
+    """One document of every group of near copies, the one with the least id, with all its columns.
+
+    Of rows with the same id one stays.  Rows without an id all stay.
+    """
+    found = staged(near_duplicates(docs, shingle_words, similarity).select("doc_id", "component"), "near-groups")
+    other = found.where("component <> doc_id").select(F.col("doc_id").alias("_id"))
+    kept = docs.join(other, docs["doc_id"] == other["_id"], "left_anti")
+    repeated = staged(found.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 and _id is not null").select("_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    again = kept["doc_id"] == repeated["_id"]
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

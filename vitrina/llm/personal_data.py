@@ -144,14 +144,14 @@ def _confirmed(text: Column, kind: Kind) -> Column:
     return spans if kind.name in FIRM else F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)
 
 
-def personal_spans(docs: DataFrame) -> DataFrame:
-    """All columns of ``docs`` and ``personal``: spans with ``kind``, ``first``, ``last``, ``score``, by kind and place.
+def personal_spans(docs: DataFrame, name: str = "personal") -> DataFrame:
+    """All columns of ``docs`` and, under ``name``, spans with ``kind``, ``first``, ``last``, ``score``, by kind and place.
 
     A null text has no spans.  Spans of one kind don't overlap, those of
     different kinds may.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.withColumn("personal", F.concat(*[_confirmed(text, kind) for kind in KINDS]))
+    return docs.withColumn(name, F.concat(*[_confirmed(text, kind) for kind in KINDS]))
 
 
 def redact(docs: DataFrame) -> DataFrame:
@@ -166,11 +166,14 @@ def redact(docs: DataFrame) -> DataFrame:
         start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
         return F.aggregate(spans, start, add, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
 
-    in_order = F.array_sort(F.transform("personal", lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"), s["kind"].alias("kind"))))
-    found = personal_spans(docs)
-    out = found.withColumn("text", F.when(F.size("personal") > 0, splice(F.col("text"), in_order)).otherwise(F.col("text")))
+    name = "personal"
+    while name in map(str.lower, docs.columns):
+        name += "_spans"
+    in_order = F.array_sort(F.transform(name, lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last"), s["kind"].alias("kind"))))
+    found = personal_spans(docs, name)
+    out = found.withColumn("text", F.when(F.size(name) > 0, splice(F.col("text"), in_order)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("personal") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.size(name) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
     return out.select(*docs.columns)
 
 

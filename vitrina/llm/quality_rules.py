@@ -1,12 +1,12 @@
 """Quality rules with cutoffs that keep the share of good documents they reject below a stated risk.
 
-Each rule measures something that junk has more of.  Its cutoff is found anew in
-every stratum (language) from labelled documents: at a candidate cutoff, the
-exact binomial test must rule out that more than ``RISK`` of the good documents
-lie above it.  Cutoffs are tested from the loosest on, which needs no
-correction; across rules and strata the confidence is split evenly.  A looser
-cutoff keeps the promise too, so the loosest that still catches nearly all the
-junk is taken.  All of it runs on built-in functions.
+Each rule measures something that junk has more of.  Its cutoffs are found anew in
+every stratum (language) from labelled documents, in two steps.  One half of them
+proposes cutoffs at several levels of strictness.  On the other half, all rules
+together must pass the exact binomial test that they reject no more than ``RISK`` of the
+good documents.  Levels are tested from the loosest on, up to the first that fails,
+which needs no correction; across strata the confidence is split evenly.  All of
+it runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from vitrina.sources.tables import load_table
 
 RISK = 0.01
 CONFIDENCE = 0.95
+#: Shares of the risk that a single rule may use up on the proposing half, from the loosest level on.
+LEVELS = (0.1, 0.2, 0.5, 1.0)
 #: Of the junk that the strictest permitted cutoff catches, the share that the chosen one still must.
 CAUGHT = 0.99
 #: Cutoffs are multiples of 1 / STEPS.
@@ -89,27 +91,46 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.aggregate(terms, F.struct(none.alias("term"), none.alias("total")), add, lambda s: F.exp(s["total"]))
 
 
+def _proposed(counted: DataFrame, risk: float) -> DataFrame:
+    """``stratum``, ``level`` and the ``limits`` of the rules: for each, the loosest that catches nearly all the junk it can.
+
+    ``counted`` has the numbers of ``good`` and ``bad`` documents by ``stratum``, ``rule`` and ``value``.
+    """
+    group = Window.partitionBy("stratum", "rule")
+    above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    before = lambda c: F.coalesce(F.sum(c).over(above), F.lit(0))
+    sums = counted.select("stratum", "rule", "value", F.sum("good").over(group).alias("n"), before("good").alias("lost"), before("bad").alias("caught"))
+    levels = sums.where("caught > 0").withColumn("level", F.explode(F.array(*[F.lit(x) for x in LEVELS]))).where(
+        F.col("lost") <= F.col("n") * F.col("level") * risk)
+    most = F.max("caught").over(Window.partitionBy("stratum", "rule", "level"))
+    chosen = levels.withColumn("most", most).where(F.col("caught") >= F.col("most") * CAUGHT).groupBy("stratum", "level", "rule").agg(F.max("value").alias("cutoff"))
+    return chosen.groupBy("stratum", "level").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
+
+
+def broken_rules(limits: Column) -> Column:
+    """The rules whose value lies above their limit."""
+    return F.array_compact(F.array(*[F.when(rule_value(r) > limits[r], F.lit(r)) for r in RULES]))
+
+
 def cutoffs(measures: DataFrame, labels: DataFrame, risk: float = RISK, confidence: float = CONFIDENCE) -> DataFrame:
-    """``stratum`` and the ``cutoff`` of each ``rule`` that can promise to reject at most ``risk`` of good documents there.
+    """``stratum`` and the ``limits`` of its rules, which together can promise to reject at most ``risk`` of good documents there.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  Rules without
-    such a cutoff, or that catch no junk in a stratum, have no row.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad).  A stratum where
+    no limits keep the promise has no row, and rules that catch no junk have no limit.
     """
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = staged(measures.join(known, "doc_id").withColumn("tests", F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1), "labelled-measures")
     values = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), rule_value(r).alias("value")) for r in RULES]))
-    counted = measures.join(known, "doc_id").select("stratum", "quality", values.alias("v")).groupBy("stratum", "v.rule", "v.value").agg(
+    counted = labelled.where("not tests").select("stratum", "quality", values.alias("v")).groupBy("stratum", "v.rule", "v.value").agg(
         F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") != 1).alias("bad"))
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
-    tests = counted.select("stratum").distinct().count() * len(RULES)
-    allowed = (1 - confidence) / max(1, tests)
-    tested = counted.select(
-        "stratum", "rule", "value", F.sum("good").over(group).alias("n"),
-        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("lost"), F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("caught"),
-    ).where((F.col("lost") <= F.col("n") * risk) & (F.col("caught") > 0))
-    passed = tested.where(binomial_tail(F.col("lost"), F.col("n"), risk) <= allowed)
-    return passed.withColumn("most", F.max("caught").over(group)).where(F.col("caught") >= F.col("most") * CAUGHT).groupBy("stratum", "rule").agg(
-        F.max("value").alias("cutoff"))
+    proposed = staged(_proposed(counted, risk), "proposed-limits")
+    allowed = (1 - confidence) / max(1, labelled.select("stratum").distinct().count())
+    # A stratum has at most one row per level here.
+    tested = labelled.where("tests and quality = 1").join(F.broadcast(proposed), "stratum").groupBy("stratum", "level").agg(
+        F.count("*").alias("n"), F.count_if(F.size(broken_rules(F.col("limits"))) > 0).alias("lost"))
+    so_far = Window.partitionBy("stratum").orderBy("level")
+    passed = tested.withColumn("passed", F.min(binomial_tail(F.col("lost"), F.col("n"), risk) <= allowed).over(so_far)).where("passed")
+    return proposed.join(passed.groupBy("stratum").agg(F.max("level").alias("level")), ["stratum", "level"]).select("stratum", "limits")
 
 
 def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -120,10 +141,10 @@ def judged(docs: DataFrame, labels: DataFrame) -> DataFrame:
     empty texts are among them.
     """
     measures = staged(text_measures(docs), "text-measures")
-    limits = cutoffs(measures, labels).groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("limits"))
-    broke = F.array_compact(F.array(*[F.when(rule_value(r) > F.col("limits")[r], F.lit(r)) for r in RULES]))
+    limits = cutoffs(measures, labels)
     failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED)
-    return measures.join(F.broadcast(limits), "stratum", "left").withColumn("base_failed", failed).withColumn("broke", broke).withColumn(
+    return measures.join(F.broadcast(limits), "stratum", "left").withColumn("base_failed", failed).withColumn(
+        "broke", F.coalesce(broken_rules(F.col("limits")), F.expr("cast(array() as array<string>)"))).withColumn(
         "kept", ~F.col("base_failed") & (F.size("broke") == 0))
 
 
