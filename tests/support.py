@@ -12,6 +12,7 @@ import duckdb
 TABLES = (
     "tube_products", "lab_buyers", "tube_order_lines", "policyholders", "premium_payments",
     "cardio_subjects", "matches", "match_players", "property_listings", "talks",
+    "flat_adverts",
 )
 
 

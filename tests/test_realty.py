@@ -22,6 +22,8 @@ CASES = [
     (prop.unit_price_outliers, prop.OUTLIERS_SQL),
     (prop.rooms_price_matrix, prop.ROOMS_MATRIX_SQL),
     (prop.property_market_refresh, prop.MARKET_BY_MONTH_SQL),
+    (prop.listing_survival, prop.SURVIVAL_SQL),
+    (prop.cross_source_duplicates, prop.SAME_FLAT_SQL),
 ]
 
 
@@ -88,19 +90,21 @@ def test_known_cross_source_duplicates(spark):
         (5, "a", spb, "Невский пр., 10", 2, 6, 45.4, 10_000_000), (6, "a", spb, "Садовая ул., 3", 1, 2, 30.0, 5_000_000),
         (7, "a", spb, "Садовая ул., 3", 1, 2, 30.0, 5_100_000), (8, "b", spb, None, 1, 2, 30.0, 5_000_000),
         (9, "b", spb, "Садовая ул., 3", 1, 2, 30.0, 9_000_000),
+        # The ends of a chain differ by more than its links may; the last advert is just beyond the next limit.
+        (20, "a", spb, "Мойка, 1", 1, 2, 40.0, 1_000_000), (21, "a", spb, "Мойка, 1", 1, 2, 40.5, 1_150_000),
+        (22, "b", spb, "Мойка, 1", 1, 2, 41.0, 1_322_500), (23, "b", spb, "Мойка, 1", 1, 2, 41.0, 1_520_876),
     ]
     adverts = spark.createDataFrame(
-        rows, "advert_id long, source string, region string, address string, rooms int, floor int, area double, price long")
-    found = prop.same_flat_adverts(adverts).collect()
-    assert sorted((r["duplicate_group"], r["advert_id"], r["sources"]) for r in found) == [(1, 1, 3), (1, 2, 3), (1, 3, 3)]
+        rows, "advert_id long, source string, region string, address string, rooms int, floor int, area double, price long").withColumn("area", F.col("area").cast("decimal(7,2)"))
+    found = {r["advert_id"]: r["flat_id"] for r in prop.same_flat_adverts(adverts).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 9: 9, 20: 20, 21: 20, 22: 20, 23: 23}
 
 
-def test_cross_source_groups_are_consistent(spark, sf001):
-    dups = prop.cross_source_duplicates(spark, sf001).toPandas()
-    assert len(dups) > 0 and dups["advert_id"].is_unique
-    for _, g in dups.groupby("duplicate_group"):
-        assert g["source"].nunique() >= 2
-        assert g[["region", "address", "rooms", "floor"]].nunique().max() == 1
+def test_survival_by_hand(spark):
+    # Made-up listings: two removed after 3 days, one still there; one removed after 5, the last still there after 9.
+    rows = [("r", 3, True), ("r", 3, True), ("r", 3, False), ("r", 5, True), ("r", 9, False), ("s", 0, True)]
+    found = prop.survival(spark.createDataFrame(rows, "region string, days int, gone boolean"), ["region"], "days", "gone").collect()
+    assert sorted(tuple(r) for r in found) == [("r", 3, 5, 2, pytest.approx(0.6)), ("r", 5, 2, 1, pytest.approx(0.3)), ("s", 0, 1, 1, 0.0)]
 
 
 def test_price_model_accuracy(spark):

@@ -17,6 +17,7 @@ CASES = [
     (talks.tag_cooccurrence, talks.TAG_COOCCURRENCE_SQL),
     (talks.related_talks, talks.RELATED_TALKS_SQL),
     (talks.views_by_year, talks.VIEWS_BY_YEAR_SQL),
+    (talks.talk_search, talks.SEARCH_SQL),
 ]
 
 

@@ -9,10 +9,14 @@ are bounded by the game's rules.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import month_start, ratio
+from vitrina.operators.models import fit_logistic
 from vitrina.operators.ordering import running_aggregates, top_k, with_position
 from vitrina.sources.tables import load_table, save_table, write_and_reload
 from vitrina.sources.workspace import cut_lineage, join_path, run_folder
@@ -25,6 +29,8 @@ INGEST_COLUMNS = (
     "hero_damage", "net_worth", "leaver_status", "items",
 )
 SESSION_BREAK_SECONDS = 3600
+# Distinct players are estimated within about 0.8 %, and exactly while there are few.
+SKETCH_BITS = 14
 ELO_START, ELO_K = 1500.0, 32.0
 
 
@@ -71,22 +77,27 @@ def match_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def match_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per match and broken structure rule."""
-    rows = player_rows(load_table(spark, data_dir, "match_players"))
-    per_match = rows.groupBy("match_id").agg(
+    """One row per match and broken structure rule.
+
+    Repeated rows count as one player, but as a repeated slot.
+    """
+    stored = load_table(spark, data_dir, "match_players", [*PLAYER_KEY, "hero_id"])
+    # Copies are alike in every column, so one pass per match counts both.
+    slots = stored.groupBy(*PLAYER_KEY).agg(F.count(F.lit(1)).alias("_copies"), F.first("hero_id").alias("hero_id"))
+    per_match = slots.groupBy("match_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("player_slot") < RADIANT_SLOT_LIMIT).alias("_radiant"),
         F.count_distinct("hero_id").alias("_heroes"),
         F.count("hero_id").alias("_hero_rows"),
-        F.count_distinct("player_slot").alias("_slots"),
+        F.count_if(F.col("_copies") > 1).alias("_repeated"),
     )
     matches = load_table(spark, data_dir, "matches", ["match_id", "radiant_win"])
-    m = matches.join(per_match, "match_id", "left").fillna(0, ["_rows", "_radiant", "_heroes", "_hero_rows", "_slots"])
+    m = matches.join(per_match, "match_id", "left").fillna(0, ["_rows", "_radiant", "_heroes", "_hero_rows", "_repeated"])
     rules = F.array(
         F.when(F.col("_rows") != 10, F.lit("players")),
         F.when((F.col("_radiant") != 5) | (F.col("_rows") - F.col("_radiant") != 5), F.lit("sides")),
         F.when(F.col("_heroes") < F.col("_hero_rows"), F.lit("hero_repeat")),
-        F.when(F.col("_slots") < F.col("_rows"), F.lit("slot_repeat")),
+        F.when(F.col("_repeated") > 0, F.lit("slot_repeat")),
         F.when(F.col("radiant_win").isNull(), F.lit("abandoned")),
     )
     return m.select("match_id", F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("rule"))
@@ -145,6 +156,67 @@ def hero_win_rate_by_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hero_strength(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+    """Strength of every hero after allowing for those it played with and against.
+
+    The odds that Radiant wins are the product of its heroes' strengths over that of the
+    other side, times the side's own advantage.  Their logarithms are the
+    coefficients of a logistic regression with one row per match.
+    """
+    rows = ingested(spark, data_dir).where(F.col("won").isNotNull()).select("match_id", "hero_id", "is_radiant", "won")
+    rows = cut_lineage(rows)
+    games = {r["hero_id"]: r["games"] for r in rows.groupBy("hero_id").agg(F.count(F.lit(1)).alias("games")).orderBy("hero_id").collect()}
+    place = F.create_map(*[F.lit(x) for k, hero in enumerate(games, 1) for x in (hero, k)]) if games else F.create_map(F.lit(0), F.lit(0))
+    played = F.struct(place[F.col("hero_id")].alias("at"), F.when(F.col("is_radiant"), 1.0).otherwise(-1.0).alias("x"))
+    matches = rows.groupBy("match_id").agg(
+        F.collect_list(played).alias("played"), F.max(F.col("won") == F.col("is_radiant")).alias("y"))
+    matches = cut_lineage(matches.select(
+        F.concat(F.array(F.lit(0)), "played.at").alias("at"), F.concat(F.array(F.lit(1.0)), "played.x").alias("x"), "y", F.lit(1).alias("n")))
+    fit = fit_logistic(matches, len(games) + 1, penalty)
+    strengths = [(hero, games[hero], math.exp(b)) for hero, b in zip(games, fit.coefficients[1:])]
+    return spark.createDataFrame(strengths, "hero_id int, games long, strength double").withColumn(
+        "win_chance", F.col("strength") / (F.col("strength") + 1))
+
+
+def daily_player_summaries(matches: DataFrame, players: DataFrame) -> DataFrame:
+    """Matches, abandoned matches and a sketch of the distinct players, per day and region.
+
+    Sketches of any days and regions can be merged to count the players of them all.
+    """
+    days = matches.select("match_id", "cluster_region", F.to_date("start_time").alias("day"), F.col("radiant_win").isNull().alias("abandoned"))
+    counts = days.groupBy("cluster_region", "day").agg(F.count(F.lit(1)).alias("matches"), F.count_if("abandoned").alias("abandoned"))
+    seen = players.where(F.col("account_id").isNotNull()).select("match_id", "account_id").join(days, "match_id")
+    sketches = seen.groupBy("cluster_region", "day").agg(F.hll_sketch_agg("account_id", F.lit(SKETCH_BITS)).alias("players"))
+    return counts.join(sketches, ["cluster_region", "day"], "left")
+
+
+def activity_by_day(summaries: DataFrame, periods: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Matches and players over the last ``periods`` days, for every region and day, and for all regions together (null)."""
+    spark = summaries.sparkSession
+    both = summaries.withColumn("cluster_region", F.explode(F.array("cluster_region", F.lit(None).cast("string"))))
+    days = summaries.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = days.select(F.explode(F.sequence("first", "last")).alias("day"), "last")
+    cells = calendar.select("day").crossJoin(F.broadcast(both.select("cluster_region").distinct()))
+    # Each summary counts for its own day and those after it that still look back on it.
+    reach = both.withColumn("ago", F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1)))).withColumn("day", F.date_add("day", F.col("ago")))
+    today = F.col("ago") == 0
+    totals = reach.groupBy("cluster_region", "day").agg(
+        F.sum(F.when(today, F.col("matches"))).alias("matches"), F.sum(F.when(today, F.col("abandoned"))).alias("abandoned"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("ago") < p, F.col("players")))).alias(f"players_{p}d") for p in periods])
+    same = cells["cluster_region"].eqNullSafe(totals["cluster_region"]) & (cells["day"] == totals["day"])
+    names = ["matches", "abandoned", *[f"players_{p}d" for p in periods]]
+    return cells.join(totals, same, "left").select(cells["day"], cells["cluster_region"], *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+
+def game_activity_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole activity job: raw matches and player rows to stored daily summaries, and from these to the activity table."""
+    out_dir = out_dir or run_folder(spark, "game_activity_refresh")
+    matches = load_table(spark, data_dir, "matches")
+    summaries = write_and_reload(
+        daily_player_summaries(matches, load_table(spark, data_dir, "match_players")), join_path(out_dir, "daily_summaries"))
+    return write_and_reload(activity_by_day(summaries), join_path(out_dir, "activity"))
+
+
 def player_leaderboard(spark: SparkSession, data_dir: str, k: int = 100, min_plays: int = 20) -> DataFrame:
     """The k accounts with the best mean KDA among those with at least ``min_plays`` plays."""
     rows = ingested(spark, data_dir).where(F.col("account_id").isNotNull() & F.col("won").isNotNull())
@@ -387,15 +459,15 @@ MATCH_INGEST_SQL = INGEST_SQL + "SELECT * FROM ingested"
 MATCH_VALIDATION_SQL = INGEST_SQL + """,
 per AS (SELECT match_id, count(*) AS n, count(*) FILTER (WHERE player_slot < 128) AS radiant,
                count(DISTINCT hero_id) AS heroes, count(hero_id) AS hero_rows,
-               count(DISTINCT player_slot) AS slots
+               (SELECT count(*) - count(DISTINCT player_slot) FROM match_players s WHERE s.match_id = players.match_id) AS repeated
         FROM players GROUP BY match_id),
 m AS (SELECT m.match_id, m.radiant_win, coalesce(n, 0) AS n, coalesce(radiant, 0) AS radiant,
-             coalesce(heroes, 0) AS heroes, coalesce(hero_rows, 0) AS hero_rows, coalesce(slots, 0) AS slots
+             coalesce(heroes, 0) AS heroes, coalesce(hero_rows, 0) AS hero_rows, coalesce(repeated, 0) AS repeated
       FROM matches m LEFT JOIN per USING (match_id))
 SELECT match_id, 'players' AS rule FROM m WHERE n <> 10
 UNION ALL SELECT match_id, 'sides' FROM m WHERE radiant <> 5 OR n - radiant <> 5
 UNION ALL SELECT match_id, 'hero_repeat' FROM m WHERE heroes < hero_rows
-UNION ALL SELECT match_id, 'slot_repeat' FROM m WHERE slots < n
+UNION ALL SELECT match_id, 'slot_repeat' FROM m WHERE repeated > 0
 UNION ALL SELECT match_id, 'abandoned' FROM m WHERE radiant_win IS NULL
 """
 

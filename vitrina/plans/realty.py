@@ -10,13 +10,16 @@ holding most listings is never one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import WHITESPACE_CLASS, month_start, norm_text
+from vitrina.operators.components import components
+from vitrina.operators.models import effect_differences
 from vitrina.operators.ordering import running_aggregates
 from vitrina.operators.prepare import latest_by_key
 from vitrina.operators.quantiles import approx_quantiles, exact_quantiles, melted_quantile_columns, quantile_columns
@@ -41,6 +44,9 @@ LATEST_SCHEMA = (
 )
 # Listings last seen before this date count as removed from the market.
 MARKET_CUTOFF = "2024-12-01"
+# Adverts of one place are of the same flat if their areas (m²) and prices (ratio) differ by no more than this.
+PLACE = ("region", "address", "rooms", "floor")
+SAME_FLAT_AREA, SAME_FLAT_PRICE = 0.5, 1.15
 PLAIN_DECIMAL = "^[0-9]+([.][0-9]+)?$"
 PLAIN_INTEGER = "^[0-9]+$"
 
@@ -314,38 +320,83 @@ def property_market_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_and_reload(market, join_path(out_dir, "market"), ["month"])
 
 
-def same_flat_adverts(adverts: DataFrame, area_gap: float = 0.5, price_gap: float = 0.15) -> DataFrame:
-    """Adverts of flats that at least two sources advertise, with the group each belongs to.
+def _same_place(adverts: DataFrame) -> DataFrame:
+    """Adverts that can match others, with a comparable address and the cell of their area and price.
 
-    Adverts of one address, region, floor and number of rooms are ordered by
-    area, and those whose neighbours differ by at most ``area_gap`` (some boards
-    round to whole metres) stay together; these are split in the same way where
-    prices differ by more than the share ``price_gap``.  Adverts that lack one of
-    these values match nothing.
+    Adverts of one place whose cells are equal all match each other: a cell spans
+    less than the permitted gap in area and in price.
     """
-    place = ["region", "address", "floor", "rooms"]
-    known = adverts.where("coalesce(price, 0) > 0 and area is not null").select(
-        "advert_id", "source", "region", F.lower(F.trim(F.regexp_replace("address", r"\s+", " "))).alias("address"),
-        "rooms", "floor", "area", "price").dropna(subset=place)
-
-    def split(df: DataFrame, by: list[str], value: str, apart: Callable[[Column], Column], name: str) -> DataFrame:
-        order = Window.partitionBy(*by).orderBy(value, "advert_id")
-        new = df.withColumn("_new", F.coalesce(apart(F.lag(value).over(order)), F.lit(False)).cast("int"))
-        return new.withColumn(name, F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_new")
-
-    alike = split(known, place, "area", lambda before: F.col("area") - before > area_gap, "_area_group")
-    alike = split(alike, [*place, "_area_group"], "price", lambda before: F.col("price") > before * (1 + price_gap), "_price_group")
-    key = [*place, "_area_group", "_price_group"]
-    groups = alike.groupBy(*key).agg(
-        F.min("advert_id").alias("duplicate_group"), F.count_distinct("source").alias("sources"), F.count(F.lit(1)).alias("adverts"),
-    ).where("sources >= 2")
-    return alike.join(groups, key).select(
-        "duplicate_group", "advert_id", "source", "region", "address", "rooms", "floor", "area", "price", "sources", "adverts")
+    address = F.trim(F.regexp_replace("address", f"{WHITESPACE_CLASS}+", " "))
+    known = adverts.select("advert_id", "source", "region", F.lower(address).alias("address"), "rooms", "floor", "area", "price")
+    return known.dropna(subset=PLACE).where("address <> '' and area > 0 and price > 0").withColumn(
+        "area_cell", F.floor(F.col("area") / SAME_FLAT_AREA).cast("long")
+    ).withColumn("price_cell", F.floor(F.log(F.col("price").cast("double")) / math.log(SAME_FLAT_PRICE - 0.001)).cast("long"))
+
+
+def same_flat_adverts(adverts: DataFrame) -> DataFrame:
+    """``advert_id``, ``source`` and ``flat_id`` of every advert that can be matched, the lowest id of its flat.
+
+    Adverts of one region, address, floor and number of rooms match if their areas
+    and prices are close; matches link flats directly or through other adverts.
+    Adverts are compared by cells, which needs only the span of prices per cell
+    and area, so an address with very many adverts costs no pairs.
+    """
+    cell = [*PLACE, "area_cell", "price_cell"]
+    placed = cut_lineage(_same_place(adverts))
+    nodes = placed.groupBy(*cell).agg(F.min("advert_id").alias("node"))
+    spans = placed.groupBy(*cell, "area").agg(F.min("price").alias("low"), F.max("price").alias("high")).join(nodes, cell)
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(p).alias("p")) for a in (0, 1) for p in range(-2, 3) if (a, p) > (0, 0)])
+    near = spans.withColumn("step", F.explode(steps)).select(
+        *PLACE, (F.col("area_cell") + F.col("step.a")).alias("area_cell"), (F.col("price_cell") + F.col("step.p")).alias("price_cell"),
+        F.col("node").alias("other"), F.col("area").alias("other_area"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    # Of two cells the closest prices decide: the highest of the lower cell and the lowest of the higher one.
+    percent = round(SAME_FLAT_PRICE * 100)
+    close = (F.col("low") * 100 <= F.col("other_high") * percent) & (F.col("other_low") * 100 <= F.col("high") * percent)
+    links = spans.join(near, cell).where((F.abs(F.col("area") - F.col("other_area")) <= SAME_FLAT_AREA) & close).select("node", "other").distinct()
+    linked = components(links)
+    return placed.join(nodes, cell).join(linked, "node", "left").select(
+        "advert_id", "source", F.coalesce("component", "node").alias("flat_id"))
 
 
 def cross_source_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flats that several sources advertise under different ids: one row per advert, never the pairs."""
-    return same_flat_adverts(load_table(spark, data_dir, "flat_adverts"))
+    """Adverts of flats that at least two sources advertise under different ids."""
+    matched = cut_lineage(same_flat_adverts(load_table(spark, data_dir, "flat_adverts")))
+    flats = matched.groupBy("flat_id").agg(F.count(F.lit(1)).alias("adverts"), F.count_distinct("source").alias("sources"))
+    return matched.join(flats.where("sources >= 2"), "flat_id").select("advert_id", "flat_id", "source", "adverts", "sources")
+
+
+# ---------------------------------------------------------------- time on the market and price level
+
+
+def survival(rows: DataFrame, by: Sequence[str], duration: str, ended: str) -> DataFrame:
+    """Share still there after each duration at which something ended, by the product-limit estimate.
+
+    Rows whose ``ended`` is false are known only to have lasted at least ``duration``.
+    The windows run over one row per group and duration.
+    """
+    counts = rows.groupBy(*by, duration).agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col(ended)).alias("removed"))
+    order = Window.partitionBy(*by).orderBy(duration)
+    at_risk = F.sum("_all").over(order.rowsBetween(0, Window.unboundedFollowing))
+    steps = counts.withColumn("at_risk", at_risk).where(F.col("removed") > 0)
+    share = F.product(1 - F.col("removed") / F.col("at_risk")).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    return steps.select(*by, duration, "at_risk", "removed", share.alias("still_listed"))
+
+
+def listing_survival(spark: SparkSession, data_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Share of flats still on the market after any number of days, per region and market."""
+    rows = latest(spark, data_dir).select(
+        "region", "market", F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).alias("days"),
+        (F.col("last_seen") < F.lit(cutoff).cast("timestamp_ntz")).alias("gone"))
+    return survival(rows, ["region", "market"], "days", "gone")
+
+
+def price_index_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per region from month effects beside those of district, market and rooms."""
+    snaps = snapshots(spark, data_dir).withColumn("month", month_start("scraped_at"))
+    monthly = latest_by_key(snaps, ["listing_id", "month"], [F.col("scraped_at").desc()]).withColumn("_log_price", F.log("unit_price"))
+    effects = effect_differences(monthly, "region", "month", ["district", "market", "rooms"], "_log_price")
+    return effects.select(
+        "region", F.col("level").cast("date").alias("month"), F.col("n").alias("listings"), (100 * F.exp("difference")).alias("price_index"))
 
 
 # ---------------------------------------------------------------- model
@@ -515,3 +566,27 @@ SELECT s.region AS region, s.market AS market, month, count(*) AS active, count(
        quantile_cont(s.price::DOUBLE, 0.5) AS median_price, quantile_cont(s.unit_price, 0.5) AS median_unit_price
 FROM states GROUP BY 1, 2, 3
 """
+
+SAME_FLAT_SQL = r"""
+WITH RECURSIVE known AS (
+    SELECT advert_id, source, region, trim(regexp_replace(lower(address), '\s+', ' ', 'g')) AS address, rooms, floor, area, price
+    FROM flat_adverts WHERE trim(address) <> '' AND rooms IS NOT NULL AND floor IS NOT NULL AND area > 0 AND price > 0),
+links AS (
+    SELECT a.advert_id AS x, b.advert_id AS y FROM known a JOIN known b USING (region, address, rooms, floor)
+    WHERE abs(a.area - b.area) <= 0.5 AND greatest(a.price, b.price) * 100 <= least(a.price, b.price) * 115),
+reached AS (SELECT x, y FROM links UNION SELECT r.x, l.y FROM reached r JOIN links l ON r.y = l.x),
+flats AS (SELECT x AS advert_id, min(y) AS flat_id FROM reached GROUP BY x),
+sizes AS (SELECT flat_id, count(*) AS adverts, count(DISTINCT source) AS sources FROM flats JOIN known USING (advert_id) GROUP BY flat_id)
+SELECT advert_id, flat_id, source, adverts, sources FROM flats JOIN known USING (advert_id) JOIN sizes USING (flat_id) WHERE sources >= 2
+"""
+
+SURVIVAL_SQL = PARSED_SQL + """,
+lasting AS (
+    SELECT region, market, date_diff('day', first_seen::DATE, last_seen::DATE) AS days, last_seen < TIMESTAMP '2024-12-01' AS gone
+    FROM latest),
+counts AS (SELECT region, market, days, count(*) AS n, count(*) FILTER (WHERE gone) AS removed FROM lasting GROUP BY ALL),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY region, market ORDER BY days DESC) AS at_risk FROM counts)
+SELECT region, market, days::INT AS days, at_risk::BIGINT AS at_risk, removed,
+       product(1 - removed / at_risk) OVER (PARTITION BY region, market ORDER BY days) AS still_listed
+FROM risk WHERE removed > 0
+"""

@@ -6,18 +6,21 @@ into a list of distinct, trimmed, lower-cased tags in their first order.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.operators.ordering import top_k_per_group
 from vitrina.operators.quantiles import quantile_columns
-from vitrina.sources.tables import load_table, write_and_reload
+from vitrina.sources.tables import load_table, save_table, write_and_reload
 from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 LOADED_COLUMNS = (
     "talk_id", "title", "speaker_id", "event_series", "event_year", "recorded_on", "published_at", "duration_s",
     "views", "comments", "languages", "tag_list",
 )
+SEARCHES = ("quiet power of water", "Машины и люди", "Café ideas", "what trees know")
 EVENT_YEAR = "^(.*) ([0-9]{4})$"
 
 
@@ -56,7 +59,8 @@ def talks_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = talks(spark, data_dir)
+    """Talks, speakers and views per event; the needed columns are stored once for the counts and the medians."""
+    rows = cut_lineage(talks(spark, data_dir).select("event", "speaker_id", "views"))
     counts = rows.groupBy("event").agg(
         F.count(F.lit(1)).alias("talks"),
         F.count_distinct("speaker_id").alias("speakers"),
@@ -196,8 +200,7 @@ def related_talks(spark: SparkSession, data_dir: str, k: int = 5, offers: int =
 def talk_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` words of each talk's description that are frequent there and rare among all talks."""
     raw = load_table(spark, data_dir, "talks", ["talk_id", "description"])
-    words = F.transform(F.regexp_extract_all("description", F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), lambda w: F.lower(w))
-    counts = raw.select("talk_id", F.explode(words).alias("word")).groupBy("talk_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
+    counts = raw.select("talk_id", F.explode(words_of("description")).alias("word")).groupBy("talk_id", "word").agg(F.count(F.lit(1)).alias("occurrences"))
     spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("talks_with_word"))
     scored = counts.join(spread, "word").withColumn("score", F.col("occurrences") * F.log(F.lit(raw.count()) / F.col("talks_with_word")))
     order = Window.partitionBy("talk_id").orderBy(F.desc("score"), "word")
@@ -205,8 +208,49 @@ def talk_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     return ranked.select("talk_id", "rank", "word", "occurrences", "talks_with_word", "score")
 
 
+def words_of(text: str | Column) -> Column:
+    """Lower-case runs of letters and digits, in order."""
+    return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0)), lambda w: F.lower(w))
+
+
+def index_talks(raw: DataFrame, path: str) -> None:
+    """Write the word index of all talks: ``postings`` (word, talk, occurrences) by word, and ``lengths`` of the talks."""
+    words = raw.select("talk_id", "title", words_of(F.concat_ws(" ", "title", "description")).alias("words"))
+    words = cut_lineage(words)
+    save_table(words.select("talk_id", "title", F.size("words").alias("length")), join_path(path, "lengths"))
+    postings = words.select("talk_id", F.size("words").alias("length"), F.explode("words").alias("word")).groupBy("word", "talk_id", "length").agg(
+        F.count(F.lit(1)).alias("occurrences"))
+    # Files sorted by word let a search skip most of them.
+    save_table(postings.repartitionByRange("word", "talk_id").sortWithinPartitions("word", "talk_id"), join_path(path, "postings"))
+
+
+def search_talks(spark: SparkSession, path: str, searches: Sequence[str], k: int = 10) -> DataFrame:
+    """The ``k`` talks that best answer each search (BM25), from the index alone."""
+    lengths = spark.read.parquet(join_path(path, "lengths"))
+    talks_in_all, mean_length = lengths.agg(F.count(F.lit(1)), F.avg("length")).first()
+    asked = spark.createDataFrame([(s,) for s in searches], "search string")
+    asked = asked.select("search", F.explode(F.array_distinct(words_of("search"))).alias("word"))
+    wanted = [r["word"] for r in asked.select("word").distinct().collect()]
+    found = spark.read.parquet(join_path(path, "postings")).where(F.col("word").isin(wanted))
+    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    weight = F.log(1 + (talks_in_all - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    f = F.col("occurrences")
+    share = F.lit(2.2) * f / (f + 1.2 * (0.25 + 0.75 * F.col("length") / (mean_length or 1.0)))
+    scored = found.join(F.broadcast(spread), "word").join(F.broadcast(asked), "word").groupBy("search", "talk_id").agg(F.sum(weight * share).alias("score"))
+    # Sums of the same terms may differ in their last digits.
+    best = top_k_per_group(scored.where("score > 0"), ["search"], [F.round("score", 9).desc(), F.asc("talk_id")], k)
+    return best.join(lengths.select("talk_id", "title"), "talk_id").select("search", "rank", "talk_id", "title", "score")
+
+
+def talk_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = SEARCHES, out_dir: str | None = None) -> DataFrame:
+    """Index the words of all talks and answer a few searches from the index."""
+    path = out_dir or run_folder(spark, "talk_search")
+    index_talks(talks(spark, data_dir), path)
+    return search_talks(spark, path, searches)
+
+
 def views_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = talks(spark, data_dir).withColumn("year", F.year("recorded_on").cast("int"))
+    rows = cut_lineage(talks(spark, data_dir).select(F.year("recorded_on").cast("int").alias("year"), "views", "comments", "languages"))
     both = F.col("views").isNotNull() & F.col("comments").isNotNull()
     per_year = rows.groupBy("year").agg(
         F.count(F.lit(1)).alias("talks"),
@@ -311,3 +355,18 @@ scored AS (SELECT *, occurrences * ln((SELECT count(*) FROM talks) / talks_with_
 ranked AS (SELECT *, row_number() OVER (PARTITION BY talk_id ORDER BY score DESC, word) AS rank FROM scored WHERE score > 0)
 SELECT talk_id, rank, word, occurrences, talks_with_word, score FROM ranked WHERE rank <= 5
 """
+
+SEARCH_SQL = r"""
+WITH asked AS (SELECT DISTINCT search, lower(unnest(regexp_extract_all(search, '[\p{L}\p{Nd}]+'))) AS word
+               FROM (VALUES ('quiet power of water'), ('Машины и люди'), ('Café ideas'), ('what trees know')) s(search)),
+texts AS (SELECT talk_id, title, list_transform(regexp_extract_all(concat_ws(' ', title, description), '[\p{L}\p{Nd}]+'), lambda w: lower(w)) AS words
+          FROM talks),
+means AS (SELECT count(*) AS n_all, avg(len(words)) AS mean_length FROM texts),
+counts AS (SELECT talk_id, length, word, count(*) AS f FROM (SELECT talk_id, len(words) AS length, unnest(words) AS word FROM texts) GROUP BY ALL),
+spread AS (SELECT word, count(*) AS n FROM counts GROUP BY word),
+scored AS (SELECT search, talk_id,
+                  sum(ln(1 + (n_all - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * length / mean_length))) AS score
+           FROM asked JOIN counts USING (word) JOIN spread USING (word), means GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY search ORDER BY round(score, 9) DESC, talk_id)::INT AS rank FROM scored WHERE score > 0)
+SELECT search, rank, talk_id, title, score FROM ranked JOIN texts USING (talk_id) WHERE rank <= 10
+"""

@@ -15,6 +15,7 @@ business, so facts are aggregated before they meet the buyer table.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -330,6 +331,59 @@ def basket_pairs(spark: SparkSession, data_dir: str, min_orders: int = 20) -> Da
     )
 
 
+def product_bundles(spark: SparkSession, data_dir: str, min_orders: int = 20, min_share: float = 0.001) -> DataFrame:
+    """Sets of three or more products found together in at least ``min_orders`` orders and ``min_share`` of all orders."""
+    from pyspark.ml.fpm import FPGrowth
+
+    baskets = cut_lineage(sold_lines(spark, data_dir, ()).groupBy("order_id").agg(F.collect_set("product_id").alias("items")))
+    n_orders = baskets.count()
+    least = max(min_orders, math.ceil(round(n_orders * min_share, 6)))
+    # Half an order less, so that rounding never leaves out a set at the limit.
+    support = min(1.0, max(0.0, (least - 0.5) / max(1, n_orders)))
+    sets = cut_lineage(FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets)
+    single = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("item"), (F.col("freq") / n_orders).alias("share"))
+    bundles = sets.where((F.size("items") >= 3) & (F.col("freq") >= least)).select(F.array_sort("items").alias("items"), "freq")
+    by_chance = bundles.select("items", "freq", F.explode("items").alias("item")).join(single, "item").groupBy("items", "freq").agg(
+        F.product("share").alias("chance"))
+    together = F.col("freq") / n_orders
+    return by_chance.select(
+        F.array_join(F.transform("items", lambda p: p.cast("string")), "+").alias("products"), F.size("items").alias("size"),
+        F.col("freq").alias("orders_together"), together.alias("support"), (together / F.col("chance")).alias("lift"))
+
+
+def forecast_units(lines: DataFrame, since: dt.date, months: int = 3) -> DataFrame:
+    """Units expected per product in each of the ``months`` from ``since`` on.
+
+    A product's level is its monthly mean over the last year.  Since one product's months
+    vary much by chance, the season and the yearly growth are those of all products.
+    """
+    start = F.lit(str(since)).cast("date")
+    age = F.months_between(start, month_start("ordered_at")).cast("int")
+    monthly = cut_lineage(lines.where(month_start("ordered_at") < start).groupBy("product_id", age.alias("age")).agg(F.sum("qty").alias("units")))
+    level = monthly.groupBy("product_id").agg((F.sum(F.when(F.col("age") <= 12, F.col("units")).otherwise(0)) / 12).alias("level"))
+    # One row per month of the history.
+    total = {r["age"]: r["units"] for r in monthly.groupBy("age").agg(F.sum("units").cast("double").alias("units")).collect()}
+    year = lambda k: sum(total.get(12 * k + a, 0.0) for a in range(1, 13))
+    full_years = [k for k in range(max(total, default=0) // 12) if year(k) > 0]
+    growth = year(0) / year(1) if len(full_years) > 1 else 1.0
+    expected = []
+    for k in range(months):
+        # The same month lies 12, 24, ... months before; shares of a year are averaged.
+        shares = [total.get(12 * (y + 1) - k, 0.0) * 12 / year(y) for y in full_years]
+        season = sum(shares) / len(shares) if shares else 1.0
+        # From the middle of the last year to the month are 6.5 months and k more.
+        expected.append((k, season * max(growth, 0.0) ** ((6.5 + k) / 12)))
+    factors = F.array(*[F.struct(F.add_months(start, k).alias("month"), F.lit(float(f)).alias("factor")) for k, f in expected])
+    return level.select("product_id", "level", F.inline(factors)).select("product_id", "month", (F.col("level") * F.col("factor")).alias("forecast_units"))
+
+
+def tube_demand_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Packs of each product expected to be ordered in the three months from ``as_of``, from rows loaded before it."""
+    lines, products = _raw(spark, data_dir)
+    known = clean_order_lines(lines.where(F.col("ingested_at") < F.lit(str(as_of)).cast("timestamp_ntz")), products).valid
+    return forecast_units(known.where("status <> 'cancelled'"), as_of)
+
+
 def product_returns_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units shipped and returned per product and the share that came back."""
     lines, products = _raw(spark, data_dir)

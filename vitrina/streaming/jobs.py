@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrina.functions.columns import month_start, ratio
+from vitrina.operators.ordering import running_aggregates
 from vitrina.plans import game, realty, talks, tubes
 from vitrina.sources.tables import RAW_SCHEMAS
 from vitrina.sources.keyed import KeyedTable
@@ -124,7 +125,65 @@ def hero_stats_result(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- daily income
+# ---------------------------------------------------------------- failed payments
+
+FOLLOWUP_SCHEMA = (
+    "payment_id bigint, holder_id bigint, product_line string, amount decimal(14,2), status string, paid_at timestamp_ntz, "
+    "settled_at timestamp_ntz")
+FOLLOWUP_DAYS = 30
+
+
+def follow_up(payments: DataFrame, days: int = FOLLOWUP_DAYS) -> DataFrame:
+    """Payments with ``settled_at`` of failed ones: when the holder next paid for the product line, within ``days``.
+
+    Payments are scanned from the latest back, spread over partitions, so a
+    holder with very many of them is not one task.
+    """
+    paid = F.when(F.col("status") == "ok", F.col("paid_at"))
+    # Of payments at the same time, failed ones come first: they can't settle each other.
+    order = [F.desc("paid_at"), F.asc(F.col("status") == "ok"), F.asc("payment_id")]
+    scanned = running_aggregates(payments.drop("settled_at").withColumn("_paid", paid), ["holder_id", "product_line"], order, {"_next": ("last", "_paid", False)})
+    in_time = (F.col("status") == "failed") & (F.col("_next") <= F.col("paid_at") + F.make_dt_interval(F.lit(days)))
+    return scanned.withColumn("settled_at", F.when(in_time, F.col("_next"))).drop("_paid", "_next")
+
+
+def failed_payment_followup(
+    spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, run_until_caught_up: bool = True,
+) -> StreamingQuery:
+    """Follow failed premium payments, streamed in booking order, until the holder pays after all.
+
+    The table holds failed and successful payments by holder.  A batch rewrites
+    the holders' buckets that it touches and settles their failed payments
+    anew, so a payment that is booked late corrects earlier states.
+    """
+    columns = ["payment_id", "holder_id", "product_line", "amount", "status", "paid_at"]
+    rows = read_stream(spark, source_dir, "premium_payments").where(
+        F.col("kind").isin("premium", "installment") & F.col("status").isin("ok", "failed")).select(*columns)
+    table = KeyedTable(spark, table_dir, ["holder_id", "product_line"], FOLLOWUP_SCHEMA)
+
+    def settle(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        known = batch if current is None else current.select(*columns).unionByName(batch)
+        return follow_up(known.dropDuplicates(["payment_id"])).select("payment_id", "holder_id", "product_line", "amount", "status", "paid_at", "settled_at")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not table.has_batch(str(batch_id)):
+            table.merge(batch, settle, [str(batch_id)])
+
+    return _run(rows.writeStream.foreachBatch(handle), checkpoint_dir, run_until_caught_up)
+
+
+def failed_payments_result(spark: SparkSession, table_dir: str, as_of: str = "2025-01-01 00:00:00", days: int = FOLLOWUP_DAYS) -> DataFrame:
+    """Every failed payment with its state: settled, still open at ``as_of``, or unpaid."""
+    rows = KeyedTable(spark, table_dir, ["holder_id", "product_line"], FOLLOWUP_SCHEMA).current()
+    if rows is None:
+        rows = spark.createDataFrame([], FOLLOWUP_SCHEMA)
+    open_ = F.col("failed_at") + F.make_dt_interval(F.lit(days)) > F.lit(as_of).cast("timestamp_ntz")
+    state = F.when(F.col("settled_at").isNotNull(), "settled").when(open_, "open").otherwise("unpaid")
+    return rows.where("status = 'failed'").select(
+        "payment_id", "holder_id", "product_line", "amount", F.col("paid_at").alias("failed_at"), "settled_at").withColumn("state", state)
+
+
+# ---------------------------------------------------------------- daily income totals
 
 INCOME_DAILY_SCHEMA = "paid_day date, product_line string, payments bigint, income decimal(24,2)"
 
@@ -280,3 +339,16 @@ WITH tagged AS (
     FROM talks WHERE published_at IS NOT NULL)
 SELECT tag, month, count(*) AS talks, coalesce(sum(views), 0)::BIGINT AS views FROM tagged GROUP BY tag, month
 """
+
+FOLLOWUP_SQL = """
+WITH paid AS (SELECT DISTINCT payment_id, holder_id, product_line, amount, status, paid_at FROM premium_payments
+              WHERE kind IN ('premium', 'installment') AND status IN ('ok', 'failed')),
+settled AS (
+    SELECT f.payment_id, f.holder_id, f.product_line, f.amount, f.paid_at AS failed_at, min(o.paid_at) AS settled_at
+    FROM paid f LEFT JOIN paid o ON o.status = 'ok' AND o.holder_id = f.holder_id AND o.product_line = f.product_line
+         AND o.paid_at > f.paid_at AND o.paid_at <= f.paid_at + INTERVAL 30 DAY
+    WHERE f.status = 'failed' GROUP BY ALL)
+SELECT *, CASE WHEN settled_at IS NOT NULL THEN 'settled' WHEN failed_at + INTERVAL 30 DAY > TIMESTAMP '2025-01-01' THEN 'open'
+               ELSE 'unpaid' END AS state
+FROM settled
+"""
