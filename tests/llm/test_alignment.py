@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from vitrina.llm import token_alignment
 from vitrina.llm.token_alignment import ByteLevelTokenizer, PieceTokenizer, first_at_least, line_up
@@ -68,9 +69,21 @@ def _plain(texts, a_kind, b_kind):
 
 
 @needs_files
-@pytest.mark.parametrize("part,block,pairs", [(400_000, 2_000_000, 4_000_000), (50, 60, 40)])
-def test_same_as_a_loop_over_bytes(spark, monkeypatch, part, block, pairs):
-    monkeypatch.setattr(token_alignment, "PART_CHARS", part)
+def test_same_tokens_as_the_library_of_the_file():
+    """Every character between others, since the split depends on its class alone."""
+    own = tokenizers.Tokenizer.from_file(FILES[0])
+    own.encode_special_tokens = True
+    texts = [t for t in TEXTS if t] + [f"x{chr(c)}1{chr(c)}  {chr(c)} {chr(c)}!" for c in range(0x30000) if not 0xD800 <= c < 0xE000]
+    kind = ByteLevelTokenizer(open(FILES[0], encoding="utf-8").read())
+    for low in range(0, len(texts), 20000):
+        part = texts[low:low + 20000]
+        assert kind.encode(part) == [found.ids for found in own.encode_batch([f" {t}" for t in part], add_special_tokens=False)]
+
+
+@needs_files
+@pytest.mark.parametrize("chars,block,pairs", [(400_000, 250_000, 4_000_000), (50, 60, 40)])
+def test_same_as_a_loop_over_bytes(spark, monkeypatch, chars, block, pairs):
+    monkeypatch.setattr(token_alignment, "BLOCK_CHARS", chars)
     monkeypatch.setattr(token_alignment, "BLOCK_TOKENS", block)
     kinds = ByteLevelTokenizer(open(FILES[0], encoding="utf-8").read()), PieceTokenizer(open(FILES[1], "rb").read())
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").selectExpr("doc_id", "text", "1 as a", "'x' as n_best")

@@ -12,15 +12,14 @@ Counted over a corpus, the overlapping pairs map one vocabulary to the other.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-import tokenizers
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,32 +27,50 @@ from vitrina.llm.arrays import ragged
 from vitrina.llm.staging import staged
 from vitrina.sources.tables import load_table
 
-#: Texts are encoded together up to this many characters; longer ones are encoded in parts, cut at single spaces.
-PART_CHARS = 400_000
+#: Characters of texts that are encoded together.
+BLOCK_CHARS = 400_000
 #: Tokens that are lined up together.
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 250_000
 #: Pair counts sent to the tasks at once (17 bytes each); more pairs take several passes.
 PASS_PAIRS = 4_000_000
 
-_TOKENS = "doc_id {}, a array<int>, b array<int>"
+_TOKENS = "doc_id {}, a binary, b binary"
+
+
+def packed_type(vocabulary: int) -> np.dtype:
+    return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")
+
+
+#: How byte-level tokenizers of this kind split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class ByteLevelTokenizer:
-    """A byte-level tokenizer from the text of its JSON file, with the bytes of every token."""
+    """A byte-level tokenizer from the text of its JSON file, with the bytes of every token.
+
+    Only the vocabulary is taken from the file, since encoding with ``tiktoken`` costs
+    a fraction of the file's own library.  That takes merges in the order of their ids.
+    """
 
     def __init__(self, definition: str):
-        self._model = tokenizers.Tokenizer.from_str(definition)
-        self._model.encode_special_tokens = True
+        model = json.loads(definition)["model"]
         shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
         hidden = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        self.bytes = [b""] * self._model.get_vocab_size()
-        for token, number in self._model.get_vocab().items():
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if any(a >= b for a, b in zip(merged, merged[1:])):
+            raise ValueError("the vocabulary's ids don't follow the order of its merges")
+        self.bytes = [b""] * (max(model["vocab"].values()) + 1)
+        for token, number in model["vocab"].items():
             self.bytes[number] = bytes(byte[c] for c in token)
+        single = {k for k, token in enumerate(self.bytes) if len(token) == 1}
+        ranks = {self.bytes[k]: k for k in single.union(merged)}
+        self.packed = packed_type(len(self.bytes))
+        self._model = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """Tokens of each text with a space before it."""
-        return [found.ids for found in self._model.encode_batch([f" {t}" for t in texts], add_special_tokens=False)]
+        """Tokens of each text with a space before it; names of special tokens are plain text."""
+        return [self._model.encode_ordinary(f" {t}") for t in texts]
 
 
 class PieceTokenizer:
@@ -63,6 +80,7 @@ class PieceTokenizer:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = ((k, self._model.id_to_piece(k)) for k in range(self._model.get_piece_size()))
         self.bytes = [bytes([int(p[3:5], 16)]) if self._model.is_byte(k) else p.replace("▁", " ").encode() for k, p in pieces]
+        self.packed = packed_type(len(self.bytes))
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self._model.encode(texts, num_threads=1)
@@ -110,27 +128,12 @@ def line_up(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.flatnonzero(common), last[common], link, first[link] + place
 
 
-def _parts(text: str) -> list[str]:
-    """A text cut at single spaces inside it, which no token of either kind spans, so that no part is much too long."""
-    parts = []
-    while len(text) > PART_CHARS:
-        cut = re.compile(r"(?<=\S) (?=\S)").search(text, PART_CHARS)
-        if not cut:
-            break
-        parts.append(text[:cut.start()])
-        text = text[cut.end():]
-    return [*parts, text]
-
-
 def _encode(definition: str, model: bytes):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = ByteLevelTokenizer(definition), PieceTokenizer(model)
 
         def tokens(texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
-            parts = [_parts(t) for t in texts]
-            found = [iter(kind.encode(list(chain(*parts)))) for kind in kinds]
-            for text, own in zip(texts, parts):
-                both = tuple(list(chain.from_iterable(next(f) for _ in own)) for f in found)
+            for text, *both in zip(texts, *(kind.encode(texts) for kind in kinds)):
                 whole = f" {text}".encode()
                 same = text and all(b"".join(map(kind.bytes.__getitem__, ids)) == whole for kind, ids in zip(kinds, both))
                 yield both if same else ([], [])
@@ -141,11 +144,9 @@ def _encode(definition: str, model: bytes):
             for k in range(len(column)):
                 texts.append(column[k].as_py() or "")
                 size += len(texts[-1])
-                if size >= PART_CHARS or k == len(column) - 1:
-                    a, b = zip(*tokens(texts))
-                    kind = pa.list_(pa.int32())
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, len(texts)), pa.array(a, kind), pa.array(b, kind)], ["doc_id", "a", "b"])
+                if size >= BLOCK_CHARS or k == len(column) - 1:
+                    packed = [pa.array([np.array(ids, kind.packed).tobytes() for ids in found], pa.binary()) for kind, found in zip(kinds, zip(*tokens(texts)))]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), *packed], ["doc_id", "a", "b"])
                     first, size, texts = k + 1, 0, []
 
     return encode
@@ -154,7 +155,7 @@ def _encode(definition: str, model: bytes):
 def tokens_of_both(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
     """``doc_id`` and the token ids of each text with a space before it, by a byte-level (``a``) and a SentencePiece tokenizer (``b``).
 
-    Both lists are empty for null and empty texts, and where the tokens of one of
+    Ids are packed as unsigned numbers of 2 bytes, or of 4 in vocabularies over 65,536.  Both lists are empty for null and empty texts, and where the tokens of one of
     the tokenizers don't spell the text.  The files are read once, by the driver program.
     """
     docs = docs.select("doc_id", "text")
@@ -174,27 +175,34 @@ def token_lengths(byte_level_file: str, piece_file: str) -> tuple[np.ndarray, np
     return tuple(np.array([len(t) for t in kind.bytes], np.int64) for kind in (a, b))
 
 
+def _offsets(column: pa.BinaryArray) -> np.ndarray:
+    return np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64)
+
+
 class Aligned:
     """Some documents' tokens end to end: ids, first tokens of the documents (and the total), and how the tokens line up."""
 
     def __init__(self, batch: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        (self.a, self.a_first), (self.b, self.b_first) = (self._flat(batch.column(k)) for k in ("a", "b"))
+        (self.a, self.a_first), (self.b, self.b_first) = self._flat(batch.column("a"), a_lengths), self._flat(batch.column("b"), b_lengths)
         self.a_cut, self.b_cut, self.a_link, self.b_link = line_up(np.cumsum(a_lengths[self.a]), np.cumsum(b_lengths[self.b]))
-        self.pair = self.a[self.a_link].astype(np.int64) << 32 | self.b[self.b_link]
+        self.pair = self.a[self.a_link] << 32 | self.b[self.b_link]
 
     @staticmethod
-    def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-        offsets = column.offsets.to_numpy().astype(np.int64)
-        return column.flatten().to_numpy(zero_copy_only=False), offsets - offsets[0]
+    def _flat(column: pa.BinaryArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets, packed = _offsets(column), packed_type(len(lengths))
+        size = offsets[-1] - offsets[0]
+        ids = np.frombuffer(column.buffers()[2], packed, size // packed.itemsize, offsets[0]) if size else np.zeros(0, packed)
+        return ids.astype(np.int64), (offsets - offsets[0]) // packed.itemsize
 
 
 def _aligned(batches: Iterator[pa.RecordBatch], a_lengths: np.ndarray, b_lengths: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """Batches cut so that each has about ``BLOCK_TOKENS`` tokens or one longer document, with their alignment."""
+    limit = BLOCK_TOKENS * packed_type(len(a_lengths)).itemsize
     for batch in batches:
-        ends = batch.column("a").offsets.to_numpy()
+        ends = _offsets(batch.column("a")) if batch.num_rows else np.zeros(1, np.int64)
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(ends, ends[first] + BLOCK_TOKENS, "right")) - 1
+            last = int(np.searchsorted(ends, ends[first] + limit, "right")) - 1
             part = batch.slice(first, max(1, last - first))
             yield part, Aligned(part, a_lengths, b_lengths)
             first += part.num_rows
@@ -260,7 +268,7 @@ def _written(found: Aligned, a_names: list[str], b_names: list[str]) -> Iterator
         last[cut] = 1
         group = np.cumsum(last) - last
         before = np.concatenate([[0], other_cut + 1])
-        codes[np.arange(len(own)) + before[group + late]] = shift + own.astype(np.int64) * 2 + last
+        codes[np.arange(len(own)) + before[group + late]] = shift + own * 2 + last
     names = [*a_names, *b_names]
     for low, high in zip(found.a_first[:-1] + found.b_first[:-1], found.a_first[1:] + found.b_first[1:]):
         yield "".join(map(names.__getitem__, codes[low:high].tolist()))[:-1]
