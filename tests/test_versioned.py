@@ -5,25 +5,30 @@ from __future__ import annotations
 import datetime as dt
 
 from vitrina.plans import tubes
+from vitrina.sources.tables import RAW_SCHEMAS
+from vitrina.sources.upserts import UpsertTable
 from vitrina.sources.versioned import VersionedTable
 from vitrina.sources.workspace import run_folder
 
 
-def test_merge_is_idempotent_and_order_free(spark):
-    schema = "order_id long, line_no int, status string, ingested_at timestamp_ntz"
+def test_line_merge_is_idempotent_and_order_free(spark):
+    schema = RAW_SCHEMAS["tube_order_lines"]
+
+    def line(order, status, loaded):
+        return (order, 1, loaded, 5, 7, 1, None, 0.0, None, status, "web", None, loaded)
+
     # made-up versions of two order lines
-    old = spark.createDataFrame(
-        [(1, 1, " Placed", dt.datetime(2024, 1, 1)), (2, 1, "shipped", dt.datetime(2024, 1, 1))], schema
-    )
-    new = spark.createDataFrame([(1, 1, "DELIVERED ", dt.datetime(2024, 2, 1))], schema)
-    a = tubes.merge_current_lines(tubes.merge_current_lines(None, old), new)
-    b = tubes.merge_current_lines(tubes.merge_current_lines(None, new), old)
-    c = tubes.merge_current_lines(a, new)
-    def rows(df):
-        return sorted(tuple(r) for r in df.collect())
+    old = spark.createDataFrame([line(1, " Placed", dt.datetime(2024, 1, 1)), line(2, "shipped", dt.datetime(2024, 1, 1))], schema)
+    new = spark.createDataFrame([line(1, "DELIVERED ", dt.datetime(2024, 2, 1))], schema)
 
-    assert rows(a) == rows(b) == rows(c)
-    assert [r[2] for r in rows(a)] == ["delivered", "shipped"]
+    def merged(*batches):
+        table = tubes.current_lines_table(spark, run_folder(spark, "lines-test"))
+        for k, batch in enumerate(batches):
+            tubes.upsert_lines(table, batch, [str(k)])
+        return sorted(tuple(r) for r in table.current().collect())
+
+    assert merged(old, new) == merged(new, old) == merged(old, new, new, old, old)
+    assert [r[9] for r in merged(old, new)] == ["delivered", "shipped"]
 
 
 def test_versions_and_batches(spark):
@@ -36,38 +41,38 @@ def test_versions_and_batches(spark):
     assert table.current().count() == 5
 
 
-def test_keyed_table_rewrites_only_touched_buckets(spark):
-    from pyspark.sql import functions as F
-
-    from vitrina.sources.keyed import KeyedTable
+def test_upserts_write_what_they_hold(spark):
+    """Small batches add their own rows; once they hold as many as the table, it is written anew."""
 
-    def replace(current, batch):
-        if current is None:
-            return batch
-        return current.join(batch.select("k"), "k", "left_anti").unionByName(batch)
+    def pairs(keys, value):
+        return spark.createDataFrame([(k, value) for k in keys], "k long, v long")
 
-    def drop_negative(current, batch):
-        both = batch if current is None else replace(current, batch)
-        return both.where(F.col("v") >= 0)
+    def stored(version):
+        return next(r["rows"] for r in table._log().where(f"version = {version}").collect())
 
-    table = KeyedTable(spark, run_folder(spark, "keyed-test"), ["k"], "k long, v long", buckets=16)
+    table = UpsertTable(spark, run_folder(spark, "upsert-test"), ["k"], "k long, v long")
     assert table.current() is None
-    table.merge(spark.range(200).select(F.col("id").alias("k"), F.col("id").alias("v")), replace, ["all"])
-    assert len(table.bucket_paths()) == 16
-    first = dict(table.bucket_paths())
-
-    # one key changes: only its bucket gets a new folder
-    table.merge(spark.createDataFrame([(7, 70)], "k long, v long"), replace, ["one"])
-    changed = {b for b, p in table.bucket_paths().items() if p != first[b]}
-    assert len(changed) == 1
-    rows = dict((r["k"], r["v"]) for r in table.current().collect())
-    assert len(rows) == 200 and rows[7] == 70 and rows[8] == 8
-
-    # a merge that empties a bucket leaves no dangling folder behind
-    bucket = table.current().where("k = 7").select(table.bucket_of()).first()[0]
-    keys = [r["k"] for r in table.current().where(table.bucket_of() == bucket).collect()]
-    gone = spark.createDataFrame([(k, -1) for k in keys], "k long, v long")
-    table.merge(gone, drop_negative, ["empty"])
-    assert bucket not in table.bucket_paths()
-    assert table.current().count() == 200 - len(keys)
-    assert table.committed_batches() == {"all", "one", "empty"}
+    table.upsert(pairs([*range(20), 3], 0), ["all"])
+    assert stored(0) == 20 and table.current().count() == 20
+    for step in range(1, 8):
+        table.upsert(pairs([7, 8, 100 + step], step), [f"step {step}"], totals=pairs([1], step))
+        rows = {r["k"]: r["v"] for r in table.current().collect()}
+        assert len(rows) == table.current().count() == 20 + step
+        assert rows[7] == rows[8] == rows[100 + step] == step and rows[9] == 0
+        assert table.current("totals", "k long, v long").collect() == [(1, step)]
+        assert stored(step) == 3
+    among = spark.createDataFrame([(8,), (9,), (999,)], "k long")
+    assert sorted(table.current(among=among).collect()) == [(8, 7), (9, 0)]
+    # 21 rows were added to 20, so this batch completes the table
+    table.upsert(pairs([], 0), ["empty"])
+    assert stored(8) == 27 and table.current().count() == 27
+    table.upsert(pairs([7], 9), ["last"])
+    assert stored(9) == 1 and table.current().where("k = 7").collect() == [(7, 9)]
+    assert table.committed_batches() == {"all", "empty", "last", *(f"step {k}" for k in range(1, 8))}
+
+
+def test_newest_row_counts_in_any_order(spark):
+    table = UpsertTable(spark, run_folder(spark, "upsert-test"), ["k"], "k string, at int, v string", newest=["at"])
+    for k, rows in enumerate([[("a", 2, "new"), (None, 1, "old")], [("a", 1, "old")], [(None, 1, "later batch")]]):
+        table.upsert(spark.createDataFrame(rows, "k string, at int, v string"), [str(k)])
+    assert {r["k"]: r["v"] for r in table.current().collect()} == {"a": "new", None: "later batch"}

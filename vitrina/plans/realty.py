@@ -24,7 +24,7 @@ from vitrina.operators.ordering import running_aggregates
 from vitrina.operators.prepare import latest_by_key
 from vitrina.operators.quantiles import approx_quantiles, exact_quantiles, melted_quantile_columns, quantile_columns
 from vitrina.sources.tables import load_table, save_table, write_and_reload
-from vitrina.sources.keyed import KeyedTable
+from vitrina.sources.upserts import UpsertTable
 from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 CITY, OBLAST = "Санкт-Петербург", "Ленинградская область"
@@ -132,15 +132,8 @@ def latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_listings(snapshots(spark, data_dir))
 
 
-def replace_listings(current: DataFrame | None, changed: DataFrame) -> DataFrame:
-    """``current`` with the rows of ``changed`` listings replaced (the current-listings upsert)."""
-    if current is None:
-        return changed
-    return current.join(changed.select("listing_id"), "listing_id", "left_anti").unionByName(changed)
-
-
-def current_listings_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["listing_id"], LATEST_SCHEMA)
+def current_listings_table(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, root, ["listing_id"], LATEST_SCHEMA)
 
 
 # ---------------------------------------------------------------- jobs
@@ -159,7 +152,7 @@ def listings_parse(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def listings_latest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the current state of every listing into the current-listings table."""
     table = current_listings_table(spark, out_dir or run_folder(spark, "listings_latest"))
-    table.merge(latest(spark, data_dir), replace_listings, ["full"])
+    table.upsert(latest(spark, data_dir), ["full"])
     return table.current().select(*LATEST_COLUMNS)
 
 

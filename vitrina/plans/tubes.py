@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,7 +34,8 @@ from vitrina.operators.prepare import (
     share_of_total,
     share_within,
 )
-from vitrina.sources.tables import load_table, save_table, write_and_reload
+from vitrina.sources.tables import RAW_SCHEMAS, load_table, save_table, write_and_reload
+from vitrina.sources.upserts import UpsertTable
 from vitrina.sources.workspace import cut_lineage, join_path, run_folder
 
 # Order line statuses known to the sales system.
@@ -507,41 +509,31 @@ def sales_month_close(spark: SparkSession, data_dir: str, out_dir: str | None =
 # ---------------------------------------------------------------- batch merge
 
 
-def merge_current_lines(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert ``batch`` into ``current``: per line key the row with the latest ``ingested_at`` wins.
+def current_lines_table(spark: SparkSession, root: str) -> UpsertTable:
+    """The table of current lines: per line key, the row that was loaded last."""
+    return UpsertTable(spark, root, LINE_KEY, RAW_SCHEMAS["tube_order_lines"], newest=["ingested_at"])
 
-    The merge is idempotent and does not depend on how rows are split into batches.
-    """
-    incoming = batch.withColumn("status", norm_text("status"))
-    both = incoming if current is None else current.unionByName(incoming)
-    return latest_by_key(both, LINE_KEY, [F.col("ingested_at").desc()])
+
+def upsert_lines(table: UpsertTable, raw: DataFrame, batches: Iterable[str]) -> None:
+    """Add raw lines to the current ones; neither their order nor repeats change the result."""
+    table.upsert(raw.withColumn("status", norm_text("status")), batches)
 
 
-def tube_lines_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches_per_merge: int = 366
-) -> DataFrame:
+def tube_lines_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge raw lines, arriving in daily load batches, into the current-lines table.
 
-    Daily batches are merged oldest first, ``batches_per_merge`` load days per
-    table version.  The table is hash-bucketed by line key, so a merge
-    rewrites only the buckets its lines fall into.  Load days already merged
-    are skipped, so a re-run changes nothing; a day that has got more rows since
-    is merged again.
+    A load day adds its own lines and rewrites no others.  Load days that have
+    piled up are added in one pass, and those already merged are skipped, so a
+    re-run changes nothing; a day that has got more rows since is merged again.
     """
-    from vitrina.sources.keyed import KeyedTable
-    from vitrina.sources.tables import RAW_SCHEMAS
-
     raw = load_table(spark, data_dir, "tube_order_lines")
-    table = KeyedTable(spark, out_dir or run_folder(spark, "tube_lines_merge"), LINE_KEY, RAW_SCHEMAS["tube_order_lines"])
+    table = current_lines_table(spark, out_dir or run_folder(spark, "tube_lines_merge"))
     done = table.committed_batches()
     pending = [(d, batch) for d, batch in load_days(raw) if batch not in done]
-    for start in range(0, len(pending), batches_per_merge):
-        group = pending[start:start + batches_per_merge]
-        table.merge(loaded_on(raw, [d for d, _ in group]), merge_current_lines, [batch for _, batch in group])
+    if pending:
+        upsert_lines(table, loaded_on(raw, [d for d, _ in pending]), [batch for _, batch in pending])
     result = table.current()
-    if result is None:
-        return raw.limit(0)
-    return result.select(*raw.columns)
+    return raw.limit(0) if result is None else result.select(*raw.columns)
 
 
 # ---------------------------------------------------------------- reference SQL

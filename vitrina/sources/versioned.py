@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from vitrina.sources.workspace import join_path
 
-_LOG_SCHEMA = "version long, path string, batch string"
+_LOG_SCHEMA = "version long, path string, batch string, rows long, complete boolean"
 
 
 class VersionedTable:
@@ -70,11 +70,15 @@ class VersionedTable:
             reader = reader.schema(schema or self.schema)
         return reader.parquet(head["path"] if part is None else join_path(head["path"], part))
 
-    def commit(self, df: DataFrame | dict[str, DataFrame], batches: Iterable[str]) -> int:
+    def commit(
+        self, df: DataFrame | dict[str, DataFrame], batches: Iterable[str], complete: bool = True, counted: str | None = None
+    ) -> int:
         """Write the next version containing ``batches``; returns its number.
 
         ``df`` may map part names to tables that must change together: they
         are written into one version folder and committed by one log row.
+        The log also tells whether the version is ``complete`` without earlier
+        ones, and how many rows its part ``counted`` has.
         """
         version = self.version() + 1
         path = join_path(self.root, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
@@ -83,6 +87,8 @@ class VersionedTable:
                 table.write.mode("errorifexists").parquet(join_path(path, part))
         else:
             df.write.mode("errorifexists").parquet(path)
-        rows = [(version, path, str(b)) for b in batches] or [(version, path, "")]
-        self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        # Parquet files know their number of rows, so no data is read.
+        rows = self.spark.read.schema(df[counted].schema).parquet(join_path(path, counted)).count() if counted else None
+        log = [(version, path, str(b), rows, complete) for b in batches] or [(version, path, "", rows, complete)]
+        self.spark.createDataFrame(log, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         return version

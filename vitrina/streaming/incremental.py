@@ -1,59 +1,73 @@
 """Daily sales maintained incrementally by load day, restartable without loss or double counting.
 
 Raw order lines are processed in groups of load days (calendar days of
-``ingested_at``), oldest first.  Each step merges the group into the table of
-current line versions, finds the order days whose lines changed (the days of
-the replaced versions and of the new ones), recomputes only those days from
-the valid current lines and replaces them in the daily table.  Current lines
-and the daily table are committed together as one version that records the
-load days it contains, so a stop at any point leaves either the old or the new
-state, and a restart continues with the first load day not yet recorded.  A
-load day is recorded with its number of rows: if more arrive, it is merged again.
+``ingested_at``), oldest first.  Each step looks up the stored versions of its own
+lines only: what a line newly counts for is added to its order day, and what its
+replaced version had counted for is taken off.  So a step costs what it loads,
+however many lines there are already.  Lines and the daily table are committed
+together as one version that records the load days it contains, so a stop at any
+point leaves either the old or the new state, and a restart continues with the
+first load day not yet recorded.  A load day is recorded with its number of rows:
+if more arrive, it is merged again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from vitrina.functions.columns import norm_text
 from vitrina.plans import tubes
-from vitrina.sources.tables import RAW_SCHEMAS, load_table
-from vitrina.sources.versioned import VersionedTable
-
-DAILY_SCHEMA = "order_day date, category string, lines bigint, units bigint, revenue decimal(26,2)"
-
-
-def daily_sales(valid_lines: DataFrame) -> DataFrame:
-    """Lines, units and revenue per order day and category, cancelled lines excluded."""
-    sold = valid_lines.where(F.col("status") != "cancelled")
-    return sold.groupBy(F.to_date("ordered_at").alias("order_day"), "category").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("qty").cast("long").alias("units"),
-        F.sum("amount").alias("revenue"),
+from vitrina.sources.tables import load_table
+from vitrina.sources.upserts import UpsertTable
+from vitrina.sources.workspace import run_folder
+
+#: What each line counts for, as its product was listed when the line was loaded.
+COUNTED_SCHEMA = (
+    "order_id bigint, line_no int, ingested_at timestamp_ntz, order_day date, category string, qty int, amount decimal(16,2), counted boolean")
+#: ``priced`` is the number of lines with an amount.
+DAILY_SCHEMA = "order_day date, category string, lines bigint, units bigint, revenue decimal(26,2), priced bigint"
+
+
+def sales_table(spark: SparkSession, root: str) -> UpsertTable:
+    return UpsertTable(spark, root, tubes.LINE_KEY, COUNTED_SCHEMA, newest=["ingested_at"])
+
+
+def counted_lines(raw: DataFrame, products: DataFrame) -> DataFrame:
+    """Order day, category and values of each line, and whether it is counted: valid and not cancelled."""
+    lines = tubes.with_reason(raw.withColumn("status", norm_text("status")), products, ("category",))
+    counted = F.col("_reason").isNull() & (F.col("status") != "cancelled")
+    return lines.select(
+        *tubes.LINE_KEY, "ingested_at", F.to_date("ordered_at").alias("order_day"), "category", "qty", "amount", counted.alias("counted"))
+
+
+def daily_changes(fresh: DataFrame, known: DataFrame | None) -> DataFrame:
+    """What the ``fresh`` lines change in the daily table, given the ``known`` versions of them."""
+    lines = fresh.withColumn("_known", F.lit(0))
+    if known is not None:
+        lines = lines.unionByName(known.withColumn("_known", F.lit(1)))
+    newest = Window.partitionBy(*tubes.LINE_KEY).orderBy(F.desc("ingested_at"), "_known")
+    weight = (F.row_number().over(newest) == 1).cast("int") - F.col("_known")
+    changed = lines.withColumn("_weight", weight).where("_weight <> 0 and counted")
+    return changed.groupBy("order_day", "category").agg(
+        F.sum("_weight").alias("lines"),
+        F.sum(F.col("_weight") * F.col("qty")).alias("units"),
+        F.sum(F.when(F.col("_weight") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("revenue"),
+        F.sum(F.when(F.col("amount").isNotNull(), F.col("_weight"))).alias("priced"),
     )
 
 
-def advance(
-    spark: SparkSession, raw: DataFrame, products: DataFrame, table: VersionedTable, load_days: list[tuple[dt.date, str]]
-) -> None:
-    """Merge the lines loaded on ``load_days`` and replace the order days they change."""
-    batch = tubes.loaded_on(raw, [d for d, _ in load_days])
-    current = table.current("lines", RAW_SCHEMAS["tube_order_lines"])
-    keys = batch.select(*tubes.LINE_KEY).distinct()
-    merged = tubes.merge_current_lines(current, batch)
-    touched_days = batch.select(F.to_date("ordered_at").alias("order_day"))
-    if current is not None:
-        replaced = current.join(keys, list(tubes.LINE_KEY), "left_semi")
-        touched_days = touched_days.unionByName(replaced.select(F.to_date("ordered_at").alias("order_day")))
-    touched_days = touched_days.distinct()
-    valid = tubes.clean_order_lines(merged, products, ("category",)).valid
-    fresh = daily_sales(valid.join(touched_days, F.to_date("ordered_at") == F.col("order_day"), "left_semi"))
-    daily = table.current("daily", DAILY_SCHEMA)
-    if daily is not None:
-        fresh = daily.join(touched_days, "order_day", "left_anti").unionByName(fresh)
-    table.commit({"lines": merged, "daily": fresh}, [batch_id for _, batch_id in load_days])
+def advance(raw: DataFrame, products: DataFrame, table: UpsertTable, load_days: list[tuple[dt.date, str]]) -> None:
+    """Merge the lines loaded on ``load_days`` and bring the order days that they change up to date."""
+    fresh = counted_lines(tubes.loaded_on(raw, [d for d, _ in load_days]), products)
+    daily = daily_changes(fresh, table.current(among=fresh.select(*tubes.LINE_KEY)))
+    before = table.current("daily", DAILY_SCHEMA)
+    if before is not None:
+        daily = before.unionByName(daily)
+    totals = [F.sum(c).cast(t).alias(c) for c, t in (("lines", "long"), ("units", "long"), ("revenue", "decimal(26,2)"), ("priced", "long"))]
+    table.upsert(fresh, [batch for _, batch in load_days], daily=daily.groupBy("order_day", "category").agg(*totals).where("lines > 0"))
 
 
 def run_daily_sales(
@@ -66,27 +80,25 @@ def run_daily_sales(
     """
     raw = load_table(spark, data_dir, "tube_order_lines")
     products = load_table(spark, data_dir, "tube_products")
-    table = VersionedTable(spark, table_dir)
+    table = sales_table(spark, table_dir)
     done = table.committed_batches()
     pending = [(d, batch_id) for d, batch_id in tubes.load_days(raw) if batch_id not in done]
     steps = 0
     for start in range(0, len(pending), days_per_step):
         if max_steps is not None and steps >= max_steps:
             break
-        advance(spark, raw, products, table, pending[start:start + days_per_step])
+        advance(raw, products, table, pending[start:start + days_per_step])
         steps += 1
     return steps
 
 
 def daily_sales_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    daily = VersionedTable(spark, table_dir).current("daily", DAILY_SCHEMA)
-    return daily.select("order_day", "category", "lines", "units", "revenue")
+    daily = sales_table(spark, table_dir).current("daily", DAILY_SCHEMA)
+    return daily.select("order_day", "category", "lines", "units", F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue"))
 
 
 def tube_sales_daily_restart(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Bring the daily sales table up to date with every load day and return it."""
-    from vitrina.sources.workspace import run_folder
-
     table_dir = table_dir or run_folder(spark, "tube_sales_daily")
     run_daily_sales(spark, data_dir, table_dir)
     return daily_sales_result(spark, table_dir)

@@ -3,9 +3,8 @@
 Every job reads files as they land in a source folder (Structured Streaming
 file source, ``maxFilesPerTrigger`` files per micro-batch) and keeps its
 progress in a checkpoint folder, so a stopped job resumes where it left off.
-Keyed results go to a :class:`KeyedTable` (hash buckets; a micro-batch
-rewrites only the buckets it touches), small complete results to a
-:class:`VersionedTable`.  Both record the ids of committed micro-batches, so a
+Keyed results go to an :class:`UpsertTable` (a micro-batch adds only its own
+rows), small complete results to a :class:`VersionedTable`.  Both record the ids of committed micro-batches, so a
 batch replayed after a failure is skipped.  Readers call the matching
 ``*_result`` function to get the current table.
 """
@@ -22,7 +21,7 @@ from vitrina.functions.columns import month_start, ratio
 from vitrina.operators.ordering import running_aggregates
 from vitrina.plans import game, realty, talks, tubes
 from vitrina.sources.tables import RAW_SCHEMAS
-from vitrina.sources.keyed import KeyedTable
+from vitrina.sources.upserts import UpsertTable
 from vitrina.sources.versioned import VersionedTable
 from vitrina.sources.workspace import join_path
 
@@ -68,23 +67,12 @@ def _committing(table: VersionedTable, build):
     return handle
 
 
-def replace_rows(keys):
-    """Combine for keyed upserts: batch rows replace stored rows with the same key."""
-
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        return current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-
-    return combine
-
-
-def _upserting(table: KeyedTable):
+def _upserting(table: UpsertTable):
     """foreachBatch handler for update-mode aggregates: upsert changed rows, skip replayed batches."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(str(batch_id)):
-            table.merge(batch, replace_rows(table.keys), [str(batch_id)])
+            table.upsert(batch, [str(batch_id)])
 
     return handle
 
@@ -152,29 +140,32 @@ def failed_payment_followup(
 ) -> StreamingQuery:
     """Follow failed premium payments, streamed in booking order, until the holder pays after all.
 
-    The table holds failed and successful payments by holder.  A batch rewrites
-    the holders' buckets that it touches and settles their failed payments
-    anew, so a payment that is booked late corrects earlier states.
+    The table holds failed and successful payments.  A batch settles the failed
+    payments of its holders anew and adds those that changed, so a payment that
+    is booked late corrects earlier states.
     """
     columns = ["payment_id", "holder_id", "product_line", "amount", "status", "paid_at"]
     rows = read_stream(spark, source_dir, "premium_payments").where(
         F.col("kind").isin("premium", "installment") & F.col("status").isin("ok", "failed")).select(*columns)
-    table = KeyedTable(spark, table_dir, ["holder_id", "product_line"], FOLLOWUP_SCHEMA)
-
-    def settle(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        known = batch if current is None else current.select(*columns).unionByName(batch)
-        return follow_up(known.dropDuplicates(["payment_id"])).select("payment_id", "holder_id", "product_line", "amount", "status", "paid_at", "settled_at")
+    table = UpsertTable(spark, table_dir, ["payment_id"], FOLLOWUP_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if not table.has_batch(str(batch_id)):
-            table.merge(batch, settle, [str(batch_id)])
+        if table.has_batch(str(batch_id)):
+            return
+        payments = batch.withColumns({"settled_at": F.lit(None).cast("timestamp_ntz"), "_new": F.lit(True)})
+        known = table.current(among=batch.select("holder_id", "product_line"))
+        if known is not None:
+            payments = payments.unionByName(known.withColumn("_new", F.lit(False)))
+        followed = follow_up(payments.withColumn("_settled", F.col("settled_at")).dropDuplicates(["payment_id"]))
+        changed = followed.where(F.col("_new") | ~F.col("settled_at").eqNullSafe(F.col("_settled")))
+        table.upsert(changed.select(*columns, "settled_at"), [str(batch_id)])
 
     return _run(rows.writeStream.foreachBatch(handle), checkpoint_dir, run_until_caught_up)
 
 
 def failed_payments_result(spark: SparkSession, table_dir: str, as_of: str = "2025-01-01 00:00:00", days: int = FOLLOWUP_DAYS) -> DataFrame:
     """Every failed payment with its state: settled, still open at ``as_of``, or unpaid."""
-    rows = KeyedTable(spark, table_dir, ["holder_id", "product_line"], FOLLOWUP_SCHEMA).current()
+    rows = UpsertTable(spark, table_dir, ["payment_id"], FOLLOWUP_SCHEMA).current()
     if rows is None:
         rows = spark.createDataFrame([], FOLLOWUP_SCHEMA)
     open_ = F.col("failed_at") + F.make_dt_interval(F.lit(days)) > F.lit(as_of).cast("timestamp_ntz")
@@ -210,13 +201,13 @@ def income_stream_daily(
     daily = payments.groupBy(F.to_date("paid_at").alias("paid_day"), "product_line").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(24,2)").alias("income")
     )
-    table = KeyedTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA)
+    table = UpsertTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA)
     writer = daily.writeStream.outputMode("update").foreachBatch(_upserting(table))
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def income_daily_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA).current()
+    return UpsertTable(spark, table_dir, ["paid_day", "product_line"], INCOME_DAILY_SCHEMA).current()
 
 
 # ---------------------------------------------------------------- current listings
@@ -257,7 +248,7 @@ def listings_stream_latest(
             list(realty.SNAPSHOT_KEY)
         )
         changed = realty.latest_listings(snaps.select(*realty.SNAPSHOT_COLUMNS))
-        table.merge(changed, realty.replace_listings, [tag])
+        table.upsert(changed, [tag])
 
     writer = read_stream(spark, source_dir, "property_listings").writeStream.foreachBatch(handle)
     return _run(writer, checkpoint_dir, run_until_caught_up)
@@ -269,29 +260,22 @@ def listings_latest_result(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- current order lines
 
-LINES_SCHEMA = RAW_SCHEMAS["tube_order_lines"]
-
-
 def tube_lines_stream_upsert(
     spark: SparkSession, source_dir: str, checkpoint_dir: str, table_dir: str, run_until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Upsert streamed order lines into the current-lines table keyed by (order_id, line_no).
-
-    The table is hash-bucketed by line key: a micro-batch rewrites only the
-    buckets its lines fall into.
-    """
-    table = KeyedTable(spark, table_dir, tubes.LINE_KEY, LINES_SCHEMA)
+    """Upsert streamed order lines into the current-lines table keyed by (order_id, line_no)."""
+    table = tubes.current_lines_table(spark, table_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(str(batch_id)):
-            table.merge(batch, tubes.merge_current_lines, [str(batch_id)])
+            tubes.upsert_lines(table, batch, [str(batch_id)])
 
     writer = read_stream(spark, source_dir, "tube_order_lines").writeStream.foreachBatch(handle)
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def current_lines_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(spark, table_dir, tubes.LINE_KEY, LINES_SCHEMA).current()
+    return tubes.current_lines_table(spark, table_dir).current()
 
 
 # ---------------------------------------------------------------- tag trend
@@ -310,13 +294,13 @@ def tag_trend_stream(
     counts = tagged.groupBy("tag", "month").agg(
         F.count(F.lit(1)).alias("talks"), F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views")
     )
-    table = KeyedTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA)
+    table = UpsertTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA)
     writer = counts.writeStream.outputMode("update").foreachBatch(_upserting(table))
     return _run(writer, checkpoint_dir, run_until_caught_up)
 
 
 def tag_trend_result(spark: SparkSession, table_dir: str) -> DataFrame:
-    return KeyedTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA).current()
+    return UpsertTable(spark, table_dir, ["tag", "month"], TAG_TREND_SCHEMA).current()
 
 
 # ---------------------------------------------------------------- reference SQL
