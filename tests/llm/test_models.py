@@ -36,7 +36,7 @@ def test_documents_stay_without_labels_of_both_kinds(spark, labels):
 
 def test_toxicity(spark, data_dir):
     clean, toxic = held_out_accuracy(spark, toxicity.document_toxicity(spark, data_dir), data_dir, "toxic")
-    assert clean > 0.99 and toxic > 0.8
+    assert clean > 0.99 and toxic > 0.9
 
 
 def test_misspelt_stems_and_quotations():

@@ -35,9 +35,8 @@ CONTEXT = 40
 #: What a misspelt stem counts against one spelt right.
 NEAR = 0.75
 SAMPLE = {0: 4000, 1: 2000}
-#: Log-odds against a stem being in toxic documents alone by chance, from which on it is learned.
-EVIDENCE = 18
-MAX_STEMS = 300
+#: How many stems may be learned that are in toxic documents alone by chance.
+CHANCE = 0.1
 FOLDS, HELD_OUT = 5, 0
 
 _LETTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
@@ -239,18 +238,23 @@ def learned_stems(sample: DataFrame) -> list[str]:
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not clean:
         return []
-    common = sample.where("label = 1").select(begun.alias("stem")).groupBy("stem").agg(F.count("*").alias("toxic")).where(
-        F.col("toxic") >= EVIDENCE / math.log(1 + clean / toxic))
+    begun_toxic = sample.where("label = 1").select(begun.alias("stem")).groupBy("stem").agg(F.count("*").alias("toxic"))
+    # The more beginnings there are, the more documents must hold one before it can't be chance.
+    evidence = math.log(max(1, begun_toxic.count()) / CHANCE)
+    common = begun_toxic.where(F.col("toxic") >= evidence / math.log(1 + clean / toxic))
     others = sample.where("label = 0").select(begun.alias("stem")).groupBy("stem").agg(F.count("*").alias("clean"))
     rare = common.join(others, "stem", "left").fillna(0, ["clean"]).where(
         (F.col("clean") + 0.5) / clean <= (F.col("toxic") + 0.5) / toxic / 30)
-    chosen: list[str] = []
-    for row in rare.orderBy(F.desc(F.col("toxic") - 10 * F.col("clean")), F.desc(F.length("stem")), "stem").limit(40 * MAX_STEMS).toLocalIterator():
+    chosen: dict[str, None] = {}
+    within: set[str] = set()
+    for row in rare.orderBy(F.desc(F.col("toxic") - 10 * F.col("clean")), F.desc(F.length("stem")), "stem").toLocalIterator():
         stem = row["stem"]
-        if len(chosen) < MAX_STEMS and not any(stem.startswith(c) or c.startswith(stem) for c in chosen):
-            chosen.append(stem)
+        beginnings = [stem[:n] for n in range(1, len(stem) + 1)]
+        if stem not in within and not any(b in chosen for b in beginnings):
+            chosen[stem] = None
+            within.update(beginnings)
     sample.unpersist()
-    return chosen
+    return list(chosen)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
