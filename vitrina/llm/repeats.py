@@ -9,7 +9,8 @@ their texts go to an enhanced suffix array of that anchor: the texts from the
 anchor on are sorted, a stack scan over their common prefixes yields the tree of
 prefix intervals, and in each interval the texts before the anchor are compared
 in the same way, so that every repeat comes with all its occurrences.  An anchor
-with very many occurrences is first split by more of the text around it.
+with very many occurrences is first split by more of the text around it; where
+only the covered bytes are wanted, its windows are hashed and counted instead.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm.arrays import Block, RangeHash, blocks
+from vitrina.llm.arrays import Block, RangeHash, blocks, ragged
 from vitrina.llm.staging import staged
 from vitrina.sources.tables import load_table
 
@@ -231,11 +232,53 @@ def _everywhere(shared: DataFrame, found: DataFrame) -> DataFrame:
     return shared.join(found.select("*", held).drop("shares"), ["anchor", "span", "share"])
 
 
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Documents with the places of the wanted ones of the distinct spans in them."""
+    places = wanted.select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
+    return docs.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
+
+
+def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = []
+        for doc, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            data = text.as_py().encode()
+            out += [(p["anchor"], doc, p["at"] - p["before"], data[p["at"] - p["before"]:p["at"] + p["after"]]) for p in places]
+        columns = list(zip(*out)) or [()] * 4
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["anchor", "doc_id", "first", "span"])
+
+
+def _windows(length: int):
+    """The hash of every window of the spans, and how far into its span it begins."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch.column(3).view(pa.string())):
+                span, within = ragged(block.ends - block.starts - length + 1)
+                start = block.starts[span] + within
+                own = pa.array(span + block.first)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(own), pa.array(RangeHash(block.data)(start, start + length).view(np.int64)),
+                    batch.column(1).take(own), batch.column(2).take(own), pa.array(within.astype(np.int32)),
+                ], ["anchor", "window", "doc_id", "first", "within"])
+
+    return scan
+
+
+def _counted(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Ranges covered by windows that several of the wanted spans hold, found by counting, so that no task holds all spans of an anchor."""
+    spans_of = staged(_texts_of(docs, wanted).mapInArrow(_cut_spans, "anchor long, doc_id long, first long, span binary"), "crowded-spans")
+    windows = spans_of.mapInArrow(_windows(length), "anchor long, window long, doc_id long, first long, within int")
+    often = staged(windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window"), "repeated-windows")
+    # All windows of a span contain its anchor, so the bytes covered by any of them have no gap.
+    return windows.join(often, ["anchor", "window"], "left_semi").groupBy("doc_id", "first").agg(
+        F.min("within").alias("low"), F.max("within").alias("high")).selectExpr("doc_id", "first + low as start", f"first + high + {length} as end")
+
+
 def _compared(docs: DataFrame, wanted: DataFrame, length: int, compare_group: Callable) -> DataFrame:
     """What ``compare_group`` finds among the wanted ones of the distinct spans, by the place of each."""
-    places = wanted.select("one.doc_id", F.struct("anchor", "crowded", "one.at", "one.before", "one.after").alias("place"))
-    texts = docs.join(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")), "doc_id").select("doc_id", "text", "places")
-    around = texts.mapInArrow(_cut_texts(length), "anchor long, doc_id long, at long, before binary, after binary")
+    around = _texts_of(docs, wanted).mapInArrow(_cut_texts(length), "anchor long, doc_id long, at long, before binary, after binary")
     return around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare(length, compare_group), "doc_id long, at long, repeat long, left long, right long")
 
@@ -267,8 +310,9 @@ def covered_ranges(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     shared, counted = _anchored_spans(docs, length)
     whole = _everywhere(shared, counted.where("n > 1").select("anchor", "span", "shares")).selectExpr("doc_id", "at - before as start", "at + after as end")
-    partial = _compared(docs, counted.where("varied"), length, anchored_ranges)
-    return whole.union(partial.selectExpr("doc_id", "at - left as start", "at + right as end"))
+    partial = _compared(docs, counted.where("varied and not crowded"), length, anchored_ranges)
+    crowded = _counted(docs, counted.where("varied and crowded"), length)
+    return whole.union(partial.selectExpr("doc_id", "at - left as start", "at + right as end")).union(crowded)
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
