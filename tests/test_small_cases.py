@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from vitrina.operators.prepare import bounded_broadcast
 from vitrina.plans import game, insurance, tubes
 from vitrina.sources.tables import RAW_SCHEMAS
 
@@ -56,3 +59,14 @@ def test_a_month_before_and_after_its_close(spark):
     ]
     found = tubes.month_close(_table(spark, "tube_order_lines", lines), _table(spark, "tube_products", [{"product_id": 7}])).collect()
     assert [tuple(r)[1:] for r in found] == [(137, 50, 30, -20, 137)]
+
+
+def test_wide_tables_are_not_broadcast(spark):
+    """Both the number of rows and their size count."""
+    rows = spark.range(100).select("id", F.repeat(F.lit("x"), 1000).alias("text"), F.array("id").alias("list"))
+
+    def hinted(**limits):
+        return "broadcast" in bounded_broadcast(rows, **limits)._jdf.queryExecution().logical().toString()
+
+    assert hinted() and hinted(max_rows=100, max_bytes=110_000)
+    assert not hinted(max_rows=99) and not hinted(max_bytes=100_000)

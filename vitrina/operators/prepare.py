@@ -6,22 +6,35 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Dimension tables up to this many rows are broadcast to the fact side.
+# Dimension tables up to this many rows and bytes are broadcast to the fact side.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 << 20
 
 
 class DuplicateKeyError(ValueError):
     """A dimension table holds a key more than once."""
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint ``dim`` for broadcast only after checking that it has at most ``max_rows`` rows.
+def _row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row takes: 8 per column, and the length of its texts and nested values."""
+    size = F.lit(8 * len(df.columns)).cast("long")
+    for field in df.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size = size + F.coalesce(F.octet_length(field.name), F.lit(0))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(field.name))), F.lit(0))
+    return size
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Hint ``dim`` for broadcast only after checking that it has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
     Larger tables are returned unchanged and joined with a shuffle.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
+    rows, size = dim.limit(max_rows + 1).agg(F.count(F.lit(1)), F.coalesce(F.sum(_row_bytes(dim)), F.lit(0))).first()
+    return F.broadcast(dim) if rows <= max_rows and size <= max_bytes else dim
 
 
 def check_unique(dim: DataFrame, keys: Sequence[str]) -> None:
