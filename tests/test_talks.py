@@ -46,3 +46,12 @@ def test_tag_pairs_lists_each_unordered_pair_once(spark):
     df = spark.createDataFrame([(["b", "a", "c"],), (["x"],), ([],)], "tags array<string>")
     got = [[tuple(p) for p in r[0]] for r in df.select(talks.tag_pairs("tags")).collect()]
     assert got == [[("a", "b"), ("a", "c"), ("b", "c")], [], []]
+
+
+def test_a_set_keeps_only_its_most_similar_sets(spark):
+    """Sets of which all share a tag: however many meet, each is left with itself and the two most like it."""
+    rows = [(k, 100 - k, sorted({"all", f"t{k % 7}", f"u{k % 5}"})) for k in range(35)]
+    found = talks.similar_sets(spark.createDataFrame(rows, "talk_id long, views long, tag_set array<string>"), k=3, offers=20).collect()
+    assert len(found) == 3 * 35
+    best = {r["other_id"]: r["similarity"] for r in found if r["set_id"] == 0}
+    assert best == {0: 1.0, 5: 0.5, 7: 0.5}

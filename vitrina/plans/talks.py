@@ -141,16 +141,17 @@ def jaccard(a: str | Column, b: str | Column) -> Column:
     return (F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))).cast("double")
 
 
-def candidate_sets(sets: DataFrame, offers: int) -> DataFrame:
-    """Pairs (``tag_set``, ``other_set``) among which every set finds those most similar to it.
+def similar_sets(sets: DataFrame, k: int, offers: int) -> DataFrame:
+    """The ``k`` sets most similar to each set, itself included: ``set_id``, ``other_id`` and ``similarity``.
 
     ``sets`` has one row per ``tag_set`` with the ``talk_id`` and ``views`` of its
-    best talk.  Sets meet through tags that they share, and the smallest sets
+    best talk, whose id stands for the set.  Sets meet through tags that they share, and the smallest sets
     with the best talks are offered to all others there.  Whatever shares just
     these tags with a set and is not offered is less similar than ``offers``
     sets that are.  Where more sets meet than are offered, they meet again
     through one more shared tag.  Tags are added from the rarest on, so most
-    sets are done after one or two.
+    sets are done after one or two.  Of the sets it meets in one place, a set
+    keeps only the best ``k``, so tasks hold few and small rows.
     """
     tagged = sets.select("*", F.explode("tag_set").alias("tag"))
     spread = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
@@ -161,10 +162,17 @@ def candidate_sets(sets: DataFrame, offers: int) -> DataFrame:
     while True:
         met = cut_lineage(met)
         if found is not None and met.isEmpty():
-            return found.distinct()
+            best = top_k_per_group(found.distinct(), ["set_id"], [F.desc("similarity"), F.desc_nulls_last("views"), F.asc("other_id")], k)
+            return best.select("set_id", "other_id", "similarity")
         best_first = [F.size("tag_set").asc(), F.desc_nulls_last("views"), F.asc("talk_id")]
-        offered = top_k_per_group(met, ["shared"], best_first, offers, "_offer").select("shared", F.col("tag_set").alias("other_set"))
-        pairs = met.join(offered, "shared").select("tag_set", "other_set")
+        offered = top_k_per_group(met, ["shared"], best_first, offers, "_offer").groupBy("shared").agg(
+            F.collect_list(F.struct("tag_set", "views", "talk_id")).alias("offered"))
+        compared = F.transform("offered", lambda o: F.struct(
+            (-jaccard(F.col("tag_set"), o["tag_set"])).alias("distance"), o["views"].isNull().alias("unseen"),
+            (-o["views"]).alias("fewer"), o["talk_id"].alias("other_id")))
+        pairs = met.join(offered, "shared").select(
+            F.col("talk_id").alias("set_id"), F.inline(F.slice(F.array_sort(compared), 1, k))
+        ).select("set_id", "other_id", (-F.col("distance")).alias("similarity"), (-F.col("fewer")).alias("views"))
         found = pairs if found is None else found.unionByName(pairs)
         crowded = met.groupBy("shared").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > offers).select("shared")
         further = F.posexplode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("_step", "tag")
@@ -188,10 +196,12 @@ def related_talks(spark: SparkSession, data_dir: str, k: int = 5, offers: int =
     by_views = [F.desc_nulls_last("views"), F.asc("talk_id")]
     by_match = [F.desc("similarity"), F.desc_nulls_last("_views"), F.asc("related_id")]
     offered = cut_lineage(top_k_per_group(rows, ["tag_set"], by_views, k + 1, "_offer"))
-    pairs = candidate_sets(offered.where("_offer = 1").drop("_offer"), offers).withColumn("similarity", jaccard("tag_set", "other_set"))
-    candidates = pairs.join(
-        offered.select(F.col("tag_set").alias("other_set"), F.col("talk_id").alias("related_id"), F.col("views").alias("_views")), "other_set")
-    best = top_k_per_group(candidates, ["tag_set"], by_match, k + 1, "_pick").select("tag_set", "related_id", "similarity", "_pick")
+    sets = offered.where("_offer = 1").drop("_offer")
+    ids = sets.select("tag_set", F.col("talk_id").alias("set_id"))
+    # The best k + 1 talks are in the k + 1 sets whose best talks come first.
+    candidates = similar_sets(sets, k + 1, offers).join(
+        offered.join(ids, "tag_set").select(F.col("set_id").alias("other_id"), F.col("talk_id").alias("related_id"), F.col("views").alias("_views")), "other_id")
+    best = top_k_per_group(candidates, ["set_id"], by_match, k + 1, "_pick").join(ids, "set_id").select("tag_set", "related_id", "similarity", "_pick")
     answers = rows.select("talk_id", "tag_set").join(best, "tag_set").where(F.col("related_id") != F.col("talk_id"))
     ranked = top_k_per_group(answers, ["talk_id"], [F.asc("_pick")], k)
     return ranked.select("talk_id", "rank", "related_id", "similarity")
