@@ -141,18 +141,21 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity
     return both.where(F.col("shared") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("shared")) * percent).select("a", "b")
 
 
-def _likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents whose ids are wanted and a few more, so that fewer texts are shuffled to find those that are.
+def _with_likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents with ``_likely``: true for all whose ids are wanted and for a few more.
 
-    Hashes of the wanted ids mark bits in ``FILTER_BITS / 32768`` rows of 4 KB each, however many ids there are.
+    So few other texts are shuffled to find those that are.  Hashes of the wanted
+    ids mark bits in ``FILTER_BITS / 32768`` rows of 4 KB each, however many ids there are.
     """
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(FILTER_BITS))
-    marks = wanted.select(slot("id").alias("slot")).groupBy(F.expr("slot div 32768").alias("part")).agg(
-        F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
-    place = F.col("slot") % 32768
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return docs.withColumn("slot", slot("doc_id")).withColumn("part", F.expr("slot div 32768")).join(F.broadcast(marks), "part").where(
-        byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0).select("doc_id", "text")
+    marks = wanted.select(slot("id").alias("_slot")).groupBy(F.expr("_slot div 32768").alias("_part")).agg(
+        F.bitmap_construct_agg(F.col("_slot") % 32768).alias("_bits"))
+    place = F.col("_slot") % 32768
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    likely = byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) > 0
+    placed = docs.withColumn("_slot", slot(F.col("doc_id").cast("long"))).withColumn("_part", F.expr("_slot div 32768"))
+    return placed.join(F.broadcast(marks), "_part", "left").withColumn(
+        "_likely", F.coalesce(likely, F.lit(False))).drop("_slot", "_part", "_bits")
 
 
 def _around_hubs(alike: DataFrame) -> DataFrame:
@@ -213,7 +216,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, similar
     alike = staged(members.join(shared, "bucket"), "sketch-buckets")
     around = staged(_around_hubs(alike), "sketch-hubs")
     wanted = alike.select("id").distinct()
-    texts = _likely_among(docs, wanted).join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
+    texts = _with_likely(docs, wanted).where("_likely").join(wanted, F.col("doc_id") == F.col("id")).select("id", "text")
     sets = staged(texts.mapInArrow(_sets(shingle_words), "id long, shingles array<long>"), "shingle-sets")
     links = staged(_confirmed(around.select(F.col("hub").alias("a"), F.col("id").alias("b")), classes, sets, similarity), "near-links")
     found = components(links)
@@ -234,8 +237,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     Of rows with the same id one stays.  Rows without an id all stay.
     """
     found = staged(near_duplicates(docs, shingle_words, similarity).select("doc_id", "component"), "near-groups")
-    other = found.where("component <> doc_id").select(F.col("doc_id").alias("_id"))
-    kept = docs.join(other, docs["doc_id"] == other["_id"], "left_anti")
+    other = found.where("component <> doc_id").select(F.col("doc_id").alias("id"))
+    marked = _with_likely(docs, other)
+    likely = marked.where("_likely")
+    kept = marked.where("not _likely").union(likely.join(other, likely["doc_id"] == other["id"], "left_anti")).drop("_likely")
     repeated = staged(found.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1 and _id is not null").select("_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
